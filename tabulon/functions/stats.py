@@ -193,7 +193,7 @@ def typed_literal(value, dt: T.DataType):
     if value is None:
         return F.lit(None).cast(dt)
     if isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)) and isinstance(value, float):
-        return F.lit(float(round(value))).cast(dt)
+        return F.round(F.lit(float(value))).cast(dt)
     if is_float_type(dt):
         return F.lit(float(value)).cast(dt)
     return F.lit(value).cast(dt)

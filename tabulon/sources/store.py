@@ -54,7 +54,7 @@ class DatasetStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        n_rows = self.spark.read.parquet(path).count()
+        n_rows = self.spark.read.schema(df.schema).parquet(path).count()
         latest = self.latest_version(name)
         version = 1 if latest is None else latest[0] + 1
         entry = self.spark.createDataFrame(
@@ -74,6 +74,13 @@ class DatasetStore:
             raise ValueError(f"dataset {name!r} has no version {'' if version is None else version}".strip())
         return self.spark.read.parquet(found[1])
 
+    def load_with_schema(self, name: str, schema, version: int | None = None) -> DataFrame:
+        """Like :meth:`load`, with the column types given (needed for empty or partitioned versions)."""
+        found = self.latest_version(name) if version is None else (version, self.versions(name).where(F.col("version") == version).first()["path"])
+        if found is None:
+            raise ValueError(f"dataset {name!r} has no published version")
+        return self.spark.read.schema(schema).parquet(found[1])
+
 
 def load_session_dataset(store: DatasetStore, session_id: str) -> DataFrame:
     """Load the dataset of an upload session, validating the id first."""

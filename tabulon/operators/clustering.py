@@ -311,25 +311,27 @@ def ward(df: DataFrame, features: list[str], k: int = 3, micro_clusters: int = 2
     small = distinct.limit(micro_clusters + 1).collect()
     if len(small) < k:
         raise ValueError(f"Ward clustering needs at least k={k} distinct points")
+    spark = zdf.sparkSession
     if len(small) <= micro_clusters:
         cents = np.array([[r[z] for z in zcols] for r in small])
         weights = np.array([r["w"] for r in small])
         groups = _ward_merge(weights, cents, k)
-        key = F.struct(*[F.col(z) for z in zcols])
-        mapping = F.create_map(*[x for i, r in enumerate(small) for x in (F.struct(*[F.lit(float(r[z])) for z in zcols]), F.lit(int(groups[i])))])
-        return zdf.withColumn("cluster", mapping[key].cast("int"))
-    vec = VectorAssembler(inputCols=zcols, outputCol="_v").transform(zdf.select(*zcols)).cache()
+        rows = [(*[float(r[z]) for z in zcols], int(groups[i])) for i, r in enumerate(small)]
+        table = spark.createDataFrame(rows, ", ".join(f"{z} double" for z in zcols) + ", cluster int")
+        # at most micro_clusters rows: a bounded broadcast
+        return zdf.join(F.broadcast(table), zcols)
+    vec = VectorAssembler(inputCols=zcols, outputCol="_v").transform(zdf).cache()
     model = KMeans(k=micro_clusters, seed=seed, initMode="k-means||", maxIter=50, featuresCol="_v", predictionCol="_m").fit(vec)
     cents = np.array([list(c) for c in model.clusterCenters()])
-    sizes = {r["_m"]: r["count"] for r in model.transform(vec).groupBy("_m").count().collect()}
-    vec.unpersist()
+    micro = model.transform(vec).drop("_v")
+    sizes = {r["_m"]: r["count"] for r in micro.groupBy("_m").count().collect()}
     weights = np.array([sizes.get(i, 0) for i in range(len(cents))])
     live = [i for i in range(len(cents)) if weights[i] > 0]
     groups_live = _ward_merge(weights[live], cents[live], k)
-    live_centers = [list(cents[i]) for i in live]
-    micro, _ = nearest_center([F.col(z) for z in zcols], live_centers)
-    mapping = F.create_map(*[x for j, g in enumerate(groups_live) for x in (F.lit(j), F.lit(int(g)))])
-    return zdf.withColumn("cluster", mapping[micro].cast("int"))
+    table = spark.createDataFrame([(int(i), int(g)) for i, g in zip(live, groups_live)], "_m int, cluster int")
+    labelled = micro.join(F.broadcast(table), "_m").drop("_m")
+    vec.unpersist()
+    return labelled
 
 
 def cluster_means(labelled: DataFrame, label: str, features: list[str], prefix: str = "mean_") -> DataFrame:

@@ -20,7 +20,7 @@ AREAS = [("Central", 0.34), ("North", 0.14), ("South", 0.14), ("East", 0.12), ("
 def uniform(seed: int, stream: int, rid: Column) -> Column:
     """Uniform [0, 1) from a 53-bit slice of xxhash64(seed, stream, id)."""
     h = F.xxhash64(F.lit(seed), F.lit(stream), rid)
-    return F.shiftright(h, 11).bitwise_and(F.lit((1 << 53) - 1)).cast("double") / F.lit(float(1 << 53))
+    return F.shiftrightunsigned(h, 11).cast("double") / F.lit(float(1 << 53))
 
 
 def normal(seed: int, stream: int, rid: Column) -> Column:

@@ -151,3 +151,20 @@ def test_hash_sample_keeps_copies_bounded(spark):
     assert len(s) == 40
     assert profiling.hash_sample(d.repartition(7), 40).collect().__len__() == 40
     assert sorted(map(tuple, s)) == sorted(map(tuple, profiling.hash_sample(d.repartition(3), 40).collect()))
+
+
+def test_planted_table_reproducible_with_groups_and_copies(spark):
+    from tabulon.operators.synth import planted_customers
+
+    a = planted_customers(spark, 3000, seed=7)
+    b = planted_customers(spark, 3000, seed=7).repartition(5)
+    ra, rb = sorted(map(tuple, a.collect()), key=repr), sorted(map(tuple, b.collect()), key=repr)
+    assert ra == rb
+    n = len(ra)
+    assert 3000 < n < 3000 * 1.03
+    distinct = len({r for r in ra})
+    assert distinct == 3000
+    ages = [r[1] for r in ra]
+    assert 0 < sum(v is None for v in ages) < 0.06 * n
+    incomes = [r[2] for r in ra]
+    assert min(incomes) >= 10.0 and all(round(v, 2) == v for v in incomes)

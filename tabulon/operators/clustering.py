@@ -172,6 +172,7 @@ def _components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> Da
     checkpoint folder, so lineage stays short and a lost executor recomputes one round.
     """
     checkpoint_root(edges.sparkSession)
+    edges = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint(eager=True)
     labels = nodes.select(F.col("v"), F.col("v").alias("comp")).checkpoint(eager=True)
     for _ in range(max_rounds):
         pushed = edges.join(labels, edges.src == labels.v).select(F.col("dst").alias("v"), "comp")
@@ -189,7 +190,22 @@ def _components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> Da
     raise RuntimeError("connected components did not converge")
 
 
-def dbscan(df: DataFrame, features: list[str], id_col: str, eps: float = 0.5, min_samples: int = 5) -> DataFrame:
+def _offsets(d: int, reach: int, limit2: float) -> list[tuple[int, ...]]:
+    """Integer cell offsets whose cells can hold a point within the neighbourhood radius.
+
+    ``limit2`` bounds the squared minimum distance in cell units between the two cells.
+    """
+    import itertools
+
+    out = []
+    for o in itertools.product(range(-reach, reach + 1), repeat=d):
+        gap2 = sum(max(abs(v) - 1, 0) ** 2 for v in o)
+        if gap2 <= limit2 + 1e-9:
+            out.append(o)
+    return out
+
+
+def dbscan(df: DataFrame, features: list[str], id_col: str, eps: float = 0.5, min_samples: int = 5, sub_cells: int = 4) -> DataFrame:
     """DBSCAN on standardised features: every complete row gets ``cluster`` and ``is_core``.
 
     Neighbours are points within Euclidean distance <= eps, the point itself included; a
@@ -197,10 +213,134 @@ def dbscan(df: DataFrame, features: list[str], id_col: str, eps: float = 0.5, mi
     point next to a core joins the lowest-labelled such cluster, else it is noise (-1).
     Clusters are numbered by their smallest core ``id_col``.
 
-    Plan: identical points are first collapsed to one weighted point (copies cost nothing
-    in the pair join); points are placed on a grid of side eps and equi-joined with the
-    3^g neighbouring cells (g <= 3 gridded dimensions: a pair within eps is within one cell
-    in every projection), then filtered on the true distance.
+    Exact, without enumerating pairs inside dense regions (up to 3 features):
+
+    * identical points collapse to one weighted point;
+    * points go to grid cells of side eps/sqrt(d), whose diameter is eps: a cell holding
+      >= min_samples points is entirely core and internally connected, with no pair work;
+    * only points of sparse cells (fewer than min_samples points each) are paired with the
+      points of their neighbouring cells, so the pair count is linear in the data;
+    * all cores of one cell form one graph node; two dense cells are linked when a pair of
+      their sub-cells (side eps/sqrt(d)/sub_cells) is entirely within eps, else by point
+      checks restricted to sub-cell pairs straddling the eps boundary;
+    * connected components of the cell graph give the clusters.
+
+    With more than 3 features the grid covers the first 3 and every candidate pair is
+    checked (:func:`dbscan_pairs`).
+    """
+    if eps <= 0 or min_samples < 1:
+        raise ValueError("eps must be > 0 and min_samples >= 1")
+    if len(features) > 3:
+        return dbscan_pairs(df, features, id_col, eps, min_samples)
+    import math
+
+    checkpoint_root(df.sparkSession)
+    zdf, _ = standardize(df, features)
+    zcols = ["z_" + f for f in features]
+    d = len(zcols)
+    side = eps / math.sqrt(d)
+    t = sub_cells
+    pts = zdf.groupBy(*zcols).agg(F.min(col(id_col)).alias("min_id"), F.count(F.lit(1)).alias("w"))
+    sub = [F.floor(F.col(z) / F.lit(side / t)).cast("bigint") for z in zcols]
+    pts = pts.select(
+        *zcols, "min_id", "w", F.monotonically_increasing_id().alias("pid"),
+        *[u.alias(f"u{i}") for i, u in enumerate(sub)],
+    )
+    pts = pts.select("*", *[F.floor(F.col(f"u{i}") / F.lit(t)).cast("bigint").alias(f"c{i}") for i in range(d)]).checkpoint(eager=True)
+    cell_cols = [f"c{i}" for i in range(d)]
+    cells = pts.groupBy(*cell_cols).agg(F.sum("w").alias("W"), F.min("pid").alias("cell_id"))
+    cells = cells.withColumn("dense", F.col("W") >= min_samples).checkpoint(eager=True)
+    pts = pts.join(cells.select(*cell_cols, "cell_id", "dense"), cell_cols)
+    offs = _offsets(d, int(math.ceil(math.sqrt(d))) + 1, d)
+    off_arr = F.array(*[F.array(*[F.lit(v) for v in o]) for o in offs])
+
+    def d2(a: str, b: str):
+        return sum(((F.col(f"{a}{z}") - F.col(f"{b}{z}")) ** 2 for z in zcols), F.lit(0.0))
+
+    # 1. sparse points paired with every point of their neighbouring cells (linear: a sparse
+    #    cell holds fewer than min_samples points)
+    sparse = pts.where(~F.col("dense")).select(
+        F.col("pid").alias("p"), *[F.col(z).alias("a" + z) for z in zcols], F.col("cell_id").alias("pcell"),
+        *[F.col(c) for c in cell_cols], F.explode(off_arr).alias("o"),
+    )
+    sparse = sparse.select("*", *[(F.col(f"c{i}") + F.col("o")[i]).alias(f"n{i}") for i in range(d)]).drop(*cell_cols, "o")
+    others = pts.select(
+        F.col("pid").alias("q"), F.col("w").alias("qw"), *[F.col(z).alias("b" + z) for z in zcols],
+        F.col("cell_id").alias("qcell"), F.col("dense").alias("qdense"), *[F.col(c).alias(f"n{i}") for i, c in enumerate(cell_cols)],
+    )
+    pairs = sparse.join(others, [f"n{i}" for i in range(d)]).where(d2("a", "b") <= F.lit(eps * eps))
+    pairs = pairs.select("p", "pcell", "q", "qw", "qcell", "qdense").checkpoint(eager=True)
+    counts = pairs.groupBy("p").agg(F.sum("qw").alias("nbrs"))
+    core_sparse = counts.where(F.col("nbrs") >= min_samples).select(F.col("p").alias("pid"))
+    points = (
+        pts.join(core_sparse.withColumn("sc", F.lit(True)), "pid", "left")
+        .withColumn("is_core", F.col("dense") | F.coalesce(F.col("sc"), F.lit(False)))
+        .drop("sc")
+        .checkpoint(eager=True)
+    )
+    core_pids = points.where("is_core").select("pid")
+    # 2. edges between cells through sparse cores
+    cp = core_pids.select(F.col("pid").alias("p"))
+    cq = core_pids.select(F.col("pid").alias("q"))
+    e1 = pairs.join(cp, "p", "left_semi").join(cq, "q", "left_semi").where(F.col("pcell") != F.col("qcell")).select(
+        F.col("pcell").alias("src"), F.col("qcell").alias("dst")
+    )
+    # 3. edges between dense cells: sub-cell test, point checks only on the boundary
+    occ = points.where("dense").groupBy("cell_id", *cell_cols, *[f"u{i}" for i in range(d)]).agg(F.count(F.lit(1)).alias("k"))
+    a_side = occ.select(
+        F.col("cell_id").alias("A"), *[F.col(f"u{i}").alias(f"ua{i}") for i in range(d)], *cell_cols, F.explode(off_arr).alias("o")
+    ).where(~F.forall(F.col("o"), lambda v: v == 0))
+    a_side = a_side.select("*", *[(F.col(f"c{i}") + F.col("o")[i]).alias(f"n{i}") for i in range(d)]).drop(*cell_cols, "o")
+    b_side = occ.select(F.col("cell_id").alias("B"), *[F.col(f"u{i}").alias(f"ub{i}") for i in range(d)], *[F.col(c).alias(f"n{i}") for i, c in enumerate(cell_cols)])
+    sp = a_side.join(b_side, [f"n{i}" for i in range(d)])
+    unit = side / t
+    gap2 = sum(((F.greatest(F.abs(F.col(f"ua{i}") - F.col(f"ub{i}")) - 1, F.lit(0)).cast("double") * unit) ** 2 for i in range(d)), F.lit(0.0))
+    span2 = sum((((F.abs(F.col(f"ua{i}") - F.col(f"ub{i}")) + 1).cast("double") * unit) ** 2 for i in range(d)), F.lit(0.0))
+    sp = sp.select("A", "B", *[f"ua{i}" for i in range(d)], *[f"ub{i}" for i in range(d)], (span2 <= eps * eps).alias("full"), (gap2 <= eps * eps).alias("near"))
+    sp = sp.where("near").checkpoint(eager=True)
+    full = sp.where("full").select("A", "B").distinct()
+    boundary = sp.where(~F.col("full")).join(full, ["A", "B"], "left_anti")
+    pa = points.where("dense").select(F.col("cell_id").alias("A"), *[F.col(f"u{i}").alias(f"ua{i}") for i in range(d)], *[F.col(z).alias("a" + z) for z in zcols])
+    pb = points.where("dense").select(F.col("cell_id").alias("B"), *[F.col(f"u{i}").alias(f"ub{i}") for i in range(d)], *[F.col(z).alias("b" + z) for z in zcols])
+    checked = (
+        boundary.join(pa, ["A", *[f"ua{i}" for i in range(d)]])
+        .join(pb, ["B", *[f"ub{i}" for i in range(d)]])
+        .where(d2("a", "b") <= F.lit(eps * eps))
+        .select("A", "B")
+        .distinct()
+    )
+    e2 = full.unionByName(checked).select(F.col("A").alias("src"), F.col("B").alias("dst"))
+    edges = e1.unionByName(e2).distinct().checkpoint(eager=True)
+    nodes = points.where("is_core").select(F.col("cell_id").alias("v")).distinct()
+    comps = _components(edges, nodes)
+    # 4. labels: components numbered by their smallest core id
+    core_pts = points.where("is_core").select("pid", F.col("cell_id").alias("v"), "min_id")
+    comp_key = core_pts.join(comps, "v").groupBy("comp").agg(F.min("min_id").alias("key"))
+    numbered = with_global_position(comp_key, [F.col("key")], "rank").select("comp", (F.col("rank") - 1).cast("int").alias("label"))
+    cell_label = comps.join(numbered, "comp").select(F.col("v").alias("cell_id"), "label")
+    core_label = core_pts.join(cell_label.withColumnRenamed("cell_id", "v"), "v").select("pid", "label")
+    # 5. border points (non-core, hence in sparse cells): lowest label among core neighbours
+    nb = pairs.join(core_label.select(F.col("pid").alias("q"), F.col("label").alias("nl")), "q")
+    border = nb.groupBy(F.col("p").alias("pid")).agg(F.min("nl").alias("blabel"))
+    labelled = (
+        points.join(core_label, "pid", "left")
+        .join(border, "pid", "left")
+        .select(
+            *zcols,
+            F.when(F.col("is_core"), F.col("label")).otherwise(F.coalesce(F.col("blabel"), F.lit(-1))).cast("int").alias("cluster"),
+            F.col("is_core"),
+        )
+    )
+    return zdf.join(labelled, zcols)
+
+
+def dbscan_pairs(df: DataFrame, features: list[str], id_col: str, eps: float = 0.5, min_samples: int = 5) -> DataFrame:
+    """DBSCAN by checking every candidate pair of a grid of side eps (any dimension).
+
+    Candidate pairs come from an equi-join of each weighted distinct point with the 3^g
+    neighbouring cells (g <= 3 gridded dimensions: a pair within eps is within one cell in
+    every projection). Pair work grows with the square of local density; :func:`dbscan`
+    avoids that for up to 3 features.
     """
     if eps <= 0 or min_samples < 1:
         raise ValueError("eps must be > 0 and min_samples >= 1")

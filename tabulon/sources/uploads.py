@@ -83,9 +83,10 @@ def csv_fields(line: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
+    """Outer double quotes removed and doubled quotes undone (literal operations, no regex)."""
     quoted = (F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
-    inner = F.regexp_replace(F.substring(field, 2, 1_000_000_000), '"$', "")
-    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
+    inner = F.substr(field, F.lit(2), F.length(field) - 2)
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def field_value(field: Column) -> Column:

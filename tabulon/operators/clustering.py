@@ -60,19 +60,13 @@ def standardize(df: DataFrame, features: list[str], keep: list[str] | None = Non
 
 
 def nearest_center(zcols: list[Column], centers: list[list[float]]) -> tuple[Column, Column]:
-    """(label, squared distance) of the nearest centre; ties go to the lower label.
-
-    The centres are literals, so assignment is a projection inside whole-stage codegen:
-    no join and no shuffle.
-    """
+    """(label, squared distance) of the nearest centre; ties go to the lower label."""
     dists = [sum(((z - F.lit(float(c[j]))) * (z - F.lit(float(c[j]))) for j, z in enumerate(zcols)), F.lit(0.0)) for c in centers]
-    best_d = dists[0]
-    best_l = F.lit(0)
-    for i in range(1, len(dists)):
-        closer = dists[i] < best_d
-        best_l = F.when(closer, F.lit(i)).otherwise(best_l)
-        best_d = F.when(closer, dists[i]).otherwise(best_d)
-    return best_l.cast("int"), best_d
+    if len(dists) == 1:
+        return F.lit(0), dists[0]
+    arr = F.array(*dists)
+    best = F.array_min(arr)
+    return (F.array_position(arr, best) - 1).cast("int"), best
 
 
 def assign_to_centers(df: DataFrame, features: list[str], centers: list[list[float]], keep: list[str]) -> DataFrame:
@@ -95,15 +89,88 @@ class KMeansResult:
     iterations: int
 
 
-def _lloyd_step(points: DataFrame, zcols: list[str], centers: list[list[float]]):
-    label, dist = nearest_center([F.col(z) for z in zcols], centers)
-    rows = (
-        points.select(label.alias("c"), dist.alias("d"), *[F.col(z) for z in zcols])
-        .groupBy("c")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("d").alias("sse"), *[F.avg(z).alias(z) for z in zcols])
+def _hash_uniform(seed: int, *parts: Column) -> Column:
+    """Uniform (0, 1] from xxhash64 of the seed and the given columns."""
+    h = F.xxhash64(F.lit(seed), *parts)
+    return (F.shiftrightunsigned(h, 11).cast("double") + F.lit(1.0)) / F.lit(float(1 << 53))
+
+
+def _sq_dist(zcols: list[str], center: list[float]) -> Column:
+    return sum(((F.col(z) - F.lit(float(c))) ** 2 for z, c in zip(zcols, center)), F.lit(0.0))
+
+
+def _array_sql(values) -> str:
+    if isinstance(values, (list, tuple)):
+        return "array(" + ", ".join(_array_sql(v) for v in values) + ")"
+    return f"CAST({float(values)!r} AS DOUBLE)"
+
+
+def _array_literal(values) -> Column:
+    """A nested double array literal built from one SQL expression.
+
+    It is constant folded into a single literal that generated code reads by reference, so
+    the same compiled code serves every iteration.
+    """
+    return F.expr(_array_sql(values))
+
+
+def _dists_to(centers: Column, zcols: list[str], k: int) -> Column:
+    """Squared distances of the row to the k centres of an array<array<double>> column.
+
+    Fixed element positions keep the expression inside whole-stage codegen (no lambda).
+    """
+    return F.array(*[sum(((F.col(z) - centers[c][j]) ** 2 for j, z in enumerate(zcols)), F.lit(0.0)) for c in range(k)])
+
+
+def _seed_kmeanspp(points: DataFrame, zcols: list[str], k: int, n_init: int, seed: int) -> list[list[list[float]]]:
+    """k-means++ seeding for ``n_init`` restarts at once, one aggregate job per step.
+
+    A weighted draw is an exponential race: the point with the smallest ``-ln(u) / weight``
+    wins with probability proportional to its weight (u a hash uniform of the point, the
+    restart and the step), so each step is a ``min_by`` per restart. The centres chosen so
+    far enter as one array literal, so every step runs the same generated code.
+    """
+    coords = F.struct(*[F.col(z) for z in zcols])
+    centers: list[list[list[float]]] = [[] for _ in range(n_init)]
+    for step in range(k):
+        if step == 0:
+            rows = points.select("w", *zcols, F.explode(F.sequence(F.lit(0), F.lit(n_init - 1))).alias("r"))
+            weight = F.col("w").cast("double")
+        else:
+            rows = points.select("w", *zcols, F.posexplode(_array_literal(centers)).alias("r", "cs"))
+            weight = F.col("w") * F.array_min(_dists_to(F.col("cs"), zcols, step))
+        u = _hash_uniform(seed, F.col("r"), F.lit(step), *[F.col(z) for z in zcols])
+        key = F.when(weight > 0, -F.log(u) / weight)
+        got = {row["r"]: row["c"] for row in rows.groupBy("r").agg(F.min_by(coords, key).alias("c")).collect()}
+        for r in range(n_init):
+            chosen = got.get(r)
+            if chosen is None:
+                raise ValueError(f"k-means needs at least k={k} distinct points")
+            centers[r].append([float(v) for v in chosen])
+    return centers
+
+
+def _lloyd_all(points: DataFrame, zcols: list[str], runs: list[list[list[float]]]):
+    """One Lloyd step for every restart in one job: per (restart, label) size, SSE, means.
+
+    Ties go to the lower label (the first minimum of the distance array).
+    """
+    rows = points.select("w", *zcols, F.posexplode(_array_literal(runs)).alias("r", "cs"))
+    rows = rows.select("w", "r", *zcols, _dists_to(F.col("cs"), zcols, len(runs[0])).alias("ds"))
+    rows = rows.select("w", "r", *zcols, F.array_min("ds").alias("d"), (F.array_position("ds", F.array_min("ds")) - 1).cast("int").alias("c"))
+    agg = (
+        rows.groupBy("r", "c")
+        .agg(
+            F.sum("w").alias("n"),
+            F.sum(F.col("w") * F.col("d")).alias("sse"),
+            *[(F.sum(F.col("w") * F.col(z)) / F.sum("w")).alias(z) for z in zcols],
+        )
         .collect()
     )
-    return {r["c"]: ([r[z] for z in zcols], r["n"], r["sse"]) for r in rows}
+    out: dict[int, dict[int, tuple[list[float], int, float]]] = {}
+    for row in agg:
+        out.setdefault(row["r"], {})[row["c"]] = ([row[z] for z in zcols], row["n"], row["sse"])
+    return out
 
 
 def kmeans(
@@ -115,48 +182,54 @@ def kmeans(
     max_iter: int = 300,
     keep: list[str] | None = None,
 ) -> KMeansResult:
-    """k-means on standardised features.
-
-    Spark ML's k-means|| (``n_init`` seeds, best training cost) gives the start; exact Lloyd
-    steps then run until no centre moves, with centres kept in lexicographic order and ties
-    going to the lower label, so the result is a fixed point: every centre is the mean of its
-    points and every point is nearest to its own centre. Identical points share a label.
-    Each step is one aggregate job over the cached standardised points.
+    """k-means on standardised features: k-means++ seeding, ``n_init`` restarts, best inertia.
+
+    Identical points are collapsed to weights first. All restarts advance in lockstep: one
+    aggregate job per seeding step and one per Lloyd step for every restart together, over
+    the cached weighted points. Lloyd steps run until no centre moves, so the result is a
+    fixed point: every centre is the mean of its points and every point is nearest to its
+    own centre (ties to the lower label), with labels in lexicographic order of the centres.
+    Random draws are hashes of the points, so the result does not depend on partitioning.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
-
     zdf, sc = standardize(df, features, keep)
     zcols = ["z_" + f for f in features]
-    n = zdf.count()
-    if n < k:
-        raise ValueError(f"k-means needs at least k={k} points, got {n}")
-    parts = max(zdf.sparkSession.sparkContext.defaultParallelism, 1)
-    vec = VectorAssembler(inputCols=zcols, outputCol="_v").transform(zdf.select(*zcols)).select("_v")
-    vec = vec.repartition(parts).cache()
-    best = None
-    for i in range(n_init):
-        model = KMeans(k=k, seed=seed + i, initMode="k-means||", maxIter=50, tol=1e-6, featuresCol="_v").fit(vec)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, [list(map(float, c)) for c in model.clusterCenters()])
-    vec.unpersist()
-    points = zdf.select(*zcols).cache()
-    centers = sorted(best[1])
+    points = zdf.groupBy(*zcols).agg(F.count(F.lit(1)).alias("w")).cache()
+    stats = points.agg(F.count(F.lit(1)).alias("m"), F.sum("w").alias("n")).first()
+    if (stats["n"] or 0) < k:
+        raise ValueError(f"k-means needs at least k={k} points, got {stats['n'] or 0}")
+    if stats["m"] < k:
+        raise ValueError(f"k-means needs at least k={k} distinct points, got {stats['m']}")
+    runs = [sorted(c) for c in _seed_kmeanspp(points, zcols, k, n_init, seed)]
+    active = set(range(n_init))
+    sizes_before: dict[int, list[int]] = {}
     it = 0
-    stats = {}
     for it in range(1, max_iter + 1):
-        stats = _lloyd_step(points, zcols, centers)
-        new = [stats[i][0] if i in stats else centers[i] for i in range(len(centers))]
-        new = sorted(new)
-        shift = max(abs(a - b) for c0, c1 in zip(centers, new) for a, b in zip(c0, c1))
-        centers = new
-        if shift < 1e-12:
+        step = _lloyd_all(points, zcols, runs)
+        for r in list(active):
+            res = step.get(r, {})
+            sizes_now = [res[c][1] if c in res else 0 for c in range(k)]
+            new = sorted(res[c][0] if c in res else runs[r][c] for c in range(k))
+            shift = max(abs(a - b) for c0, c1 in zip(runs[r], new) for a, b in zip(c0, c1))
+            runs[r] = new
+            # converged: same cluster sizes and centres moved only by summation-order noise
+            if sizes_before.get(r) == sizes_now and shift < 1e-7:
+                active.discard(r)
+            sizes_before[r] = sizes_now
+        if not active:
             break
-    stats = _lloyd_step(points, zcols, centers)
+    final = _lloyd_all(points, zcols, runs)
     points.unpersist()
-    sizes = [stats[i][1] if i in stats else 0 for i in range(len(centers))]
-    inertia = float(sum(stats[i][2] for i in stats))
+
+    def score(r):
+        res = final.get(r, {})
+        nonempty = sum(1 for c in range(k) if c in res and res[c][1] > 0)
+        return (-nonempty, sum(v[2] for v in res.values()))
+
+    best = min(range(n_init), key=score)
+    centers = runs[best]
+    res = final[best]
+    sizes = [res[c][1] if c in res else 0 for c in range(k)]
+    inertia = float(sum(v[2] for v in res.values()))
     label, _ = nearest_center([F.col(z) for z in zcols], centers)
     return KMeansResult(zdf.withColumn("cluster", label), centers, sizes, inertia, sc, it)
 

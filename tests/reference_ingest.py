@@ -38,7 +38,7 @@ def parse_csv(files_):
     for sid, (fname, lines) in files_.items():
         if ext(fname) != "csv" or not lines:
             continue
-        header = split(lines[0][1].lstrip("﻿") if lines[0][1].startswith("﻿") else lines[0][1])
+        header = split(lines[0][1][1:] if lines[0][1].startswith("\ufeff") else lines[0][1])
         for no, line in lines[1:]:
             fields = split(line) if line else [""]
             if len(fields) != len(header):
@@ -122,3 +122,52 @@ def parse_json_arrays(files_):
             if all(ok for _, ok in vals):
                 good.append((sid, i, *[v for v, _ in vals]))
     return good, rejected
+
+
+BOOL_RE = re.compile(r"^(?i:true|false)$")
+
+
+def infer_csv_types(files_):
+    out = []
+    for sid, (fname, lines) in files_.items():
+        if ext(fname) != "csv" or not lines:
+            continue
+        first = lines[0][1]
+        header = split(first[1:] if first.startswith("\ufeff") else first)
+        rows = [split(line) if line else [""] for _, line in lines[1:]]
+        rows = [r for r in rows if len(r) == len(header)]
+        for i, name in enumerate(header):
+            vals = [r[i] for r in rows if r[i] not in NULLS]
+            if not vals:
+                t = "double"
+            elif all(INT_RE.match(v) for v in vals):
+                t = "bigint"
+            elif all(DEC_RE.match(v) for v in vals):
+                t = "double"
+            elif all(BOOL_RE.match(v) for v in vals):
+                t = "boolean"
+            else:
+                t = "string"
+            out.append((sid, i + 1, name, t))
+    return out
+
+
+def flat_json(text, fields):
+    try:
+        obj = json.loads(text)
+    except (ValueError, TypeError):
+        obj = None
+    out = []
+    for key, kind in fields:
+        v = obj.get(key) if isinstance(obj, dict) else None
+        if v is None:
+            out.append(None)
+        elif kind == "double":
+            out.append(float(v) if isinstance(v, (int, float)) and not isinstance(v, bool) else None)
+        elif kind == "bigint":
+            ok = isinstance(v, (int, float)) and not isinstance(v, bool) and float(v).is_integer()
+            out.append(int(v) if ok else None)
+        else:
+            ok = isinstance(v, list) and all(isinstance(e, (int, float)) and not isinstance(e, bool) for e in v)
+            out.append([float(e) for e in v] if ok else None)
+    return out

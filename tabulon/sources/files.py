@@ -9,7 +9,6 @@ folder of them is read with one task per file (``binaryFile`` + ``mapInArrow`` /
 from __future__ import annotations
 
 import io
-import os
 import posixpath
 import uuid
 import zipfile
@@ -144,6 +143,15 @@ def read_feather_folder(spark: SparkSession, path: str) -> DataFrame:
 # ------------------------------------------------------------------ ZIP
 
 
+def _filesystem(uri: str):
+    """A pyarrow filesystem and inner path for a local path or a storage URI (hdfs, s3, ...)."""
+    from pyarrow import fs as pafs
+
+    if uri.startswith("file:") or "://" not in uri:
+        return pafs.LocalFileSystem(), local_fs_path(uri)
+    return pafs.FileSystem.from_uri(uri)
+
+
 def zip_table_members(names: list[str]) -> list[str]:
     """Members of an archive that are readable tables (nested archives are not)."""
     return [n for n in names if not n.endswith("/") and extension(n) in TABLE_MEMBER_FORMATS]
@@ -169,11 +177,13 @@ def read_zip_upload(spark: SparkSession, path: str) -> DataFrame:
                     members = zip_table_members(zf.namelist())
                     extracted = None
                     if len(members) == 1:
-                        target_dir = os.path.join(local_fs_path(out_dir), uuid.uuid4().hex)
-                        os.makedirs(target_dir, exist_ok=True)
-                        extracted = os.path.join(target_dir, posixpath.basename(members[0]))
-                        with zf.open(members[0]) as src, open(extracted, "wb") as dst:
-                            dst.write(src.read())
+                        target = f"{out_dir}/{uuid.uuid4().hex}/{posixpath.basename(members[0])}"
+                        filesystem, inner = _filesystem(target)
+                        filesystem.create_dir(posixpath.dirname(inner), recursive=True)
+                        with zf.open(members[0]) as src, filesystem.open_output_stream(inner) as dst:
+                            while chunk := src.read(1 << 20):
+                                dst.write(chunk)
+                        extracted = target
                 rows["archive"].append(p)
                 rows["members"].append(members)
                 rows["extracted"].append(extracted)

@@ -1,8 +1,8 @@
 """Pearson correlation of column pairs with pairwise-complete observations.
 
-All pairs come from ONE aggregate job: for each unordered pair the co-moment aggregates
-``regr_count``, ``regr_sxx``, ``regr_syy`` and ``regr_sxy`` skip rows where either value is
-NULL, which is exactly the pairwise-complete rule. A pair with fewer than two rows or a zero
+All pairs come from ONE aggregate job: for each unordered pair the count and population
+co-moments are taken over the rows where both values are present, which is exactly the
+pairwise-complete rule. A pair with fewer than two rows or a zero
 variance is undefined (NULL), never a division error. ``F.corr`` is not used because it
 raises on constant columns under ANSI mode.
 """
@@ -12,21 +12,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.functions.columns import col, present, require_numeric
+from tabulon.functions.columns import is_float_type, require_numeric
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _present_sql(df: DataFrame, name: str) -> str:
+    c = _quoted(name)
+    if is_float_type(df.schema[name].dataType):
+        return f"({c} IS NOT NULL AND NOT isnan({c}))"
+    return f"({c} IS NOT NULL)"
 
 
 def _pair_aggregates(df: DataFrame, columns: list[str]) -> list:
-    vals = {c: F.when(present(df, c), col(c).cast("double")) for c in columns}
+    """Correlation of every unordered pair over its pair-complete rows, as aggregates.
+
+    Per pair: the row count and population co-moments of the rows where both values are
+    present (``covar_pop`` and ``var_pop`` merge partial moments, which is numerically
+    stable); r is NULL with fewer than 2 rows or a zero variance. The expressions are
+    written as SQL text, one parse per pair, since there are d(d+1)/2 of them.
+    """
     aggs = []
     for i, a in enumerate(columns):
         for j in range(i, len(columns)):
             b = columns[j]
-            x, y = vals[a], vals[b]
-            n = F.regr_count(y, x)
-            sxx, syy, sxy = F.regr_sxx(y, x), F.regr_syy(y, x), F.regr_sxy(y, x)
-            defined = (n >= 2) & (sxx > 0) & (syy > 0)
-            r = F.when(defined, F.lit(1.0) if i == j else F.least(F.lit(1.0), F.greatest(F.lit(-1.0), sxy / F.sqrt(sxx * syy))))
-            aggs.append(r.alias(f"r_{i}_{j}"))
+            both = f"({_present_sql(df, a)} AND {_present_sql(df, b)})"
+            x = f"CASE WHEN {both} THEN CAST({_quoted(a)} AS DOUBLE) END"
+            y = f"CASE WHEN {both} THEN CAST({_quoted(b)} AS DOUBLE) END"
+            n = f"count_if({both})"
+            if i == j:
+                r = f"CASE WHEN {n} >= 2 AND var_pop({x}) > 0 THEN 1.0D END"
+            else:
+                r = (
+                    f"CASE WHEN {n} >= 2 AND var_pop({x}) > 0 AND var_pop({y}) > 0 "
+                    f"THEN least(1.0D, greatest(-1.0D, covar_pop({x}, {y}) / sqrt(var_pop({x}) * var_pop({y})))) END"
+                )
+            aggs.append(F.expr(r).alias(f"r_{i}_{j}"))
     return aggs
 
 

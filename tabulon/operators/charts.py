@@ -16,9 +16,6 @@ from tabulon.functions.columns import col, field_type, is_float_type, present, r
 from tabulon.functions.ranking import with_global_position
 from tabulon.functions.stats import quantiles
 
-CHART_TYPES = ("histogram", "scatter", "line", "box", "bar", "pie", "heatmap", "scatter_matrix")
-
-
 def auto_bin_count(n: int, lo: float, hi: float, q1: float, q3: float, integral: bool) -> int:
     """numpy's ``bins="auto"`` rule: min(max(FD, sqrt/2), Sturges) width, then k bins."""
     if hi == lo:

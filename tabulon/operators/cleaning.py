@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.columns import (
     col,
-    field_type,
     missing,
     numeric_columns,
     present,

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -56,10 +55,6 @@ def fresh_folder(spark: SparkSession, kind: str) -> str:
     return work_folder(spark, kind, uuid.uuid4().hex)
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or path.startswith("/") or "://" not in path
-
-
 def local_fs_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can use the path."""
     if path.startswith("file://"):
@@ -67,9 +62,3 @@ def local_fs_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def ensure_local_dir(path: str) -> str:
-    p = local_fs_path(path)
-    os.makedirs(p, exist_ok=True)
-    return p

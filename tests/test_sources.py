@@ -1,6 +1,5 @@
 """File readers, dataset versions and CSV export, on inputs the tests write themselves."""
 
-import io
 import os
 import tempfile
 import zipfile

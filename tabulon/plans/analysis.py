@@ -263,3 +263,12 @@ def clean_then_segment_shoppers(spark: SparkSession, data_dir: str) -> DataFrame
     label, _ = clustering.nearest_center([z.z(i, col(f)) for i, f in enumerate(SEGMENT_FEATURES)], res.centers_z)
     seg = cleaned.withColumn("cluster", label)
     return clustering.cluster_means(seg, "cluster", cols).select(F.col("cluster").cast("int"), "n", *[f"mean_{c}" for c in cols])
+
+
+def kmeans_cluster_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster-scatter chart data of the k-means segmentation: x = annual income,
+    y = spending score (original units), cluster label, one row per clustered customer row."""
+    res = clustering.kmeans(read_table(spark, data_dir, "shoppers"), SEGMENT_FEATURES, k=3, n_init=10, seed=42, keep=SEGMENT_FEATURES)
+    return res.labelled.select(
+        F.col("annual_income").cast("double").alias("x"), F.col("spending_score").cast("double").alias("y"), F.col("cluster").cast("int")
+    )

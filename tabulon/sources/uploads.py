@@ -55,9 +55,12 @@ def distinct_lines(file_lines: DataFrame) -> DataFrame:
 
 def manifest(file_lines: DataFrame) -> DataFrame:
     """One row per session: file_name, format, accepted, n_lines, n_repeats, first/last arrival."""
-    per_line = distinct_lines(file_lines)
-    return per_line.groupBy("session_id").agg(
-        F.min("file_name").alias("file_name"),
+    # file_name is one per session, so it can be a grouping key: every aggregate buffer is
+    # fixed-width and both steps run as hash aggregates with a map-side partial step
+    per_line = file_lines.groupBy("session_id", "line_no", "file_name").agg(
+        F.count(F.lit(1)).alias("deliveries"), F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received")
+    )
+    return per_line.groupBy("session_id", "file_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_lines"),
         (F.sum("deliveries") - F.count(F.lit(1))).cast("bigint").alias("n_repeats"),
         F.min("first_received").alias("first_received"),

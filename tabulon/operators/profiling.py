@@ -79,26 +79,20 @@ def approx_quartiles(df: DataFrame, columns: list[str], accuracy: int = BRACKET_
 
 
 def hash_sample(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
-    """A reproducible sample of ``min(n, rows)`` rows.
-
-    Identical rows are first counted together (a hash aggregate with a map-side step, so a
-    row repeated across a third of the table never lands whole in one task). Copy j of a
-    distinct row gets the key ``xxhash64(seed, row, j)``; only the first ``min(copies, n)``
-    copies are materialised, since no row can appear more than n times in the sample. The
-    rows with the n smallest keys are returned: the result depends only on the rows and the
-    seed, not on files, partitions or order, and ``orderBy(key).limit(n)`` keeps at most n
-    rows per task.
+    """A reproducible sample of ``min(n, rows)`` unchanged input rows.
+
+    Every row gets the key ``xxhash64(seed, all columns)`` and the n rows with the smallest
+    (key, row) are kept. Identical rows share a key and are interchangeable, so the chosen
+    multiset depends only on the rows and the seed, not on files, partitions or order; every
+    row has a positive chance. ``orderBy(...).limit(n)`` plans as TakeOrderedAndProject: one
+    scan, each task keeps its n best rows, no shuffle of the table and no grouping, so a row
+    repeated across a large share of the table costs nothing extra.
     """
+    if n <= 0:
+        return df.limit(0)
     cols = [col(c) for c in df.columns]
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
-    h = F.xxhash64(F.lit(seed), *[col(c) for c in df.columns])
-    copies = counted.select(
-        *[col(c) for c in df.columns],
-        h.alias("_h"),
-        F.explode(F.sequence(F.lit(1).cast("bigint"), F.least(F.col("_m"), F.lit(n).cast("bigint")))).alias("_j"),
-    )
-    keyed = copies.withColumn("_k", F.xxhash64(F.col("_h"), F.col("_j")))
-    return keyed.orderBy("_k", "_h", "_j").limit(n).drop("_h", "_j", "_k")
+    keyed = df.withColumn("_k", F.xxhash64(F.lit(seed), *cols))
+    return keyed.orderBy(F.col("_k"), *cols).limit(n).drop("_k")
 
 
 def censored_count(df: DataFrame, column: str, threshold: float) -> DataFrame:

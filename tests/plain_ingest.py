@@ -1,4 +1,4 @@
-"""Plain-Python statement of the upload-ingest rules, used to check the Spark jobs."""
+"""The upload-ingest rules restated in plain Python (csv and json modules), to check the Spark jobs."""
 
 import csv
 import json

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from tabulon.plans import ingest as jobs
-from tests import reference_ingest as ref
+from tests import plain_ingest as ref
 from tests.conftest import assert_same_rows, check_against_sql, duck
 
 FOLDERS = ["sf0.001", "sf0.1", "odd"]
@@ -15,7 +15,7 @@ def _files(d):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_csv_ingest_matches_reference(spark, folder):
+def test_csv_ingest_matches_plain_python(spark, folder):
     d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     good, _ = ref.parse_csv(_files(d))
     got = jobs.ingest_csv_uploads(spark, d)
@@ -23,7 +23,7 @@ def test_csv_ingest_matches_reference(spark, folder):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_jsonl_ingest_matches_reference(spark, folder):
+def test_jsonl_ingest_matches_plain_python(spark, folder):
     d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     good, _ = ref.parse_jsonl(_files(d))
     got = jobs.ingest_jsonl_uploads(spark, d)
@@ -31,7 +31,7 @@ def test_jsonl_ingest_matches_reference(spark, folder):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_json_array_ingest_matches_reference(spark, folder):
+def test_json_array_ingest_matches_plain_python(spark, folder):
     d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     good, _ = ref.parse_json_arrays(_files(d))
     got = jobs.ingest_json_array_uploads(spark, d)
@@ -39,7 +39,7 @@ def test_json_array_ingest_matches_reference(spark, folder):
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
-def test_quarantine_matches_reference(spark, folder):
+def test_quarantine_matches_plain_python(spark, folder):
     d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     f = _files(d)
     want = ref.parse_csv(f)[1] + ref.parse_jsonl(f)[1]

@@ -144,7 +144,7 @@ def test_metrics_guards_and_values(spark):
     assert metrics.davies_bouldin(one, ["x", "y"], "l") is None
 
 
-def test_hash_sample_keeps_copies_bounded(spark):
+def test_hash_sample_layout_independent_with_many_copies(spark):
     rows = [(1, "hot")] * 500 + [(i, "cold") for i in range(2, 60)]
     d = spark.createDataFrame(rows, "k bigint, t string")
     s = profiling.hash_sample(d, 40).collect()

@@ -205,16 +205,27 @@ def clean(df: DataFrame, spec: CleanSpec) -> tuple[DataFrame, CleanReport]:
     if spec.outliers:
         keep = outlier_condition(out, spec.outliers, spec.outlier_columns)
         report.steps.append(f"outliers_{spec.outliers}")
-    aggs = [F.count(F.lit(1)).alias("input")]
-    if keep is not None:
-        aggs.append(F.count_if(keep).alias("outliers"))
-    row = out.agg(*aggs).first()
-    report.rows["input"] = row["input"]
-    if spec.fill:
-        report.rows[f"fill_{spec.fill}"] = row["input"] if spec.fill != "drop" else None
+    if spec.fill == "drop":
+        complete = F.lit(True)
+        for n in df.columns:
+            complete = complete & present(df, n)
+        row = df.agg(F.count(F.lit(1)).alias("input"), F.count_if(complete).alias("filled")).first()
+        report.rows["input"] = row["input"]
+        report.rows["fill_drop"] = row["filled"]
+        if keep is not None:
+            report.rows[f"outliers_{spec.outliers}"] = out.agg(F.count_if(keep)).first()[0]
+    else:
+        aggs = [F.count(F.lit(1)).alias("input")]
+        if keep is not None:
+            aggs.append(F.count_if(keep).alias("outliers"))
+        row = out.agg(*aggs).first()
+        report.rows["input"] = row["input"]
+        if spec.fill:
+            report.rows[f"fill_{spec.fill}"] = row["input"]
+        if keep is not None:
+            report.rows[f"outliers_{spec.outliers}"] = row["outliers"]
     if keep is not None:
         out = out.where(keep)
-        report.rows[f"outliers_{spec.outliers}"] = row["outliers"]
     if spec.dedup:
         out = drop_duplicates(out)
         report.steps.append("drop_duplicates")

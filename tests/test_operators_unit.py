@@ -168,3 +168,12 @@ def test_planted_table_reproducible_with_groups_and_copies(spark):
     assert 0 < sum(v is None for v in ages) < 0.06 * n
     incomes = [r[2] for r in ra]
     assert min(incomes) >= 10.0 and all(round(v, 2) == v for v in incomes)
+
+
+def test_clean_report_counts(df):
+    out, rep = cleaning.clean(df, cleaning.CleanSpec(fill="drop", outliers="iqr", dedup=True))
+    assert rep.steps == ["fill_drop", "outliers_iqr", "drop_duplicates"]
+    assert rep.rows["input"] == 5 and rep.rows["fill_drop"] == 4
+    assert rep.rows["outliers_iqr"] == out.count()
+    out2, rep2 = cleaning.clean(df, cleaning.CleanSpec(fill="mean", outliers=None, dedup=False))
+    assert rep2.rows == {"input": 5, "fill_mean": 5} and out2.count() == 5

@@ -1,10 +1,10 @@
 """Pearson correlation of column pairs with pairwise-complete observations.
 
-All pairs come from ONE aggregate job: for each unordered pair the count and population
-co-moments are taken over the rows where both values are present, which is exactly the
-pairwise-complete rule. A pair with fewer than two rows or a zero
-variance is undefined (NULL), never a division error. ``F.corr`` is not used because it
-raises on constant columns under ANSI mode.
+All pairs come from ONE pass: each row is exploded into one (pair, x, y) struct per column
+pair, x and y kept only where both values are present (the pairwise-complete rule), and a
+``groupBy(pair)`` takes the count and population co-moments. A pair with fewer than two
+rows or a zero variance is undefined (NULL), never a division error. ``F.corr`` is not used
+because it raises on constant columns under ANSI mode.
 """
 
 from __future__ import annotations
@@ -26,48 +26,56 @@ def _present_sql(df: DataFrame, name: str) -> str:
     return f"({c} IS NOT NULL)"
 
 
-def _pair_aggregates(df: DataFrame, columns: list[str]) -> list:
-    """Correlation of every unordered pair over its pair-complete rows, as aggregates.
+def _names_sql(columns: list[str]) -> str:
+    return "array(" + ", ".join("'" + c.replace("\\", "\\\\").replace("'", "\\'") + "'" for c in columns) + ")"
 
-    Per pair: the row count and population co-moments of the rows where both values are
-    present (``covar_pop`` and ``var_pop`` merge partial moments, which is numerically
-    stable); r is NULL with fewer than 2 rows or a zero variance. The expressions are
-    written as SQL text, one parse per pair, since there are d(d+1)/2 of them.
+
+def pair_stats(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Correlation of every unordered pair (i <= j) over its pair-complete rows: ``i, j, r``.
+
+    Each row is exploded into one (pair, x, y) struct per pair, x and y NULL unless both
+    values are present, and ``groupBy(pair)`` takes the count and population co-moments
+    (``covar_pop``/``var_pop`` merge partial moments: numerically stable). The aggregate
+    stays small enough for whole-stage codegen and the shuffle carries d(d+1)/2 groups per
+    task. r is NULL with fewer than 2 rows or a zero variance; the diagonal is 1.
     """
-    aggs = []
+    entries = []
     for i, a in enumerate(columns):
         for j in range(i, len(columns)):
             b = columns[j]
             both = f"({_present_sql(df, a)} AND {_present_sql(df, b)})"
-            x = f"CASE WHEN {both} THEN CAST({_quoted(a)} AS DOUBLE) END"
-            y = f"CASE WHEN {both} THEN CAST({_quoted(b)} AS DOUBLE) END"
-            n = f"count_if({both})"
-            if i == j:
-                r = f"CASE WHEN {n} >= 2 AND var_pop({x}) > 0 THEN 1.0D END"
-            else:
-                r = (
-                    f"CASE WHEN {n} >= 2 AND var_pop({x}) > 0 AND var_pop({y}) > 0 "
-                    f"THEN least(1.0D, greatest(-1.0D, covar_pop({x}, {y}) / sqrt(var_pop({x}) * var_pop({y})))) END"
-                )
-            aggs.append(F.expr(r).alias(f"r_{i}_{j}"))
-    return aggs
+            entries.append(
+                f"named_struct('i', {i}, 'j', {j}, "
+                f"'x', CASE WHEN {both} THEN CAST({_quoted(a)} AS DOUBLE) END, "
+                f"'y', CASE WHEN {both} THEN CAST({_quoted(b)} AS DOUBLE) END)"
+            )
+    long = df.select(F.explode(F.expr("array(" + ", ".join(entries) + ")")).alias("e")).select("e.i", "e.j", "e.x", "e.y")
+    stats = long.groupBy("i", "j").agg(
+        F.count("x").alias("n"), F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"), F.covar_pop("x", "y").alias("c")
+    )
+    defined = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
+    r = F.when(defined & (F.col("i") == F.col("j")), F.lit(1.0)).when(
+        defined, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("c") / F.sqrt(F.col("vx") * F.col("vy"))))
+    )
+    return stats.select(F.col("i").cast("int").alias("i"), F.col("j").cast("int").alias("j"), r.alias("r"))
+
+
+def _ordered(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Every ordered pair with names: ``x, y, xi, yi, value`` (NULL where undefined)."""
+    st = pair_stats(df, columns)
+    both_ways = st.select(F.col("i").alias("xi"), F.col("j").alias("yi"), F.col("r").alias("value")).unionByName(
+        st.where(F.col("i") != F.col("j")).select(F.col("j").alias("xi"), F.col("i").alias("yi"), F.col("r").alias("value"))
+    )
+    names = F.expr(_names_sql(columns))
+    return both_ways.select(
+        F.element_at(names, F.col("xi") + 1).alias("x"), F.element_at(names, F.col("yi") + 1).alias("y"), "xi", "yi", "value"
+    )
 
 
 def corr_long(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Every ordered pair (x, y), diagonal included, with a defined correlation: ``x, y, value``."""
+    """Every ordered pair (x, y), diagonal included, with a defined correlation: ``x, y, xi, yi, value``."""
     require_numeric(df, columns, include_bool=True)
-    wide = df.agg(*_pair_aggregates(df, columns))
-    entries = []
-    for i, a in enumerate(columns):
-        for j, b in enumerate(columns):
-            lo, hi = min(i, j), max(i, j)
-            entries.append(
-                F.struct(
-                    F.lit(a).alias("x"), F.lit(b).alias("y"), F.lit(i).alias("xi"), F.lit(j).alias("yi"),
-                    F.col(f"r_{lo}_{hi}").alias("value"),
-                )
-            )
-    return wide.select(F.explode(F.array(*entries)).alias("e")).select("e.*").where(F.col("value").isNotNull())
+    return _ordered(df, columns).where(F.col("value").isNotNull())
 
 
 def heatmap(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -77,15 +85,9 @@ def heatmap(df: DataFrame, columns: list[str]) -> DataFrame:
 def corr_wide(df: DataFrame, columns: list[str]) -> DataFrame:
     """Square matrix: one row per column, one double column per column (NULL if undefined)."""
     require_numeric(df, columns, include_bool=True)
-    wide = df.agg(*_pair_aggregates(df, columns))
-    rows = []
-    for i, a in enumerate(columns):
-        fields = [F.lit(a).alias("column_name")]
-        for j, b in enumerate(columns):
-            lo, hi = min(i, j), max(i, j)
-            fields.append(F.col(f"r_{lo}_{hi}").cast("double").alias(b))
-        rows.append(F.struct(*fields))
-    return wide.select(F.explode(F.array(*rows)).alias("e")).select("e.*")
+    cells = _ordered(df, columns)
+    wide = cells.groupBy("x", "xi").pivot("y", columns).agg(F.first("value"))
+    return wide.orderBy("xi").select(F.col("x").alias("column_name"), *[F.col(_quoted(c)).cast("double").alias(c) for c in columns])
 
 
 def corr_rank(df: DataFrame, columns: list[str], target: str) -> DataFrame:

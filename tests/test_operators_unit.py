@@ -177,3 +177,13 @@ def test_clean_report_counts(df):
     assert rep.rows["outliers_iqr"] == out.count()
     out2, rep2 = cleaning.clean(df, cleaning.CleanSpec(fill="mean", outliers=None, dedup=False))
     assert rep2.rows == {"input": 5, "fill_mean": 5} and out2.count() == 5
+
+
+def test_correlation_with_awkward_column_names(spark):
+    d = spark.createDataFrame([(1.0, 2.0, None), (2.0, 4.5, 1.0), (3.0, 5.5, 2.0), (4.0, 9.0, 2.5)], "`a.b` double, `it's` double, `c d` double")
+    wide = {r.column_name: r for r in correlation.corr_wide(d, ["a.b", "it's", "c d"]).collect()}
+    assert set(wide) == {"a.b", "it's", "c d"}
+    assert wide["a.b"]["a.b"] == 1.0
+    assert wide["a.b"]["it's"] == pytest.approx(wide["it's"]["a.b"])
+    long = {(r.x, r.y) for r in correlation.heatmap(d, ["a.b", "it's", "c d"]).collect()}
+    assert ("c d", "a.b") in long

@@ -76,16 +76,23 @@ def nan_to_null(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     )
 
 
-def displayable(df: DataFrame, name: str) -> Column:
-    """The value a chart client can show: NaN and +/-Inf become NULL in float columns."""
-    c = col(name)
-    dt = field_type(df, name)
+def _display_value(c: Column, dt: T.DataType) -> Column:
     if is_float_type(dt):
         bad = F.isnan(c) | (c == F.lit(float("inf"))) | (c == F.lit(float("-inf")))
         return F.when(bad, F.lit(None).cast(dt)).otherwise(c)
+    if isinstance(dt, T.ArrayType) and (is_float_type(dt.elementType) or isinstance(dt.elementType, (T.ArrayType, T.StructType))):
+        return F.transform(c, lambda e: _display_value(e, dt.elementType))
+    if isinstance(dt, T.StructType) and any(is_float_type(f.dataType) or isinstance(f.dataType, (T.ArrayType, T.StructType)) for f in dt.fields):
+        return F.struct(*[_display_value(c.getField(f.name), f.dataType).alias(f.name) for f in dt.fields])
     return c
 
 
+def displayable(df: DataFrame, name: str) -> Column:
+    """The value a chart client can show: NaN and +/-Inf become NULL in float columns,
+    also inside arrays and structs."""
+    return _display_value(col(name), field_type(df, name))
+
+
 def require_columns(df: DataFrame, names: list[str]) -> None:
     """Raise ValueError naming every requested column that the frame lacks."""
     absent = [n for n in names if n not in df.columns]

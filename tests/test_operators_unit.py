@@ -187,3 +187,10 @@ def test_correlation_with_awkward_column_names(spark):
     assert wide["a.b"]["it's"] == pytest.approx(wide["it's"]["a.b"])
     long = {(r.x, r.y) for r in correlation.heatmap(d, ["a.b", "it's", "c d"]).collect()}
     assert ("c d", "a.b") in long
+
+
+def test_preview_nulls_nan_and_inf_also_nested(spark):
+    rows = [(2, float("nan"), [1.0, float("inf")]), (1, float("-inf"), [float("nan")]), (3, 1.5, None)]
+    d = spark.createDataFrame(rows, "id bigint, v double, arr array<double>")
+    got = [(r.pos, r.id, r.v, r.arr) for r in profiling.preview(d, ["id"], 2).collect()]
+    assert sorted(got) == [(1, 1, None, [None]), (2, 2, None, [1.0, None])]

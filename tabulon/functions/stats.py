@@ -65,20 +65,21 @@ def _interpolate(a: float, b: float, frac: float) -> float:
 
 
 def quantiles(
-    df: DataFrame, names: list[str], probs: list[float], method: str = "auto"
+    df: DataFrame, names: list[str], probs: list[float], method: str = "auto", n_rows: int | None = None
 ) -> dict[str, list[float | None]]:
     """Exact linear-interpolated quantiles of the non-missing values of each column.
 
     ``method``: ``"percentile"`` uses Spark's exact ``percentile`` aggregate (one job);
     ``"bracketed"`` brackets each quantile with an approximate sketch, counts the rows below
     the bracket and ranks only the rows inside it (three jobs, memory bounded by the bracket
-    width, never a whole column in one task); ``"auto"`` picks by row count.
+    width, never a whole column in one task); ``"auto"`` picks by row count (``n_rows`` when
+    the caller knows it, else one counting job).
     """
     if not names:
         return {}
     if method == "auto":
-        n_rows = df.count() if len(names) else 0
-        method = "percentile" if n_rows <= BRACKET_ROWS else "bracketed"
+        rows = n_rows if n_rows is not None else df.count()
+        method = "percentile" if rows <= BRACKET_ROWS else "bracketed"
     if method == "percentile":
         aggs = [
             F.percentile(F.when(present(df, n), col(n).cast("double")), F.array(*[F.lit(p) for p in probs])).alias(f"q{i}")

@@ -52,7 +52,7 @@ def histogram(df: DataFrame, x: str, bins: int | None = None) -> DataFrame:
     if row["inf"]:
         raise ValueError(f"column {x!r} holds infinite values")
     if bins is None:
-        q1, q3 = quantiles(df, [x], [0.25, 0.75])[x]
+        q1, q3 = quantiles(df, [x], [0.25, 0.75], n_rows=n)[x]
         integral = not is_float_type(dt) and not isinstance(dt, T.DecimalType)
         k = auto_bin_count(n, lo, hi, q1, q3, integral)
     else:

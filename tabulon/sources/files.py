@@ -102,13 +102,20 @@ def read_upload(spark: SparkSession, path: str, fmt: str | None = None) -> DataF
 
 
 def _feather_schema(files: DataFrame) -> T.StructType:
-    """Spark schema of the first Feather file (only its schema is read on the driver)."""
+    """Spark schema of the first Feather file, read in a task (only the schema comes back)."""
     import pyarrow.ipc as ipc
 
-    first = files.select("content").orderBy("path").first()
-    if first is None:
+    def schema_of(batches):
+        for batch in batches:
+            for content in batch.column("content").to_pylist():
+                schema = ipc.open_file(io.BytesIO(content)).schema
+                yield pa.RecordBatch.from_pydict({"schema": [schema.serialize().to_pybytes()]})
+                return
+
+    row = files.orderBy("path").limit(1).mapInArrow(schema_of, "schema binary").first()
+    if row is None:
         raise ValueError("no Feather files found")
-    return _arrow_to_spark(ipc.open_file(io.BytesIO(first["content"])).schema)
+    return _arrow_to_spark(ipc.read_schema(pa.py_buffer(row["schema"])))
 
 
 def _arrow_to_spark(schema: pa.Schema) -> T.StructType:
@@ -270,10 +277,19 @@ def read_xlsx(spark: SparkSession, path: str) -> DataFrame:
     Cells are read as text and typed with the whole-column rule of :func:`infer_and_cast`.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path).select("path", "content")
-    first = files.select("content").orderBy("path").first()
+
+    def header_of(batches):
+        for batch in batches:
+            for content in batch.column("content").to_pylist():
+                rows = xlsx_first_sheet_rows(content)
+                yield pa.RecordBatch.from_pydict({"header": [rows[0] if rows else []]}, schema=pa.schema([("header", pa.list_(pa.string()))]))
+                return
+
+    # the header row is read in a task; only its cell texts come back
+    first = files.orderBy("path").limit(1).mapInArrow(header_of, "header array<string>").first()
     if first is None:
         raise ValueError(f"no workbook found at {path}")
-    header = [h if h is not None else f"column_{i + 1}" for i, h in enumerate(xlsx_first_sheet_rows(first["content"])[0])]
+    header = [h if h is not None else f"column_{i + 1}" for i, h in enumerate(first["header"])]
     schema = T.StructType([T.StructField(h, T.StringType()) for h in header])
 
     def parse(batches):

@@ -120,27 +120,36 @@ def parse_csv(lines: DataFrame, schema: list[tuple[str, str]], headers: DataFram
     """Parse CSV record lines against their file header.
 
     Returns every non-header line with ``valid``, ``reason`` (``field_count`` or
-    ``bad_value``) and the typed record columns matched by header name.
+    ``bad_value``) and the typed record columns matched by header name. The work is staged
+    in projections (raw field, unquoted text, missing markers, typed value), each reading
+    the previous stage's columns, so every field is extracted once per line and the
+    generated code stays small.
     """
     hdr = headers if headers is not None else csv_headers(lines)
     body = lines.join(hdr, "session_id").where(F.col("line_no") != F.col("header_no"))
-    fields = csv_fields(F.col("line"))
-    with_fields = body.select("session_id", "line_no", "line", "columns", fields.alias("fields"))
+    keep = ["session_id", "line_no", "line"]
+    staged = body.select(*keep, "columns", csv_fields(F.col("line")).alias("_fields"))
+    raw = [
+        F.try_element_at(F.col("_fields"), F.array_position(F.col("columns"), F.lit(name)).cast("int")).alias(f"_r{i}")
+        for i, (name, _) in enumerate(schema)
+    ]
+    staged = staged.select(*keep, (F.size("_fields") == F.size("columns")).alias("_count_ok"), *raw)
+    staged = staged.select(*keep, "_count_ok", *[unquote(F.col(f"_r{i}")).alias(f"_u{i}") for i in range(len(schema))])
+    staged = staged.select(
+        *keep, "_count_ok",
+        *[F.when(F.col(f"_u{i}").isin(*NULL_MARKERS), F.lit(None).cast("string")).otherwise(F.col(f"_u{i}")).alias(f"_v{i}") for i in range(len(schema))],
+    )
     typed, bads = [], []
-    for name, kind in schema:
-        pos = F.array_position(F.col("columns"), F.lit(name))
-        raw = F.when(pos > 0, field_value(F.try_element_at(F.col("fields"), pos.cast("int"))))
-        value, bad = _typed(raw, kind)
+    for i, (name, kind) in enumerate(schema):
+        value, bad = _typed(F.col(f"_v{i}"), kind)
         typed.append(value.alias(name))
-        bads.append(bad)
+        bads.append(bad.alias(f"_b{i}"))
+    staged = staged.select(*keep, "_count_ok", *typed, *bads)
     any_bad = F.lit(False)
-    for b in bads:
-        any_bad = any_bad | b
-    count_ok = F.size("fields") == F.size("columns")
-    reason = F.when(~count_ok, F.lit("field_count")).when(any_bad, F.lit("bad_value"))
-    return with_fields.select("session_id", "line_no", "line", reason.alias("reason"), *typed).withColumn(
-        "valid", F.col("reason").isNull()
-    )
+    for i in range(len(schema)):
+        any_bad = any_bad | F.col(f"_b{i}")
+    reason = F.when(~F.col("_count_ok"), F.lit("field_count")).when(any_bad, F.lit("bad_value"))
+    return staged.select(*keep, reason.alias("reason"), *[name for name, _ in schema]).withColumn("valid", F.col("reason").isNull())
 
 
 def infer_csv_types(lines: DataFrame) -> DataFrame:
@@ -180,41 +189,43 @@ def infer_csv_types(lines: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ JSON
 
 
-def _json_typed(obj: Column, name: str, kind: str) -> tuple[Column, Column]:
-    """(typed value, is-bad) of one key of a parsed JSON object (absent or null -> NULL)."""
-    path = json_key(name)
-    item = F.try_variant_get(obj, path, "variant")
+def _json_typed(item: Column, kind: str) -> tuple[Column, Column]:
+    """(typed value, is-bad) of one JSON value given as a variant (NULL when absent)."""
     t = F.schema_of_variant(item)
     is_null = item.isNull() | (t == "VOID")
     number = t.rlike(NUMERIC_VARIANT)
     if kind == "double":
-        return F.when(number, F.try_variant_get(obj, path, "double")), ~is_null & ~number
+        return F.when(number, F.try_variant_get(item, "$", "double")), ~is_null & ~number
     if kind == "bigint":
-        as_long = F.try_variant_get(obj, path, "bigint")
-        integral = number & as_long.isNotNull() & (as_long.cast("double") == F.try_variant_get(obj, path, "double"))
+        as_long = F.try_variant_get(item, "$", "bigint")
+        integral = number & as_long.isNotNull() & (as_long.cast("double") == F.try_variant_get(item, "$", "double"))
         return F.when(integral, as_long), ~is_null & ~integral
     is_text = t == "STRING"
-    return F.when(is_text, F.try_variant_get(obj, path, "string")), ~is_null & ~is_text
+    return F.when(is_text, F.try_variant_get(item, "$", "string")), ~is_null & ~is_text
+
 
+def typed_json_columns(df: DataFrame, obj: str, schema: list[tuple[str, str]], keep: list[str]) -> DataFrame:
+    """Typed record columns and ``_bad`` from a variant column ``obj`` holding one object.
 
-def typed_json_object(text: Column, schema: list[tuple[str, str]]) -> tuple[Column, Column, list[Column]]:
-    """(is-object, any-bad-value, typed columns) of a JSON text meant to hold one object."""
-    v = F.try_parse_json(text)
-    is_obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    obj = F.when(is_obj, v)
+    Staged: each key's value is extracted once into its own column, then typed.
+    """
+    items = df.select(*keep, *[F.try_variant_get(F.col(obj), json_key(name), "variant").alias(f"_i{i}") for i, (name, _) in enumerate(schema)])
     typed, any_bad = [], F.lit(False)
-    for name, kind in schema:
-        value, bad = _json_typed(obj, name, kind)
+    for i, (name, kind) in enumerate(schema):
+        value, bad = _json_typed(F.col(f"_i{i}"), kind)
         typed.append(value.alias(name))
         any_bad = any_bad | F.coalesce(bad, F.lit(False))
-    return is_obj, any_bad, typed
+    return items.select(*keep, *typed, any_bad.alias("_bad"))
 
 
 def parse_jsonl(lines: DataFrame, schema: list[tuple[str, str]]) -> DataFrame:
     """Every JSON Lines line with ``valid``, ``reason`` (``bad_json``/``bad_value``) and the typed columns."""
-    is_obj, any_bad, typed = typed_json_object(F.col("line"), schema)
-    reason = F.when(~is_obj, F.lit("bad_json")).when(any_bad, F.lit("bad_value"))
-    return lines.select("session_id", "line_no", "line", reason.alias("reason"), *typed).withColumn("valid", F.col("reason").isNull())
+    keep = ["session_id", "line_no", "line"]
+    parsed = lines.select(*keep, F.try_parse_json(F.col("line")).alias("_v"))
+    parsed = parsed.select(*keep, F.when(F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False)), F.col("_v")).alias("_obj"))
+    typed = typed_json_columns(parsed, "_obj", schema, [*keep, "_obj"])
+    reason = F.when(F.col("_obj").isNull(), F.lit("bad_json")).when(F.col("_bad"), F.lit("bad_value"))
+    return typed.select(*keep, reason.alias("reason"), *[name for name, _ in schema]).withColumn("valid", F.col("reason").isNull())
 
 
 def parse_json_arrays(lines: DataFrame, schema: list[tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
@@ -261,10 +272,6 @@ def parse_json_arrays(lines: DataFrame, schema: list[tuple[str, str]]) -> tuple[
         .select("session_id", "line_no", F.posexplode("items").alias("k", "item"))
     )
     ranked = with_group_position(elems, "session_id", [F.col("line_no"), F.col("k")], "element_index")
-    typed, any_bad = [], F.lit(False)
-    for name, kind in schema:
-        value, bad = _json_typed(F.col("item"), name, kind)
-        typed.append(value.alias(name))
-        any_bad = any_bad | F.coalesce(bad, F.lit(False))
-    out = ranked.select("session_id", "element_index", any_bad.alias("_bad"), *typed).where(~F.col("_bad")).drop("_bad")
+    typed = typed_json_columns(ranked, "item", schema, ["session_id", "element_index"])
+    out = typed.where(~F.col("_bad")).drop("_bad")
     return out, status

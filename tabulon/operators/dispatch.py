@@ -107,11 +107,7 @@ def analyze(
     zcols = ["z_" + c for c in cols]
 
     def quality(labelled):
-        return {
-            "silhouette_sq": metrics.silhouette_sq(labelled, zcols, "cluster"),
-            "calinski_harabasz_score": metrics.calinski_harabasz(labelled, zcols, "cluster"),
-            "davies_bouldin_score": metrics.davies_bouldin(labelled, zcols, "cluster"),
-        }
+        return metrics.linear_quality(labelled, zcols, "cluster")
 
     if method == "pca":
         res = pca.fit_pca(df, cols, int(p.get("n_components", 2)))

@@ -102,11 +102,7 @@ FROM per, g GROUP BY k, n
 def _segments(spark: SparkSession, df: DataFrame, session: str, k: int = 3) -> clustering.KMeansResult:
     res = clustering.kmeans(df, SEGMENT_FEATURES, k=k, n_init=10, seed=42, keep=["shopper_id", *SEGMENT_FEATURES])
     zcols = ["z_" + f for f in SEGMENT_FEATURES]
-    quality = {
-        "silhouette_sq": metrics.silhouette_sq(res.labelled, zcols, "cluster"),
-        "calinski_harabasz_score": metrics.calinski_harabasz(res.labelled, zcols, "cluster"),
-        "davies_bouldin_score": metrics.davies_bouldin(res.labelled, zcols, "cluster"),
-    }
+    quality = metrics.linear_quality(res.labelled, zcols, "cluster")
     ServiceLogs(spark).log_analysis(session, "kmeans", {"n_clusters": k, "columns": SEGMENT_FEATURES}, res.inertia, quality)
     return res
 

@@ -194,3 +194,12 @@ def test_preview_nulls_nan_and_inf_also_nested(spark):
     d = spark.createDataFrame(rows, "id bigint, v double, arr array<double>")
     got = [(r.pos, r.id, r.v, r.arr) for r in profiling.preview(d, ["id"], 2).collect()]
     assert sorted(got) == [(1, 1, None, [None]), (2, 2, None, [1.0, None])]
+
+
+def test_linear_quality_equals_single_metrics(spark):
+    rows = [(float(i % 7), float((i * 3) % 11), str(i % 3)) for i in range(60)]
+    d = spark.createDataFrame(rows, "x double, y double, l string")
+    q = metrics.linear_quality(d, ["x", "y"], "l")
+    assert q["silhouette_sq"] == metrics.silhouette_sq(d, ["x", "y"], "l")
+    assert q["calinski_harabasz_score"] == metrics.calinski_harabasz(d, ["x", "y"], "l")
+    assert q["davies_bouldin_score"] == metrics.davies_bouldin(d, ["x", "y"], "l")

@@ -80,3 +80,38 @@ def test_csv_export_roundtrip_keeps_text(spark):
     assert_same_rows([tuple(r) for r in back.collect()], rows, digits=17)
     with pytest.raises(Exception):
         export_csv(d, path)
+
+
+def test_json_array_and_json_lines_files(spark):
+    d = tempfile.mkdtemp(prefix="json-")
+    with open(os.path.join(d, "t.json"), "w", encoding="utf-8") as f:
+        f.write('[\n {"id": 1, "v": 2.5, "s": "a"},\n {"id": 2, "v": null, "s": "b, c"}\n]\n')
+    with open(os.path.join(d, "t.jsonl"), "w", encoding="utf-8") as f:
+        f.write('{"id": 1, "v": 2.5, "s": "a"}\n{"id": 2, "s": "東"}\n')
+    arr = files.read_upload(spark, os.path.join(d, "t.json"))
+    assert sorted((r.id, r.v, r.s) for r in arr.collect()) == [(1, 2.5, "a"), (2, None, "b, c")]
+    lines = files.read_upload(spark, os.path.join(d, "t.jsonl"))
+    assert sorted((r.id, r.v, r.s) for r in lines.collect()) == [(1, 2.5, "a"), (2, None, "東")]
+
+
+def test_session_dataset_id_is_validated(spark):
+    from tabulon.sources.store import load_session_dataset
+
+    store = DatasetStore(spark, tempfile.mkdtemp(prefix="store-"))
+    with pytest.raises(ValueError):
+        load_session_dataset(store, "../../etc")
+    with pytest.raises(ValueError):
+        load_session_dataset(store, "0" * 32)
+    store.save(spark.createDataFrame([(1,)], "a bigint"), "a" * 32)
+    assert load_session_dataset(store, "a" * 32).count() == 1
+
+
+def test_page_with_offset(spark):
+    from pyspark.sql import functions as F
+
+    from tabulon.operators.history import top_page
+
+    d = spark.range(0, 250).withColumnRenamed("id", "k")
+    page = top_page(d, [F.col("k").desc()], 100, offset=100).collect()
+    assert [r.pos for r in page] == list(range(101, 201))
+    assert [r.k for r in page] == list(range(149, 49, -1))

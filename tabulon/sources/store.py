@@ -48,17 +48,19 @@ class DatasetStore:
     def save(self, df: DataFrame, name: str, partition_by: list[str] | None = None, order_within: list[str] | None = None) -> tuple[int, str]:
         """Write ``df`` as the next version of ``name``; publish it once the write committed.
 
-        With ``partition_by`` every key gets its own folder. Rows are first range-partitioned
-        by (partition_by + order_within), so each task holds a few neighbouring keys (about
-        one file per key, not one per key and task) and a key larger than a task's share is
-        split over several tasks by ``order_within``.
+        With ``partition_by`` every key gets its own folder. Rows are first rebalanced by the
+        key (the ``REBALANCE`` hint): adaptive execution sizes the write tasks to the advisory
+        partition size, splits a key larger than that over several tasks and coalesces small
+        ones, so a key gets about one file instead of one per task. ``order_within`` sorts
+        rows inside each file.
         """
         if not name or "/" in name:
             raise ValueError(f"invalid dataset name: {name!r}")
         path = f"{self.root}/{name}/{uuid.uuid4().hex}"
         if partition_by:
-            parts = int(self.spark.conf.get("spark.sql.shuffle.partitions", "200"))
-            df = df.repartitionByRange(parts, *[F.col(c) for c in partition_by + (order_within or [])])
+            df = df.hint("rebalance", *partition_by)
+            if order_within:
+                df = df.sortWithinPartitions(*[F.col(c) for c in partition_by + order_within])
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

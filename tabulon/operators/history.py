@@ -107,3 +107,12 @@ def flatten_analysis_runs(runs: DataFrame) -> DataFrame:
         *flatten_json(runs, "params_json", ANALYSIS_PARAM_FIELDS),
         *flatten_json(runs, "metrics_json", ANALYSIS_METRIC_FIELDS),
     )
+
+
+def runs_of_session(runs: DataFrame, session_id: str, n: int = 100, offset: int = 0) -> DataFrame:
+    """One session's analysis runs, newest first (created_at, then run_id), paged.
+
+    The session filter is pushed to the scan; the page is a top-n per task.
+    """
+    mine = runs.where(F.col("session_id") == F.lit(session_id))
+    return top_page(mine, [F.col("created_at").desc(), F.col("run_id").desc()], n, offset)

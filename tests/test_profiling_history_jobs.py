@@ -82,3 +82,16 @@ def test_analysis_history_flat_types(spark, sf_dir):
         "double", "double", "double", "bigint", "bigint", "array<double>",
     ]
     assert out.count() == duck(sf_dir).sql("SELECT count(*) FROM analysis_runs").fetchall()[0][0]
+
+
+def test_runs_of_one_session(spark, sf_dir):
+    from tabulon.operators.history import runs_of_session
+    from tabulon.plans.common import read_table
+
+    con = duck(sf_dir)
+    (sid,) = con.sql("SELECT session_id FROM analysis_runs GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1").fetchall()[0]
+    want = [r[0] for r in con.sql(
+        f"SELECT run_id FROM analysis_runs WHERE session_id = '{sid}' ORDER BY created_at DESC, run_id DESC LIMIT 5"
+    ).fetchall()]
+    got = runs_of_session(read_table(spark, sf_dir, "analysis_runs"), sid, 5).orderBy("pos").collect()
+    assert [r.run_id for r in got] == want and [r.pos for r in got] == list(range(1, len(want) + 1))

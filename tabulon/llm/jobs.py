@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.llm import decontaminate, language, packing, repeats, simhash
+from tabulon.llm import decontaminate, extract, language, ngrams, packing, quality, repeats, simhash, tokens, topk
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +51,40 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without the 200-byte strings that occur more than once."""
     kept = repeats.cut_repeats(_table(spark, folder, "documents").select("doc_id", "text"), length=200)
     return kept.select("doc_id", "kept.n_bytes", "kept.n_removed", "kept.n_spans", F.sha2("kept.text", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    pages = extract.extract(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document under a unigram vocabulary.
+
+    The vocabulary file is read from the folder in the environment variable TOKENIZER_DIR.
+    """
+    pieces = tokens.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return tokens.count_tokens(_table(spark, folder, "documents").select("doc_id", "text"), pieces).select("doc_id", "n_tokens")
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth embedding, by inner product."""
+    return topk.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def document_quality(spark: SparkSession, folder: str, sample_rows: int = 6_000) -> DataFrame:
+    """The quality score of every document, learned from about ``sample_rows`` labelled ones not held out."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "n_chars")
+    labels = _table(spark, folder, "labels").where(~_held_out() & F.col("quality").isNotNull()).select("doc_id", F.col("quality").alias("label"))
+    share = min(1.0, sample_rows / max(labels.count(), 1))
+    sample = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20))
+    model = quality.fit(docs.join(F.broadcast(sample), "doc_id"), numbers=("n_chars",))
+    scored = quality.score(docs, model, numbers=("n_chars",))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_backoff_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log score and perplexity under a bigram model of the whole corpus."""
+    scored = ngrams.backoff_scores(_table(spark, folder, "documents").select("doc_id", "text"), order=2)
+    return scored.select("doc_id", "n_words", "log_score", F.exp(-F.try_divide("log_score", "n_words")).alias("perplexity"))

@@ -134,7 +134,10 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", word
 
 
 def keep_first(df: DataFrame, key: str = "doc_id", text: str = "text", words: int = 3, max_bits: int = 3) -> DataFrame:
-    """``df`` without near-duplicates: of each group the rows with the smallest key stay."""
-    own = free_name(df, "_kept")
-    kept = near_duplicates(df, key, text, words, max_bits).where(F.col(key) == F.col("component")).select(F.col(key).alias(own)).distinct()
-    return df.join(kept, F.col(key) == F.col(own), "left_semi")
+    """``df`` without near-duplicates: of each group the rows with the smallest key stay.
+
+    Rows with the same key go together, and rows with a null key stay.
+    """
+    own = free_name(df, "_gone")
+    gone = near_duplicates(df, key, text, words, max_bits).where(F.col(key) > F.col("component")).select(F.col(key).alias(own))
+    return df.join(gone, F.col(key) == F.col(own), "left_anti")

@@ -12,6 +12,7 @@ from __future__ import annotations
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,10 @@ from pyspark.sql.window import Window
 
 from tabulon.llm.columns import saved
 
-#: Distinct words whose token ids a worker keeps; it then starts afresh.
-CACHE = 400_000
+#: Distinct words whose token ids a worker keeps, and twice as many runs of letters; it then starts afresh.
+CACHE = 500_000
+#: Punctuation that, after letters, is tokenized apart from them.
+TAIL = '!"#$%&()*+,-./:;<=>?@[]^_`{|}~'
 #: Control characters that str.split takes for white space and tokenizers do not.
 ODD_SPACES = ("\x1c", "\x1d", "\x1e", "\x1f")
 
@@ -31,31 +34,60 @@ _PIECE = "key {key}, piece int, start long, length long, ids_crc32 long, part in
 
 
 class WordTokenizer:
-    """Token ids of texts under a tokenizer that never joins characters across white space."""
+    """Token ids of texts under a tokenizer that parts text at white space, and letters from other characters.
+
+    Each distinct word is put together once from its letters and the punctuation after them, and each
+    distinct run of letters is tokenized once, many at a time.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
-
-    def learn(self, texts: list[str]) -> None:
-        """Adds the ids of all words of ``texts``: new ones are tokenized once, as one text."""
-        if len(self.known) > CACHE:
-            self.known = {}
-        new = list({w for t in texts for w in t.split()} - self.known.keys())
-        for at in range(0, len(new), 20_000):
-            words = new[at : at + 20_000]
-            coded = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
-            ends = np.cumsum([len(w) + 1 for w in words])
-            ids = np.array(coded.ids, "<u4").tobytes()
-            cuts = np.searchsorted([a for a, _ in coded.offsets], ends, "left") * 4
-            self.known.update(zip(words, (ids[a:b] for a, b in zip([0, *cuts[:-1].tolist()], cuts.tolist()))))
-
-    def ids(self, text: str) -> bytes:
-        """The ids of ``text``, whose words are known, as little-endian unsigned 32-bit integers."""
-        if any(c in text for c in ODD_SPACES):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, text.split()))
+        self.tokenizer, self.words, self.letters, self.tails = Tokenizer.from_file(path), {}, {}, {"": b""}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[n for piece, n in vocabulary.items() if piece.endswith("</w>")]] = True
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, as little-endian unsigned 32-bit integers."""
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn_letters(self, runs: list[str]) -> None:
+        for at in range(0, len(runs), 5_000):
+            some = runs[at : at + 5_000]
+            ids = self.encode([" ".join(some)])[0]
+            cuts = (np.flatnonzero(self.ends[np.frombuffer(ids, "<u4")]) + 1) * 4
+            if len(cuts) == len(some):
+                cuts = cuts.tolist()
+                self.letters.update(zip(some, (ids[a:b] for a, b in zip([0, *cuts], cuts))))
+            else:
+                self.letters.update(zip(some, self.encode(some)))
+
+    def learn(self, words: set[str]) -> None:
+        """Makes the ids of ``words`` known."""
+        if len(self.words) > CACHE:
+            self.words = {}
+        if len(self.letters) > 2 * CACHE:
+            self.letters = {}
+        plain, other = [], []
+        for word in words - self.words.keys():
+            run = word.rstrip(TAIL)
+            if run.isalpha() and (run.isascii() or normalize("NFC", run).lower().isalpha()):
+                plain.append((word, run.lower() if run.isascii() else run, word[len(run) :]))
+            else:
+                other.append(word)
+        self._learn_letters(list({run for _, run, _ in plain} - self.letters.keys()))
+        tails = list({tail for _, _, tail in plain} - self.tails.keys())
+        self.tails.update(zip(tails, self.encode(tails)))
+        self.words.update((word, self.letters[run] + self.tails[tail]) for word, run, tail in plain)
+        self.words.update(zip(other, self.encode(other)))
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, as ``encode`` gives them."""
+        words = [[] if any(c in t for c in ODD_SPACES) else t.split() for t in texts]
+        self.learn(set().union(*words))
+        known = self.words.__getitem__
+        return [b"".join(map(known, own)) if own else self.encode([text])[0] for own, text in zip(words, texts)]
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
@@ -71,9 +103,8 @@ def _cut(path: str, capacity: int, end_id: int):
             for at in range(0, len(batch), 500):
                 rows = batch.slice(at, 500)
                 keys, texts, out = rows.column(0), [t or "" for t in rows.column(1).to_pylist()], []
-                coder.learn(texts)
-                for row, text in enumerate(texts):
-                    ids = coder.ids(text) + end
+                for row, ids in enumerate(coder.ids(texts)):
+                    ids += end
                     for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                         own = ids[start : start + 4 * capacity]
                         length = len(own) // 4

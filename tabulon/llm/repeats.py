@@ -5,8 +5,8 @@ induced suffix sorting, only sampled suffixes are compared across the corpus, an
 follows from them:
 
 1. Each window of ``length`` bytes is represented by the suffix that begins at the smallest
-   8-gram hash in its first half. Equal windows choose the same place, and neighbouring windows
-   mostly share it, so one suffix in about fifty is sampled, with the run of windows it stands for.
+   8-gram hash in its first three quarters. Equal windows choose the same place, and neighbouring windows
+   mostly share it, so about one suffix in 75 is sampled, with the run of windows it stands for.
 2. A sampled suffix is named by its first bytes, those that all of its windows contain. Windows
    under a name that occurs once are unique. If all runs under a name have equal bytes, all of
    their windows are repeated.
@@ -53,7 +53,7 @@ def sampled_runs(data: np.ndarray, offsets: np.ndarray, length: int):
 
     ``first`` and ``last`` are where the run's windows begin, all as positions in ``data``.
     """
-    half = length // 2
+    reach = length * 3 // 4
     for begin, end in _slices(offsets):
         part = data[begin : min(len(data), end + length)]
         if len(part) < length:
@@ -63,8 +63,8 @@ def sampled_runs(data: np.ndarray, offsets: np.ndarray, length: int):
         gram ^= gram >> np.uint64(32)
         least = ((gram * _MIX) & ~np.uint64((1 << 23) - 1)) | np.arange(len(part), dtype=np.uint64)
         covered = 1
-        while covered < half:
-            step = min(covered, half - covered)
+        while covered < reach:
+            step = min(covered, reach - covered)
             least = np.minimum(least[:-step], least[step:])
             covered += step
         starts = np.arange(begin, min(end, begin + len(part) - length + 1))
@@ -89,7 +89,7 @@ def _find_runs(length: int):
             data, offsets = text_bytes(batch.column(1))
             raw, keys = data.tobytes(), batch.column(0).to_numpy()
             for text, first, last, suffix in sampled_runs(data, offsets, length):
-                name = _hashes(raw, suffix, suffix + length - length // 2 + 1)
+                name = _hashes(raw, suffix, suffix + length - length * 3 // 4 + 1)
                 run = _hashes(raw, first, last + length)
                 base = offsets[text]
                 yield pa.RecordBatch.from_pydict({"row": keys[text], "first": (first - base).astype(np.int32), "last": (last - base).astype(np.int32), "suffix": (suffix - base).astype(np.int32), "name": name, "run": run})
@@ -103,7 +103,7 @@ def _find_blocks(length: int):
 
     def find(batches):
         for batch in batches:
-            for row, text, runs in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(), batch.column(2).to_pylist()):
+            for row, text, runs in zip(batch["row"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist(), batch["runs"].to_pylist()):
                 first, last, suffix = (np.array([r[k] for r in runs]) for k in ("first", "last", "suffix"))
                 near, far = (suffix - last) // size, (suffix - first) // size
                 times = far - near + 1
@@ -121,25 +121,33 @@ def _find_blocks(length: int):
     return find
 
 
-def _repeated_names(runs: DataFrame) -> DataFrame:
-    """Names that occur more than once, and whether all runs under them are the same."""
-    return runs.groupBy("name").agg(F.count("*").alias("n"), (F.min("run") == F.max("run")).alias("same")).where("n > 1").select("name", "same")
+def _shared(runs: DataFrame) -> DataFrame:
+    """Runs whose name occurs more than once."""
+    names = runs.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
+    return runs.join(names, "name")
+
+
+def _classes(shared: DataFrame, *one: str) -> DataFrame:
+    """Equal runs under each name: how many there are, one of them, and whether the name has no others."""
+    classes = shared.groupBy("name", "run").agg(F.count("*").alias("n"), F.min(F.struct(*one)).alias("one"))
+    kinds = classes.groupBy("name").agg((F.count("*") == 1).alias("same"))
+    return classes.join(kinds, "name")
 
 
 def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
-    """Where repeated windows begin, of ``rows`` (``row``, ``text``): ``row``, ``first``, ``last``."""
-    runs = rows.where(F.octet_length("text") >= length).mapInArrow(_find_runs(length), "row long, first int, last int, suffix int, name long, run long")
-    shared = saved(runs.join(_repeated_names(runs), "name"))
-    classes = saved(shared.where("NOT same").groupBy("name", "run").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last", "suffix")).alias("one")))
-    wanted = classes.groupBy("one.row").agg(F.collect_list("one").alias("runs"))
-    blocks = rows.join(wanted, "row").select("row", "text", "runs").mapInArrow(_find_blocks(length), "row long, first int, last int, name long, run long, windows array<long>")
-    blocks = saved(blocks)
-    parts = blocks.join(_repeated_names(blocks), "name")
+    """Where repeated windows begin, of ``rows`` (``row``, ``text`` and any others): ``row``, ``first``, ``last``."""
+    runs = rows.select("row", "text").where(F.octet_length("text") >= length).mapInArrow(_find_runs(length), "row long, first int, last int, suffix int, name long, run long")
+    shared = saved(_shared(runs))
+    classes = saved(_classes(shared, "row", "first", "last", "suffix"))
+    wanted = classes.where("NOT same").groupBy("one.row").agg(F.collect_list("one").alias("runs"))
+    blocks = saved(rows.select("row", "text").join(wanted, "row").mapInArrow(_find_blocks(length), "row long, first int, last int, name long, run long, windows array<long>"))
+    names = blocks.groupBy("name").agg(F.count("*").alias("n"), (F.min("run") == F.max("run")).alias("same")).where("n > 1").select("name", "same")
+    parts = blocks.join(names, "name")
     windows = parts.where("NOT same").select("row", "first", "name", F.posexplode("windows").alias("at", "window"))
     again = windows.groupBy("name", "window").agg(F.count("*").alias("n")).where("n > 1").select("name", "window")
     single = windows.join(again, ["name", "window"]).select("row", (F.col("first") + F.col("at")).alias("first"))
     copies = shared.join(classes.where("n > 1").select("name", "run"), ["name", "run"], "left_semi")
-    found = [shared.where("same"), copies, parts.where("same"), single.withColumn("last", F.col("first"))]
+    found = [copies, parts.where("same"), single.withColumn("last", F.col("first"))]
     return reduce(DataFrame.unionByName, [x.select("row", "first", "last") for x in found])
 
 

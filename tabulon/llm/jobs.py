@@ -50,7 +50,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without the 200-byte strings that occur more than once."""
     kept = repeats.cut_repeats(_table(spark, folder, "documents").select("doc_id", "text"), length=200)
-    return kept.select("doc_id", "kept.n_bytes", "kept.n_removed", "kept.n_spans", F.sha2("kept.text", 256).alias("kept_sha256"))
+    return kept.select("doc_id", "text.n_bytes", "text.n_removed", "text.n_spans", F.sha2("text.text", 256).alias("kept_sha256"))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,9 +8,9 @@ follows from them:
    8-gram hash in its first three quarters. Equal windows choose the same place, and neighbouring windows
    mostly share it, so about one suffix in 75 is sampled, with the run of windows it stands for.
 2. A sampled suffix is named by its first bytes, those that all of its windows contain. Windows
-   under a name that occurs once are unique. If all runs under a name have equal bytes, all of
-   their windows are repeated.
-3. Where runs under one name differ, at the borders of shared passages, the same is done once more
+   under a name that occurs once are unique. Runs under one name that have equal bytes are
+   repeated with all their windows.
+3. Where runs under one name differ, at the borders of shared passages, the same is done again
    with shorter runs, and then window by window; of equal runs one stands for all.
 
 Spark's sorted, spilling shuffles order the tuples, so no shard has to fit in memory, and a
@@ -24,6 +24,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,9 @@ from tabulon.llm.columns import free_name, saved, text_bytes
 
 #: Bytes of text sampled at a time; only a longer text is cut.
 WINDOW = 1 << 22
+#: Size of the bitmaps that keep texts without a match out of joins.
+FILTER_BITS = 1 << 26
+_RUN = "row long, first int, last int, suffix int, name long, run long"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -97,77 +101,89 @@ def _find_runs(length: int):
     return find
 
 
-def _find_blocks(length: int):
-    """Cuts runs into blocks at fixed distances from their sampled suffix, named in the same way."""
-    size = max(1, length // 8)
+def _find_blocks(length: int, size: int):
+    """Cuts runs into blocks of ``size`` windows at fixed distances from their suffix, named in the same way."""
 
     def find(batches):
         for batch in batches:
-            for row, text, runs in zip(batch["row"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist(), batch["runs"].to_pylist()):
+            for row, text, runs in zip(batch["row"].to_pylist(), _squeezed(batch["text"]), batch["runs"].to_pylist()):
                 first, last, suffix = (np.array([r[k] for r in runs]) for k in ("first", "last", "suffix"))
                 near, far = (suffix - last) // size, (suffix - first) // size
                 times = far - near + 1
                 run = np.repeat(np.arange(len(runs)), times)
-                block = np.repeat(near - np.cumsum(times) + times, times) + np.arange(times.sum())
-                core = suffix[run] - block * size
+                core = suffix[run] - size * (np.repeat(near - np.cumsum(times) + times, times) + np.arange(times.sum()))
                 begin, end = np.maximum(first[run], core - size + 1), np.minimum(last[run], core)
-                starts = np.concatenate([np.arange(a, b + 1) for a, b in zip(begin, end)])
-                windows = pa.ListArray.from_arrays(np.append(0, np.cumsum(end - begin + 1)).astype(np.int32), _hashes(text, starts, starts + length))
-                yield pa.RecordBatch.from_pydict({
-                    "row": np.full(len(run), row), "first": begin.astype(np.int32), "last": end.astype(np.int32),
-                    "name": _hashes(text, core, core - size + 1 + length), "run": _hashes(text, begin, end + length) + core - begin, "windows": windows,
-                })
+                name = _hashes(text, core, core - size + 1 + length)
+                same = name if size == 1 else _hashes(text, begin, end + length) + core - begin
+                yield pa.RecordBatch.from_pydict({"row": np.full(len(run), row), "first": begin.astype(np.int32), "last": end.astype(np.int32), "suffix": core.astype(np.int32), "name": name, "run": same})
 
     return find
 
 
-def _shared(runs: DataFrame) -> DataFrame:
-    """Runs whose name occurs more than once."""
-    names = runs.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
-    return runs.join(names, "name")
+def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
+    """Where repeated windows begin, of ``rows`` (``row``, ``text``): ``row``, ``first``, ``last``."""
+    runs = rows.where(F.octet_length("text") >= length).mapInArrow(_find_runs(length), _RUN)
+    found = []
+    for size in (length // 12, 1, 0):
+        names = runs.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
+        shared = saved(runs.join(names, "name"))
+        classes = saved(shared.groupBy("name", "run").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last", "suffix")).alias("one")))
+        found.append(shared.join(classes.where("n > 1").select("name", "run"), ["name", "run"], "left_semi").select("row", "first", "last"))
+        if size:
+            mixed = classes.groupBy("name").agg(F.count("*").alias("kinds")).where("kinds > 1").select("name")
+            wanted = saved(classes.join(mixed, "name").groupBy("one.row").agg(F.collect_list("one").alias("runs")))
+            texts = rows.where(_may_be_in(wanted)(F.col("row"))).select("row", _squeeze("text").alias("text"))
+            runs = saved(texts.join(wanted, "row").mapInArrow(_find_blocks(length, size), _RUN))
+    return reduce(DataFrame.unionByName, found)
 
 
-def _classes(shared: DataFrame, *one: str) -> DataFrame:
-    """Equal runs under each name: how many there are, one of them, and whether the name has no others."""
-    classes = shared.groupBy("name", "run").agg(F.count("*").alias("n"), F.min(F.struct(*one)).alias("one"))
-    kinds = classes.groupBy("name").agg((F.count("*") == 1).alias("same"))
-    return classes.join(kinds, "name")
+def _squeezed(texts: pa.Array) -> list[bytes]:
+    return [zstandard.decompress(t) if t else b"" for t in texts.to_pylist()]
 
 
-def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
-    """Where repeated windows begin, of ``rows`` (``row``, ``text`` and any others): ``row``, ``first``, ``last``."""
-    runs = rows.select("row", "text").where(F.octet_length("text") >= length).mapInArrow(_find_runs(length), "row long, first int, last int, suffix int, name long, run long")
-    shared = saved(_shared(runs))
-    classes = saved(_classes(shared, "row", "first", "last", "suffix"))
-    wanted = classes.where("NOT same").groupBy("one.row").agg(F.collect_list("one").alias("runs"))
-    blocks = saved(rows.select("row", "text").join(wanted, "row").mapInArrow(_find_blocks(length), "row long, first int, last int, name long, run long, windows array<long>"))
-    names = blocks.groupBy("name").agg(F.count("*").alias("n"), (F.min("run") == F.max("run")).alias("same")).where("n > 1").select("name", "same")
-    parts = blocks.join(names, "name")
-    windows = parts.where("NOT same").select("row", "first", "name", F.posexplode("windows").alias("at", "window"))
-    again = windows.groupBy("name", "window").agg(F.count("*").alias("n")).where("n > 1").select("name", "window")
-    single = windows.join(again, ["name", "window"]).select("row", (F.col("first") + F.col("at")).alias("first"))
-    copies = shared.join(classes.where("n > 1").select("name", "run"), ["name", "run"], "left_semi")
-    found = [copies, parts.where("same"), single.withColumn("last", F.col("first"))]
-    return reduce(DataFrame.unionByName, [x.select("row", "first", "last") for x in found])
-
-
-def cut_repeats(df: DataFrame, text: str = "text", length: int = 200, into: str = "kept") -> DataFrame:
-    """``df`` with a struct column ``into``: ``text`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans``.
+@F.arrow_udf("binary")
+def _squeeze(texts: pa.Array) -> pa.Array:
+    """Compressed texts, for shuffles."""
+    pack = zstandard.ZstdCompressor(level=3).compress
+    return pa.array([pack(t) if t else None for t in texts.cast(pa.binary()).to_pylist()], pa.binary())
+
+
+def _may_be_in(rows: DataFrame):
+    """A test for row keys that is true for all of ``rows`` and, while they are few, for hardly any other.
+
+    It is a bitmap of FILTER_BITS bits, whatever the number of rows.
+    """
+    bits = rows.select(F.pmod("row", F.lit(FILTER_BITS)).alias("at")).groupBy(F.expr("at div 32").alias("word"))
+    words = bits.agg(F.expr("bit_or(shiftleft(1L, int(at % 32)))").alias("bits")).toPandas()
+    bitmap = np.zeros(FILTER_BITS // 32, np.uint32)
+    bitmap[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    shared = rows.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.arrow_udf("boolean")
+    def test(keys: pa.Array) -> pa.Array:
+        bits = keys.to_numpy(zero_copy_only=False) % FILTER_BITS
+        return pa.array((shared.value[bits >> 5] >> (bits & 31)) & 1 == 1)
+
+    return test
+
+
+def cut_repeats(df: DataFrame, text: str = "text", length: int = 200) -> DataFrame:
+    """``df`` with a struct in place of each text: ``text`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     ``text`` holds the UTF-8 bytes that stay, in order; a cut may fall inside a character. A
     null text counts as empty. Copies are judged on the input, so every copy of a passage goes,
-    the first one too. ``into`` must not be a column of ``df``.
+    the first one too.
     """
-    row = free_name(df, "_row")
+    row, found = free_name(df, "_row"), free_name(df, "_spans")
     rows = df.withColumn(row, F.xxhash64(*[F.col(c) for c, kind in df.dtypes if not kind.startswith("map")]))
-    spans = repeated_spans(rows.select(F.col(row).alias("row"), F.col(text).alias("text")), length)
-    spans = spans.groupBy(F.col("row").alias(row)).agg(F.collect_list(F.struct("first", "last")).alias("_spans"))
+    spans = saved(repeated_spans(rows.select(F.col(row).alias("row"), F.col(text).alias("text")), length).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
+    touched = _may_be_in(spans)(F.col(row))
 
     @F.arrow_udf("text binary, n_bytes long, n_removed long, n_spans long")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         kept = []
-        for whole, starts in zip(texts.cast(pa.binary()).to_pylist(), spans.to_pylist()):
-            whole, parts, done, n = whole or b"", [], 0, 0
+        for whole, starts in zip(_squeezed(texts), spans.to_pylist()):
+            parts, done, n = [], 0, 0
             for span in sorted(starts or [], key=lambda s: s["first"]):
                 if span["first"] > done or not n:
                     parts.append(whole[done : span["first"]])
@@ -177,4 +193,7 @@ def cut_repeats(df: DataFrame, text: str = "text", length: int = 200, into: str
             kept.append({"text": text, "n_bytes": len(whole), "n_removed": len(whole) - len(text), "n_spans": n})
         return pa.array(kept, pa.struct([("text", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
 
-    return rows.join(spans, row, "left").withColumn(into, cut(F.col(text), F.col("_spans"))).drop(row, "_spans")
+    bare = F.coalesce(F.col(text), F.lit("")).cast("binary")
+    same = F.struct(bare.alias("text"), F.length(bare).cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"))
+    joined = rows.where(touched).withColumn(text, _squeeze(F.col(text))).join(spans.select(F.col("row").alias(row), F.col("spans").alias(found)), row, "left")
+    return rows.where(~touched).withColumn(text, same).select(df.columns).unionByName(joined.withColumn(text, cut(F.col(text), F.col(found))).select(df.columns))

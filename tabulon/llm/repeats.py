@@ -27,6 +27,7 @@ import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from tabulon.llm.columns import free_name, saved, text_bytes
 
@@ -141,7 +142,7 @@ def _squeezed(texts: pa.Array) -> list[bytes]:
     return [zstandard.decompress(t) if t else b"" for t in texts.to_pylist()]
 
 
-@F.arrow_udf("binary")
+@F.arrow_udf(BinaryType())
 def _squeeze(texts: pa.Array) -> pa.Array:
     """Compressed texts, for shuffles."""
     pack = zstandard.ZstdCompressor(level=3).compress

@@ -179,7 +179,6 @@ def kmeans(
     k: int = 3,
     n_init: int = 10,
     seed: int = 42,
-    max_iter: int = 300,
     keep: list[str] | None = None,
 ) -> KMeansResult:
     """k-means on standardised features: k-means++ seeding, ``n_init`` restarts, best inertia.
@@ -203,7 +202,8 @@ def kmeans(
     active = set(range(n_init))
     sizes_before: dict[int, list[int]] = {}
     it = 0
-    for it in range(1, max_iter + 1):
+    while active:
+        it += 1
         step = _lloyd_all(points, zcols, runs)
         for r in list(active):
             res = step.get(r, {})
@@ -215,8 +215,6 @@ def kmeans(
             if sizes_before.get(r) == sizes_now and shift < 1e-7:
                 active.discard(r)
             sizes_before[r] = sizes_now
-        if not active:
-            break
     final = _lloyd_all(points, zcols, runs)
     points.unpersist()
 
@@ -237,7 +235,7 @@ def kmeans(
 # ---------------------------------------------------------------- DBSCAN
 
 
-def _components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Connected components: ``v, comp`` with comp = smallest node id of the component.
 
     Min-label propagation along edges plus pointer jumping (a label takes its own label's
@@ -247,7 +245,7 @@ def _components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> Da
     checkpoint_root(edges.sparkSession)
     edges = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint(eager=True)
     labels = nodes.select(F.col("v"), F.col("v").alias("comp")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         pushed = edges.join(labels, edges.src == labels.v).select(F.col("dst").alias("v"), "comp")
         merged = labels.unionByName(pushed).groupBy("v").agg(F.min("comp").alias("comp"))
         parent = merged.select(F.col("v").alias("pv"), F.col("comp").alias("pcomp"))

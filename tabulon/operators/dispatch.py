@@ -44,9 +44,13 @@ def prepare_chart(
         return charts.bar_mean(df, x, y) if y else charts.bar_count(df, x)
     if chart_type == "pie":
         return charts.pie(df, x)
-    cols = analysis_columns(df, columns or [], include_bool=True)
     if chart_type == "box":
-        return charts.box(df, cols)
+        require_columns(df, columns or [])
+        numbers = [c for c in numeric_columns(df) if not columns or c in columns]
+        if not numbers:
+            raise ValueError("at least 1 numeric column is needed")
+        return charts.box(df, numbers)
+    cols = analysis_columns(df, columns or [], include_bool=True)
     if chart_type == "heatmap":
         return correlation.heatmap(df, cols)
     return charts.scatter_matrix(df, cols, color)
@@ -94,7 +98,7 @@ def analyze(
 ) -> AnalysisResult:
     """Cluster or project the rows: labelled rows, a chart frame, a summary and metrics.
 
-    ``n_clusters`` at top level is accepted for older callers and wins over ``params``.
+    ``n_clusters`` at top level is accepted for older callers; the one in ``params`` wins.
     Metrics are the squared-distance silhouette, Calinski-Harabasz and Davies-Bouldin on
     the standardised features, absent when their guards fail.
     """
@@ -103,7 +107,7 @@ def analyze(
     cols = analysis_columns(df, columns or [])
     p = dict(params or {})
     if n_clusters is not None:
-        p["n_clusters"] = n_clusters
+        p.setdefault("n_clusters", n_clusters)
     zcols = ["z_" + c for c in cols]
 
     def quality(labelled):
@@ -119,7 +123,7 @@ def analyze(
     if method == "kmeans":
         k = int(p.get("n_clusters", 3))
         res = clustering.kmeans(df, cols, k=k, n_init=int(p.get("n_init", 10)), seed=int(p.get("random_state", 42)), keep=list(df.columns))
-        labelled, inertia, extra = res.labelled, res.inertia, {"centers_z": res.centers_z}
+        labelled, inertia, extra = res.labelled, res.inertia, {"centers_z": res.centers_z, "centers": clustering.cluster_means(res.labelled, "cluster", cols, prefix="center_")}
     elif method == "dbscan":
         id_col = p.get("id_column") or "_row"
         source = df if id_col in df.columns else df.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)

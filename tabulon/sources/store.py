@@ -123,15 +123,21 @@ def export_csv(df: DataFrame, path: str) -> str:
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a folder written by :func:`export_csv` back with the given schema."""
-    return (
+    """Read a folder written by :func:`export_csv` back with the given schema.
+
+    A quoted empty field is read as a marker first, since the reader takes an empty text for NULL.
+    """
+    empty = "\ufdd0empty"
+    df = (
         spark.read.schema(schema)
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("nullValue", "")
-        .option("emptyValue", "")
+        .option("emptyValue", empty)
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    texts = [f.name for f in df.schema if f.dataType.simpleString() == "string"]
+    return df.withColumns({c: F.when(df[c] == empty, "").otherwise(df[c]) for c in texts}) if texts else df

@@ -11,18 +11,16 @@ from tabulon.operators import charts, cleaning, clustering, correlation, metrics
 @pytest.fixture()
 def df(spark):
     return spark.createDataFrame(
-        [(1.0, "x"), (2.0, "y"), (None, "z"), (4.0, "x"), (100.0, "y")], "A double, B string"
+        [(12.0, None), (4.0, "blue"), (30.0, "red"), (None, "green"), (6.0, "blue"), (8.0, "blue")], "height double, colour string"
     )
 
 
-def test_fill_mean_median_mode(df):
-    mean = sorted(r.A for r in cleaning.fill_missing(df, "mean").collect())
-    assert mean == [1.0, 2.0, 4.0, 26.75, 100.0]
-    med = sorted(r.A for r in cleaning.fill_missing(df, "median").collect())
-    assert med == [1.0, 2.0, 3.0, 4.0, 100.0]
-    mode = cleaning.fill_missing(df, "mode").collect()
-    assert sorted(r.A for r in mode) == [1.0, 1.0, 2.0, 4.0, 100.0]
-    assert sorted(r.B for r in mode) == ["x", "x", "y", "y", "z"]
+def test_fill_replaces_gaps_by_mean_median_and_mode(df):
+    heights = lambda how: sorted(r.height for r in cleaning.fill_missing(df, how).collect())
+    assert heights("mean") == [4.0, 6.0, 8.0, 12.0, 12.0, 30.0]
+    assert heights("median") == [4.0, 6.0, 8.0, 8.0, 12.0, 30.0]
+    assert heights("mode") == [4.0, 4.0, 6.0, 8.0, 12.0, 30.0]
+    assert sorted(r.colour for r in cleaning.fill_missing(df, "mode").collect()) == ["blue"] * 4 + ["green", "red"]
 
 
 def test_nan_counts_as_missing(spark):
@@ -33,11 +31,9 @@ def test_nan_counts_as_missing(spark):
     assert (rep.missing, rep.n_rows) == (1, 3)
 
 
-def test_iqr_bounds_and_missing_rows_removed(df):
-    q = quantiles(df, ["A"], [0.25, 0.5, 0.75])["A"]
-    assert q == [1.75, 3.0, 28.0]
-    kept = sorted(r.A for r in cleaning.remove_outliers(df, "iqr", ["A"]).collect())
-    assert kept == [1.0, 2.0, 4.0]
+def test_iqr_drops_rows_beyond_the_fences_and_gaps(df):
+    assert quantiles(df, ["height"], [0.25, 0.5, 0.75])["height"] == [6.0, 8.0, 12.0]
+    assert sorted(r.height for r in cleaning.remove_outliers(df, "iqr", ["height"]).collect()) == [4.0, 6.0, 8.0, 12.0]
 
 
 def test_bracketed_quantiles_equal_exact(spark):
@@ -173,10 +169,10 @@ def test_planted_table_reproducible_with_groups_and_copies(spark):
 def test_clean_report_counts(df):
     out, rep = cleaning.clean(df, cleaning.CleanSpec(fill="drop", outliers="iqr", dedup=True))
     assert rep.steps == ["fill_drop", "outliers_iqr", "drop_duplicates"]
-    assert rep.rows["input"] == 5 and rep.rows["fill_drop"] == 4
+    assert rep.rows["input"] == 6 and rep.rows["fill_drop"] == 4
     assert rep.rows["outliers_iqr"] == out.count()
     out2, rep2 = cleaning.clean(df, cleaning.CleanSpec(fill="mean", outliers=None, dedup=False))
-    assert rep2.rows == {"input": 5, "fill_mean": 5} and out2.count() == 5
+    assert rep2.rows == {"input": 6, "fill_mean": 6} and out2.count() == 6
 
 
 def test_correlation_with_awkward_column_names(spark):

@@ -58,15 +58,15 @@ class FactorisationMachine:
         return 1 / (1 + np.exp(-np.clip(self.margin((rows - self.mean) * self.scale), -30, 30)))
 
 
-def train(rows: np.ndarray, labels: np.ndarray, rank: int = 8, epochs: int = 12, rate: float = 0.003, decay: float = 1e-3) -> FactorisationMachine:
-    """A machine fitted by Adam steps on the logistic loss."""
+def train(rows: np.ndarray, labels: np.ndarray, rank: int = 8, steps: int = 600, rate: float = 0.003, decay: float = 1e-3) -> FactorisationMachine:
+    """A machine fitted by ``steps`` Adam steps on the logistic loss, however many rows there are."""
     rng = np.random.default_rng(0)
     scale = 1 / np.maximum(rows.std(axis=0), 1e-2) / np.where(np.arange(rows.shape[1]) < BUCKETS, np.sqrt(BUCKETS), 1)
     model = FactorisationMachine(rows.mean(axis=0), scale.astype(np.float32), np.zeros(1, np.float32), np.zeros(rows.shape[1], np.float32), rng.normal(0, 0.01, (rows.shape[1], rank)).astype(np.float32))
     rows = (rows - model.mean) * model.scale
     parameters = [model.bias, model.weights, model.factors]
     first, second, step = [np.zeros_like(p) for p in parameters], [np.zeros_like(p) for p in parameters], 0
-    for _ in range(epochs):
+    while step < steps:
         order = rng.permutation(len(rows))
         for at in range(0, len(order), 128):
             x, step = rows[order[at : at + 128]], step + 1

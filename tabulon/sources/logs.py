@@ -11,6 +11,7 @@ import datetime as dt
 import json
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +45,9 @@ class ServiceLogs:
     def read(self, table: str, schema: str) -> DataFrame:
         try:
             return self.spark.read.schema(schema).parquet(self.path(table))
-        except Exception:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)
 
     def log_operation(self, file_name: str, operation: str, details: str | None) -> None:

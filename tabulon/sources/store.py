@@ -12,6 +12,7 @@ import datetime as dt
 import re
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +33,9 @@ class DatasetStore:
     def _log(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(VERSION_LOG_SCHEMA).parquet(self.log_path)
-        except Exception:
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def versions(self, name: str) -> DataFrame:

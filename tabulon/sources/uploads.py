@@ -130,7 +130,7 @@ def parse_csv(lines: DataFrame, schema: list[tuple[str, str]], headers: DataFram
     keep = ["session_id", "line_no", "line"]
     staged = body.select(*keep, "columns", csv_fields(F.col("line")).alias("_fields"))
     raw = [
-        F.try_element_at(F.col("_fields"), F.array_position(F.col("columns"), F.lit(name)).cast("int")).alias(f"_r{i}")
+        F.try_element_at(F.col("_fields"), F.nullif(F.array_position(F.col("columns"), F.lit(name)), F.lit(0)).cast("int")).alias(f"_r{i}")
         for i, (name, _) in enumerate(schema)
     ]
     staged = staged.select(*keep, (F.size("_fields") == F.size("columns")).alias("_count_ok"), *raw)

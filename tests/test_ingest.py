@@ -3,6 +3,7 @@ import os
 import pytest
 
 from tabulon.plans import ingest as jobs
+from tabulon.sources import uploads
 from tests import plain_ingest as ref
 from tests.conftest import assert_same_rows, check_against_sql, duck
 
@@ -51,3 +52,11 @@ def test_quarantine_matches_plain_python(spark, folder):
 def test_manifest_matches_sql(spark, folder):
     d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     check_against_sql(jobs.upload_file_manifest(spark, d), duck(d), jobs.UPLOAD_MANIFEST_SQL)
+
+
+def test_header_without_a_record_column_gives_nulls(spark):
+    """The two files are made up: one lacks a column, the other has both."""
+    rows = [("a" * 32, "a.csv", 0, "age"), ("a" * 32, "a.csv", 1, "41"), ("b" * 32, "b.csv", 0, "area,age"), ("b" * 32, "b.csv", 1, "North,42")]
+    lines = spark.createDataFrame(rows, "session_id string, file_name string, line_no bigint, line string")
+    found = uploads.parse_csv(lines, schema=[("age", "double"), ("area", "string")])
+    assert sorted((r.age, r.area, r.valid) for r in found.collect()) == [(41.0, None, True), (42.0, "North", True)]

@@ -9,15 +9,13 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabulon.functions.columns import col, field_type, is_float_type, present
+from tabulon.functions.ranking import with_running_total
 
-# Above this many rows exact quantiles switch from Spark's ``percentile`` aggregate (whose
-# buffer holds every distinct value and is merged in one task) to the bracketed method.
-BRACKET_ROWS = 5_000_000
 # Rank accuracy of the approximate sketch that brackets an exact quantile.
 BRACKET_ACCURACY = 100_000
 
@@ -64,104 +62,79 @@ def _interpolate(a: float, b: float, frac: float) -> float:
     return a if frac == 0 or a == b else a + (b - a) * frac
 
 
-def quantiles(
-    df: DataFrame, names: list[str], probs: list[float], method: str = "auto", n_rows: int | None = None
-) -> dict[str, list[float | None]]:
+def quantiles(df: DataFrame, names: list[str], probs: list[float]) -> dict[str, list[float | None]]:
     """Exact linear-interpolated quantiles of the non-missing values of each column.
 
-    ``method``: ``"percentile"`` uses Spark's exact ``percentile`` aggregate (one job);
-    ``"bracketed"`` brackets each quantile with an approximate sketch, counts the rows below
-    the bracket and ranks only the rows inside it (three jobs, memory bounded by the bracket
-    width, never a whole column in one task); ``"auto"`` picks by row count (``n_rows`` when
-    the caller knows it, else one counting job).
+    One job counts the values and sketches their distribution. The sketch gives two values that enclose
+    each quantile; the next job counts the rows below and inside, and only the values inside are ranked.
+    Were the sketch off, the counts show it and a wider enclosure is taken, at last the whole range.
     """
     if not names:
         return {}
-    if method == "auto":
-        rows = n_rows if n_rows is not None else df.count()
-        method = "percentile" if rows <= BRACKET_ROWS else "bracketed"
-    if method == "percentile":
-        aggs = [
-            F.percentile(F.when(present(df, n), col(n).cast("double")), F.array(*[F.lit(p) for p in probs])).alias(f"q{i}")
-            for i, n in enumerate(names)
-        ]
-        row = df.agg(*aggs).first()
-        return {n: (list(row[f"q{i}"]) if row[f"q{i}"] is not None else [None] * len(probs)) for i, n in enumerate(names)}
-    if method == "bracketed":
-        return _bracketed_quantiles(df, names, probs)
-    raise ValueError(f"unknown quantile method: {method}")
-
-
-def _bracketed_quantiles(df: DataFrame, names: list[str], probs: list[float]) -> dict[str, list[float | None]]:
     vals = {n: F.when(present(df, n), col(n).cast("double")) for n in names}
-    # job 1: counts
-    counts = df.agg(*[F.count(vals[n]).alias(f"n{i}") for i, n in enumerate(names)]).first()
-    delta = 2.0 / BRACKET_ACCURACY
-    plan = []  # (name, prob index, r1, r2, frac, p_lo, p_hi)
-    for i, n in enumerate(names):
-        cnt = counts[f"n{i}"]
-        for j, p in enumerate(probs):
-            if cnt == 0:
-                continue
-            r1, r2, frac = _ranks(cnt, p)
-            plan.append((n, j, r1, r2, frac, max(0.0, r1 / cnt - delta), min(1.0, r2 / cnt + delta)))
-    out: dict[str, list[float | None]] = {n: [None] * len(probs) for n in names}
-    if not plan:
-        return out
-    # job 2: approximate brackets
+    # rank shares around each quantile, from the sketch's own error up to everything
+    widths = [2.0 * 10**i / BRACKET_ACCURACY for i in range(5)] + [1.0]
+    shares = [min(1.0, max(0.0, p + sign * w)) for p in probs for w in widths for sign in (-1, 1)]
     sketch = df.agg(
-        *[
-            F.percentile_approx(vals[n], F.array(F.lit(plo), F.lit(phi)), BRACKET_ACCURACY).alias(f"b{k}")
-            for k, (n, _, _, _, _, plo, phi) in enumerate(plan)
-        ]
+        *[F.count(vals[n]).alias(f"n{i}") for i, n in enumerate(names)],
+        *[F.percentile_approx(vals[n], F.array(*[F.lit(s) for s in shares]), BRACKET_ACCURACY).alias(f"b{i}") for i, n in enumerate(names)],
     ).first()
-    brackets = [(sketch[f"b{k}"][0], sketch[f"b{k}"][1]) for k in range(len(plan))]
-    # job 3: rows below each bracket and inside it
-    below = df.agg(
-        *[
-            F.count_if(vals[n] < F.lit(lo)).alias(f"c{k}")
-            for k, ((n, *_), (lo, _)) in enumerate(zip(plan, brackets))
-        ]
-    ).first()
-    # job 4: rank only the values inside the brackets, pre-aggregated to (key, value, count)
-    cands = F.array(
-        *[
-            F.when(vals[n].between(F.lit(lo), F.lit(hi)), F.struct(F.lit(k).alias("k"), vals[n].alias("v")))
-            for k, ((n, *_), (lo, hi)) in enumerate(zip(plan, brackets))
-        ]
-    )
-    inside = (
-        df.select(F.explode(F.filter(cands, lambda e: e.isNotNull())).alias("e"))
-        .select("e.k", "e.v")
-        .groupBy("k", "v")
-        .count()
-    )
-    w = Window.partitionBy("k").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = inside.withColumn("cum", F.sum("count").over(w))
-    targets = F.create_map(
-        *[x for k, (_, _, r1, r2, *_rest) in enumerate(plan) for x in (F.lit(k), F.array(F.lit(r1 - below[f"c{k}"]), F.lit(r2 - below[f"c{k}"])))]
-    )
-    t = ranked.withColumn("t", targets[F.col("k")])
-    picked = (
-        t.groupBy("k")
-        .agg(
-            F.min(F.when(F.col("cum") >= F.col("t")[0], F.col("v"))).alias("v1"),
-            F.min(F.when(F.col("cum") >= F.col("t")[1], F.col("v"))).alias("v2"),
-        )
-        .collect()
-    )
-    got = {r["k"]: (r["v1"], r["v2"]) for r in picked}
-    for k, (n, j, r1, r2, frac, *_rest) in enumerate(plan):
-        v1, v2 = got.get(k, (None, None))
-        if v1 is None or v2 is None:
-            # the sketch missed its guarantee: fall back to the exact aggregate for this column
-            exact = quantiles(df, [n], probs, method="percentile")[n]
-            out[n] = exact
-            continue
-        out[n][j] = _interpolate(v1, v2, frac)
+    out: dict[str, list[float | None]] = {n: [None] * len(probs) for n in names}
+    wanted = []  # (column, index of the quantile, its ranks and fraction, index of the enclosure)
+    for i, n in enumerate(names):
+        if sketch[f"n{i}"]:
+            # wide enough for the error of the sketch and one rank more
+            first = next((w for w, width in enumerate(widths) if width >= 1.0 / BRACKET_ACCURACY + 1.0 / sketch[f"n{i}"]), len(widths) - 1)
+            wanted += [(i, j, _ranks(sketch[f"n{i}"], p), first) for j, p in enumerate(probs)]
+    while wanted:
+        ends = [sketch[f"b{i}"][2 * (j * len(widths) + w) :][:2] for i, j, _, w in wanted]
+        missed = []
+        for (i, j, ranks, w), found in zip(wanted, _values_at(df, [vals[names[i]] for i, *_ in wanted], ends, [r[:2] for _, _, r, _ in wanted])):
+            if found is None:
+                missed.append((i, j, ranks, w + 1))
+            else:
+                out[names[i]][j] = _interpolate(*found, ranks[2])
+        wanted = missed
     return out
 
 
+def _values_at(df: DataFrame, vals: list[Column], ends: list[list[float]], ranks: list[tuple[int, int]]) -> list[tuple[float, float] | None]:
+    """For each entry, the values at two ranks, or None if they do not lie between its ``ends``."""
+    below = df.agg(*[F.count_if(v < F.lit(lo)).alias(f"c{k}") for k, (v, (lo, _)) in enumerate(zip(vals, ends))]).first()
+    inside = F.array(
+        *[F.when(v.between(F.lit(lo), F.lit(hi)), F.struct(F.lit(k).alias("k"), v.alias("v"))) for k, (v, (lo, hi)) in enumerate(zip(vals, ends))]
+    )
+    counts = df.select(F.explode(F.array_compact(inside)).alias("e")).groupBy("e.k", "e.v").count()
+    upto = F.sum("count").over(Window.partitionBy("k").orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
+    targets = F.array(*[F.array(F.lit(r1 - below[k]), F.lit(r2 - below[k])) for k, (r1, r2) in enumerate(ranks)])
+    ranked = counts.select("k", "v", upto.alias("upto"), targets[F.col("k")].alias("t"))
+    picked = ranked.groupBy("k").agg(*[F.min(F.when(F.col("upto") >= F.col("t")[i], F.col("v"))).alias(f"v{i}") for i in (0, 1)]).collect()
+    got = {r["k"]: (r["v0"], r["v1"]) for r in picked if r["v1"] is not None}
+    return [got.get(k) if below[k] < r1 else None for k, (r1, _) in enumerate(ranks)]
+
+
+def group_quantiles(df: DataFrame, group: str, names: list[str], probs: list[float]) -> DataFrame:
+    """Exact linear-interpolated quantiles of each column within each group: ``group, column, quantiles``.
+
+    Equal values are counted together, and a running total of the counts gives their ranks, so no
+    task has to hold a group. A column without a value in a group has no row there.
+    """
+    entries = F.array(*[F.struct(F.lit(n).alias("column"), F.when(present(df, n), col(n).cast("double")).alias("value")) for n in names])
+    counts = df.select(group, F.inline(entries)).where("value IS NOT NULL").groupBy(group, "column", "value").count()
+    ranked = with_running_total(counts, [group, "column"], "value", "count", "before")
+    sizes = ranked.groupBy(group, "column").agg(F.sum("count").alias("n"))
+    ranked = ranked.join(sizes, [group, "column"])
+    picked = []
+    for i, p in enumerate(probs):
+        place = (F.col("n") - 1) * F.lit(p)
+        for name, rank in ((f"lo{i}", F.floor(place)), (f"hi{i}", F.ceil(place))):
+            picked.append(F.max(F.when((F.col("before") <= rank) & (rank < F.col("before") + F.col("count")), F.col("value"))).alias(name))
+        picked.append(F.max(place - F.floor(place)).alias(f"part{i}"))
+    found = ranked.groupBy(group, "column").agg(*picked)
+    between = [F.col(f"lo{i}") + (F.col(f"hi{i}") - F.col(f"lo{i}")) * F.col(f"part{i}") for i in range(len(probs))]
+    return found.select(group, "column", F.array(*between).alias("quantiles"))
+
+
 def modes(df: DataFrame, names: list[str]) -> dict[str, object]:
     """Most frequent non-missing value of each column; ties go to the smallest value.
 

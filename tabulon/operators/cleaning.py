@@ -20,7 +20,7 @@ from tabulon.functions.columns import (
     require_columns,
     require_numeric,
 )
-from tabulon.functions.stats import modes, moments, quantiles, typed_literal
+from tabulon.functions.stats import group_quantiles, modes, moments, quantiles, typed_literal
 
 FILL_STRATEGIES = ("mean", "median", "mode", "drop")
 OUTLIER_METHODS = ("iqr", "zscore")
@@ -230,3 +230,26 @@ def clean(df: DataFrame, spec: CleanSpec) -> tuple[DataFrame, CleanReport]:
         out = drop_duplicates(out)
         report.steps.append("drop_duplicates")
     return out, report
+
+
+def clean_each(df: DataFrame, group: str, numbers: list[str]) -> DataFrame:
+    """The cleaning job on every group of rows by itself: mean fill, outliers, repeated rows.
+
+    ``numbers`` are the numeric columns, returned as double. Gaps take the mean of the group; then rows
+    outside ``Q1 - 1.5 IQR .. Q3 + 1.5 IQR`` of the filled group in any of them go (bounds within 1e-9
+    count as inside); of equal rows one stays. A group without any value in one of them ends empty.
+    """
+    means = df.groupBy(group).agg(*[F.avg(F.when(present(df, n), col(n).cast("double"))).alias(f"_m{i}") for i, n in enumerate(numbers)])
+    rest = [c for c in df.columns if c not in numbers]
+    known = df.select(*rest, *[F.when(present(df, n), col(n).cast("double")).alias(n) for n in numbers])
+    filled = known.join(means, group).select(
+        *[F.coalesce(col(c), F.col(f"_m{numbers.index(c)}")).alias(c) if c in numbers else col(c) for c in df.columns]
+    ).checkpoint(eager=True)
+    quartiles = group_quantiles(filled, group, numbers, [0.25, 0.75])
+    reach = (F.col("quantiles")[1] - F.col("quantiles")[0]) * 1.5 + 1e-9
+    fences = F.struct((F.col("quantiles")[0] - reach).alias("low"), (F.col("quantiles")[1] + reach).alias("high"))
+    bounds = quartiles.groupBy(group).agg(*[F.max(F.when(F.col("column") == n, fences)).alias(f"_b{i}") for i, n in enumerate(numbers)])
+    inside = F.lit(True)
+    for i, n in enumerate(numbers):
+        inside = inside & col(n).between(F.col(f"_b{i}.low"), F.col(f"_b{i}.high"))
+    return filled.join(bounds, group).where(inside).select(*df.columns).dropDuplicates()

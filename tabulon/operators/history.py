@@ -73,15 +73,15 @@ def json_key(name: str) -> str:
     return "$['" + name.replace("\\", "\\\\").replace("'", "\\'") + "']"
 
 
-def flatten_json(df: DataFrame, source: str, fields: dict[str, tuple[str, str]]) -> list[Column]:
-    """Columns extracted from a JSON object text column.
+def json_object(text: str) -> Column:
+    """The JSON object in a text column as a variant; NULL when it does not parse or is no object."""
+    parsed = F.try_parse_json(F.col(text))
+    return F.when(F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
 
-    ``fields`` maps output name -> (key, type). The text is parsed once into a variant
-    (``try_parse_json``: JVM side, NULL when it does not parse or is not an object).
-    """
-    v = F.try_parse_json(F.col(source))
-    obj = F.when(F.schema_of_variant(v).startswith("OBJECT"), v)
-    return [_json_field(obj, json_key(key), kind).alias(out) for out, (key, kind) in fields.items()]
+
+def json_fields(parsed: str, fields: dict[str, tuple[str, str]]) -> list[Column]:
+    """Typed columns of a variant column; ``fields`` maps an output name to its key and type."""
+    return [_json_field(F.col(parsed), json_key(key), kind).alias(out) for out, (key, kind) in fields.items()]
 
 
 ANALYSIS_PARAM_FIELDS = {
@@ -102,10 +102,25 @@ ANALYSIS_METRIC_FIELDS = {
 
 def flatten_analysis_runs(runs: DataFrame) -> DataFrame:
     """Typed parameter and metric columns of every analysis run."""
-    return runs.select(
-        "run_id", "session_id", "method", "created_at", "inertia",
-        *flatten_json(runs, "params_json", ANALYSIS_PARAM_FIELDS),
-        *flatten_json(runs, "metrics_json", ANALYSIS_METRIC_FIELDS),
+    keep = ["run_id", "session_id", "method", "created_at", "inertia"]
+    # a projection of its own, so that each text is parsed once
+    parsed = runs.select(*keep, json_object("params_json").alias("_params"), json_object("metrics_json").alias("_metrics"))
+    return parsed.select(*keep, *json_fields("_params", ANALYSIS_PARAM_FIELDS), *json_fields("_metrics", ANALYSIS_METRIC_FIELDS))
+
+
+def best_runs(datasets: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each dataset with the number of its analysis runs, the last one's time and the run with the best silhouette score.
+
+    Equal scores go to the later run, then to the larger id. Datasets without runs stay.
+    """
+    scored = flatten_analysis_runs(runs).select("session_id", "run_id", "method", "created_at", F.col("silhouette_score").alias("score"))
+    rank = F.when(F.col("score").isNotNull(), F.struct("score", "created_at", "run_id"))
+    per_session = scored.groupBy("session_id").agg(
+        F.count(F.lit(1)).alias("n_runs"), F.max("created_at").alias("last_run_at"), F.max_by(F.struct("run_id", "method", "score"), rank).alias("best")
+    )
+    return datasets.join(per_session, "session_id", "left").select(
+        "session_id", "file_name", "row_count", F.coalesce("n_runs", F.lit(0)).cast("bigint").alias("n_runs"), "last_run_at",
+        F.col("best.run_id").alias("best_run_id"), F.col("best.method").alias("best_method"), F.col("best.score").alias("best_silhouette_score"),
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.columns import nan_to_null
 from tabulon.operators import cleaning
+from tabulon.operators.synth import planted_customers, planted_grades
 from tabulon.sources import files
 from tabulon.sources.logs import ServiceLogs
 from tabulon.sources.store import DatasetStore, export_csv, read_exported_csv
@@ -68,7 +69,10 @@ def dataset_version_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def planted_test_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seeded synthetic customer table as large as the customer table (seed 42)."""
-    from tabulon.operators.synth import planted_customers
-
     n = spark.read.parquet(f"{data_dir.rstrip('/')}/shoppers.parquet").count()
     return planted_customers(spark, n, seed=42)
+
+
+def planted_grade_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A synthetic grade sheet as large as the student table."""
+    return planted_grades(spark, spark.read.parquet(f"{data_dir.rstrip('/')}/student_scores.parquet").count())

@@ -4,6 +4,8 @@ A dataset is a list of immutable Parquet folders. Saving writes a *new* folder w
 name (never the folder being read: Spark is lazy, and overwriting its own input destroys
 it), and only after the write job committed is a row appended to the version log. Loading
 takes the highest published version. Readers therefore never see a half-written version.
+Many small datasets, such as one for each upload session, share a folder that is sorted by their
+names; each still has versions of its own.
 """
 
 from __future__ import annotations
@@ -13,12 +15,12 @@ import re
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.session import work_folder
 
-VERSION_LOG_SCHEMA = "dataset string, version bigint, path string, n_rows bigint, created_at timestamp"
+VERSION_LOG_SCHEMA = "dataset string, version bigint, path string, n_rows bigint, created_at timestamp, name_column string"
 SESSION_ID = re.compile(r"^[0-9a-f]{32}$")
 
 
@@ -44,56 +46,87 @@ class DatasetStore:
             return self.spark.createDataFrame([], VERSION_LOG_SCHEMA)
         return log.where(F.col("dataset") == name)
 
-    def latest_version(self, name: str) -> tuple[int, str] | None:
-        row = self.versions(name).orderBy(F.col("version").desc(), F.col("created_at").desc()).select("version", "path").first()
-        return None if row is None else (row["version"], row["path"])
+    def _published(self, name: str, version: int | None = None) -> Row:
+        found = self.versions(name) if version is None else self.versions(name).where(F.col("version") == version)
+        row = found.orderBy(F.col("version").desc(), F.col("created_at").desc(), F.col("path").desc()).first()
+        if row is None:
+            raise ValueError(f"dataset {name!r} has no version {'' if version is None else version}".strip())
+        return row
 
-    def save(self, df: DataFrame, name: str, partition_by: list[str] | None = None, order_within: list[str] | None = None) -> tuple[int, str]:
+    def save(self, df: DataFrame, name: str) -> tuple[int, str]:
         """Write ``df`` as the next version of ``name``; publish it once the write committed.
 
-        With ``partition_by`` every key gets its own folder. Rows are first rebalanced by the
-        key (the ``REBALANCE`` hint): adaptive execution sizes the write tasks to the advisory
-        partition size, splits a key larger than that over several tasks and coalesces small
-        ones, so a key gets about one file instead of one per task. ``order_within`` sorts
-        rows inside each file.
+        Two writers that save one name at once may get equal version numbers: the returned path is
+        always the caller's own.
         """
         if not name or "/" in name:
             raise ValueError(f"invalid dataset name: {name!r}")
         path = f"{self.root}/{name}/{uuid.uuid4().hex}"
-        if partition_by:
-            df = df.hint("rebalance", *partition_by)
-            if order_within:
-                df = df.sortWithinPartitions(*[F.col(c) for c in partition_by + order_within])
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         n_rows = self.spark.read.schema(df.schema).parquet(path).count()
-        latest = self.latest_version(name)
-        version = 1 if latest is None else latest[0] + 1
+        version = (self.versions(name).agg(F.max("version")).first()[0] or 0) + 1
         entry = self.spark.createDataFrame(
-            [(name, version, path, n_rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], VERSION_LOG_SCHEMA
+            [(name, version, path, n_rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), None)], VERSION_LOG_SCHEMA
         )
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
         return version, path
 
+    def save_each(self, df: DataFrame, name_column: str, order: list[str], names: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Write one dataset for each value of ``name_column``, all into one folder, and publish each.
+
+        ``names`` lists the datasets, also those without a row, in a column of that name. Rows are
+        rebalanced by name: adaptive execution fills tasks with many small datasets and splits a large
+        one over several. Sorted files let a reader of one dataset skip the others. Returns the published
+        version log rows.
+        """
+        path = f"{self.root}/_shared/{uuid.uuid4().hex}"
+        df.hint("rebalance", name_column).sortWithinPartitions(name_column, *order).write.mode("errorifexists").parquet(path)
+        saved = self.spark.read.schema(df.schema).parquet(path)
+        counts = saved.groupBy(name_column).agg(F.count(F.lit(1)).alias("n_rows"))
+        log = self._log()
+        known = self.spark.createDataFrame([], VERSION_LOG_SCHEMA) if log is None else log
+        last = known.groupBy(F.col("dataset").alias(name_column)).agg(F.max("version").alias("last"))
+        entries = names.select(name_column).distinct().join(counts, name_column, "left").join(last, name_column, "left").select(
+            F.col(name_column).alias("dataset"),
+            (F.coalesce("last", F.lit(0)) + 1).cast("bigint").alias("version"),
+            F.lit(path).alias("path"),
+            F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
+            F.current_timestamp().alias("created_at"),
+            F.lit(name_column).alias("name_column"),
+        )
+        entries = entries.checkpoint(eager=True)
+        entries.write.mode("append").parquet(self.log_path)
+        return saved, entries
+
     def load(self, name: str, version: int | None = None) -> DataFrame:
         """Load the latest (or a given) published version; ValueError when there is none."""
-        if version is None:
-            found = self.latest_version(name)
-        else:
-            row = self.versions(name).where(F.col("version") == version).select("version", "path").first()
-            found = None if row is None else (row["version"], row["path"])
-        if found is None:
-            raise ValueError(f"dataset {name!r} has no version {'' if version is None else version}".strip())
-        return self.spark.read.parquet(found[1])
-
-    def load_with_schema(self, name: str, schema, version: int | None = None) -> DataFrame:
-        """Like :meth:`load`, with the column types given (needed for empty or partitioned versions)."""
-        found = self.latest_version(name) if version is None else (version, self.versions(name).where(F.col("version") == version).first()["path"])
-        if found is None:
-            raise ValueError(f"dataset {name!r} has no published version")
-        return self.spark.read.schema(schema).parquet(found[1])
+        found = self._published(name, version)
+        df = self.spark.read.parquet(found["path"])
+        return df if found["name_column"] is None else df.where(F.col(found["name_column"]) == name).drop(found["name_column"])
+
+    def load_each(self, names: DataFrame) -> DataFrame:
+        """The latest version of each dataset that :meth:`save_each` wrote, for the names in the one column of ``names``.
+
+        Returns their rows with that column. The driver lists only the folders, one for each call that saved them.
+        ValueError when one of the names has no such version.
+        """
+        column = names.columns[0]
+        log = self._log()
+        known = self.spark.createDataFrame([], VERSION_LOG_SCHEMA) if log is None else log
+        latest = known.where(F.col("name_column") == column).groupBy(F.col("dataset").alias(column)).agg(
+            F.max_by("path", F.struct("version", "created_at", "path")).alias("_path")
+        )
+        found = names.distinct().join(latest, column, "left").checkpoint(eager=True)
+        unknown = found.where("_path IS NULL").first()
+        if unknown is not None:
+            raise ValueError(f"dataset {unknown[column]!r} has no version")
+        paths = [r["_path"] for r in found.select("_path").distinct().collect()]
+        if not paths:
+            raise ValueError("no dataset named")
+        folder = F.regexp_extract("_metadata.file_path", "/_shared/([0-9a-f]+)/", 1)
+        rows = self.spark.read.parquet(*paths).withColumn("_folder", folder)
+        wanted = found.select(column, F.regexp_extract("_path", "([0-9a-f]+)$", 1).alias("_folder"))
+        return rows.join(wanted, [column, "_folder"], "left_semi").drop("_folder")
 
 
 def load_session_dataset(store: DatasetStore, session_id: str) -> DataFrame:

@@ -13,10 +13,14 @@ parsed into a variant with ``try_parse_json`` and typed with ``schema_of_variant
 
 from __future__ import annotations
 
+import re
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tabulon.functions.ranking import with_group_position
+from tabulon.functions.ranking import with_running_total
 from tabulon.operators.history import json_key
 
 # File extensions the service accepts (lower case).
@@ -73,8 +77,14 @@ def manifest(file_lines: DataFrame) -> DataFrame:
 
 
 def lines_of_format(file_lines: DataFrame, fmt: str) -> DataFrame:
-    lines = distinct_lines(file_lines)
-    return lines.where(file_format(F.col("file_name")) == fmt)
+    """The distinct lines of the files of one format; other files are left out before any shuffle."""
+    return distinct_lines(file_lines.where(file_format(F.col("file_name")) == fmt))
+
+
+def uploaded_files(file_lines: DataFrame) -> DataFrame:
+    """One row per session: session_id, file_name, format."""
+    named = file_lines.select("session_id", "file_name").distinct()
+    return named.withColumn("format", file_format(F.col("file_name")))
 
 
 # ------------------------------------------------------------------ CSV
@@ -228,50 +238,84 @@ def parse_jsonl(lines: DataFrame, schema: list[tuple[str, str]]) -> DataFrame:
     return typed.select(*keep, reason.alias("reason"), *[name for name, _ in schema]).withColumn("valid", F.col("reason").isNull())
 
 
+# a JSON string, which never spans lines, or a mark of the structure
+_JSON_MARKS = re.compile(r'"(?:[^"\\]|\\.)*"?|[\[\]{},]')
+
+
+def _cut_at_elements(line: str, depth: int) -> list[str]:
+    """Cuts a line at the brackets around the outermost value and at the commas between its elements.
+
+    ``depth`` counts the brackets open before the line. Each piece begins with the character it was
+    cut at; the first one begins with a space, as it continues the line before.
+    """
+    pieces, start, mark = [], 0, " "
+    for found in _JSON_MARKS.finditer(line):
+        sign = found[0]
+        if sign in ("[", "{"):
+            depth += 1
+            outer = depth <= 1
+        elif sign in ("]", "}"):
+            depth -= 1
+            outer = depth <= 0
+        else:
+            outer = sign == "," and depth <= 1
+        if outer:
+            pieces.append(mark + line[start : found.start()])
+            start, mark = found.end(), sign
+    return [*pieces, mark + line[start:]]
+
+
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def _element_pieces(lines: pd.Series, depths: pd.Series) -> pd.Series:
+    return pd.Series([_cut_at_elements(line, depth) for line, depth in zip(lines, depths)], dtype=object)
+
+
 def parse_json_arrays(lines: DataFrame, schema: list[tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
-    """Elements of JSON-array files written one or more elements per line.
-
-    A file is accepted when its first non-blank line opens the array (``[``), its last closes
-    it (``]``), every element line holds complete JSON objects, and commas separate the
-    elements (none after the last). Otherwise the whole file is rejected. Returns
-    ``(elements, file_status)``: elements carry ``element_index`` (0-based position in the
-    array) and the typed columns, only for well-typed elements of accepted files;
-    file_status has one row per session with ``accepted``.
+    """Elements of JSON-array files, laid out over lines in any way.
+
+    The brackets open before each line are a running total over the file; with it every line is cut
+    at the commas between elements, and the pieces of an element, from one line or many, are put together
+    and parsed by themselves. A file is accepted when these pieces make up one array of objects,
+    otherwise the whole file is rejected. Returns ``(elements, file_status)``: elements carry
+    ``element_index`` (0-based position in the array) and the typed columns, only for well-typed elements of
+    accepted files; file_status has one row per session with ``accepted``.
     """
-    t = lines.select("session_id", "line_no", F.trim(F.col("line")).alias("t")).where(F.length("t") > 0)
-    ends = t.groupBy("session_id").agg(F.min("line_no").alias("first_no"), F.max("line_no").alias("last_no"))
-    x = t.join(ends, "session_id")
-    is_first = F.col("line_no") == F.col("first_no")
-    is_last = F.col("line_no") == F.col("last_no")
-    opens = ~is_first | F.col("t").startswith("[")
-    closes = ~is_last | F.col("t").endswith("]")
-    body = F.when(is_first, F.expr("substring(t, 2)")).otherwise(F.col("t"))
-    x = x.select("session_id", "line_no", (opens & closes).alias("frame_ok"), body.alias("b"), is_last.alias("is_last"))
-    body2 = F.trim(F.when(F.col("is_last") & F.col("b").endswith("]"), F.expr("substring(b, 1, length(b) - 1)")).otherwise(F.col("b")))
-    x = x.select("session_id", "line_no", "frame_ok", body2.alias("b"))
-    has_comma = F.col("b").endswith(",")
-    items_text = F.when(has_comma, F.expr("substring(b, 1, length(b) - 1)")).otherwise(F.col("b"))
-    arr = F.try_parse_json(F.concat(F.lit("["), items_text, F.lit("]")))
-    parsed = x.select(
-        "session_id", "line_no", "frame_ok", (F.length("b") > 0).alias("has_items"), has_comma.alias("comma"),
-        F.try_variant_get(arr, "$", "array<variant>").alias("items"),
+    bare = F.regexp_replace(F.regexp_replace("line", r"\\.", ""), '"[^"]*"?', "")
+    opened = F.length(bare) - F.length(F.translate(bare, "[{", ""))
+    closed = F.length(bare) - F.length(F.translate(bare, "]}", ""))
+    counted = lines.select("session_id", "line_no", "line", (opened - closed).alias("change"))
+    deep = with_running_total(counted, ["session_id"], "line_no", "change", "depth")
+    cut = deep.select("session_id", "line_no", _element_pieces("line", "depth").alias("pieces")).withColumn("cuts", F.size("pieces") - 1)
+    placed = with_running_total(cut, ["session_id"], "line_no", "cuts", "before")
+    pieces = placed.select("session_id", "line_no", "before", F.posexplode("pieces").alias("k", "piece")).select(
+        "session_id", "line_no", (F.col("before") + F.col("k")).alias("cut"), F.left("piece", F.lit(1)).alias("mark"), F.expr("substring(piece, 2)").alias("text")
     )
-    last_item_line = parsed.where("has_items").groupBy("session_id").agg(F.max("line_no").alias("last_item_no"))
-    p = parsed.join(last_item_line, "session_id", "left")
-    items_ok = ~F.col("has_items") | (
-        F.col("items").isNotNull()
-        & (F.size("items") > 0)
-        & F.forall("items", lambda e: F.coalesce(F.schema_of_variant(e).startswith("OBJECT"), F.lit(False)))
+    # piece 0 lies before the array, piece 1 begins with its bracket, the last one lies behind it
+    blank = ~F.col("text").rlike(r"[^ \t\r\n]")
+    is_cut = F.col("mark") != " "
+    frames = pieces.groupBy("session_id").agg(
+        F.coalesce(F.bool_and(F.when(is_cut, F.when(F.col("cut") == 1, F.col("mark") == "[").otherwise(F.col("mark").isin(",", "]")))), F.lit(False)).alias("marks_ok"),
+        F.count_if(F.col("mark") == "]").alias("ends"),
+        F.max(F.when(F.col("mark") == "]", F.col("cut"))).alias("end"),
+        F.max("cut").alias("last"),
+        F.max(F.when(~blank, F.col("cut"))).alias("last_text"),
+        F.min(F.when(~blank, F.col("cut"))).alias("first_text"),
     )
-    comma_ok = ~F.col("has_items") | (F.col("comma") == (F.col("line_no") != F.col("last_item_no")))
-    status = p.groupBy("session_id").agg(F.bool_and(F.col("frame_ok") & items_ok & comma_ok).alias("accepted"))
-    good = status.where("accepted").select("session_id")
-    elems = (
-        p.where("has_items")
-        .join(good, "session_id", "left_semi")
-        .select("session_id", "line_no", F.posexplode("items").alias("k", "item"))
+    framed = F.col("marks_ok") & (F.col("ends") == 1) & (F.col("end") == F.col("last"))
+    empty = F.col("last_text").isNull() & (F.col("last") == 2)
+    outside = (F.col("first_text") < 1) | (F.col("last_text") >= F.col("last"))
+    frames = frames.select("session_id", F.coalesce(framed & (empty | ~outside), F.lit(False)).alias("framed"), empty.alias("empty"), "end").checkpoint(eager=True)
+    whole = (
+        pieces.join(frames.where("framed AND NOT empty").select("session_id", "end"), "session_id")
+        .where("cut > 0 AND cut < end")
+        .groupBy("session_id", "cut")
+        .agg(F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("parts"))
+        .select("session_id", (F.col("cut") - 1).alias("element_index"), F.array_join("parts.text", "\n").alias("text"))
     )
-    ranked = with_group_position(elems, "session_id", [F.col("line_no"), F.col("k")], "element_index")
-    typed = typed_json_columns(ranked, "item", schema, ["session_id", "element_index"])
-    out = typed.where(~F.col("_bad")).drop("_bad")
-    return out, status
+    # in brackets of its own, so that text behind an object is an error too
+    parsed = whole.select("session_id", "element_index", F.when(F.col("text").rlike(r"^[ \t\r\n]*\{"), F.try_parse_json(F.concat(F.lit("["), "text", F.lit("]")))).alias("array"))
+    items = parsed.select("session_id", "element_index", F.try_variant_get("array", "$[0]", "variant").alias("item")).checkpoint(eager=True)
+    broken = items.where(F.col("item").isNull()).select("session_id").distinct().withColumn("broken", F.lit(True))
+    status = frames.join(broken, "session_id", "left").select("session_id", (F.col("framed") & F.col("broken").isNull()).alias("accepted"))
+    typed = typed_json_columns(items.join(broken, "session_id", "left_anti"), "item", schema, ["session_id", "element_index"])
+    return typed.where(~F.col("_bad")).drop("_bad"), status

@@ -2,7 +2,9 @@
 
 import math
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tabulon.functions.stats import quantiles
 from tabulon.operators import charts, cleaning, clustering, correlation, metrics, profiling
@@ -36,12 +38,13 @@ def test_iqr_drops_rows_beyond_the_fences_and_gaps(df):
     assert sorted(r.height for r in cleaning.remove_outliers(df, "iqr", ["height"]).collect()) == [4.0, 6.0, 8.0, 12.0]
 
 
-def test_bracketed_quantiles_equal_exact(spark):
-    d = spark.range(0, 5000).selectExpr("cast((id * 7919) % 1013 as double) / 7 as v")
-    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.999, 1.0]
-    exact = quantiles(d, ["v"], probs, method="percentile")["v"]
-    bracketed = quantiles(d, ["v"], probs, method="bracketed")["v"]
-    assert bracketed == pytest.approx(exact, abs=1e-12)
+def test_quantiles_of_more_values_than_a_sketch_holds(spark):
+    """Half the rows hold one value; the others are all different."""
+    n = 400_001
+    d = spark.range(n).select(F.when(F.col("id") % 2 == 0, F.lit(1e5)).otherwise(F.pmod(F.col("id") * 7919, F.lit(n)).cast("double")).alias("v"))
+    values = np.array([1e5 if i % 2 == 0 else float(i * 7919 % n) for i in range(n)])
+    probs = [0.0, 0.01, 0.25, 0.5, 0.9, 1.0]
+    assert quantiles(d, ["v"], probs)["v"] == pytest.approx(list(np.quantile(values, probs)), rel=1e-12)
 
 
 def test_zscore_constant_column_removes_all(spark):
@@ -157,9 +160,8 @@ def test_planted_table_reproducible_with_groups_and_copies(spark):
     ra, rb = sorted(map(tuple, a.collect()), key=repr), sorted(map(tuple, b.collect()), key=repr)
     assert ra == rb
     n = len(ra)
-    assert 3000 < n < 3000 * 1.03
-    distinct = len({r for r in ra})
-    assert distinct == 3000
+    assert n == 3000
+    assert len(set(ra)) == 3000 - 30
     ages = [r[1] for r in ra]
     assert 0 < sum(v is None for v in ages) < 0.06 * n
     incomes = [r[2] for r in ra]

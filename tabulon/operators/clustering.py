@@ -1,11 +1,13 @@
 """Clustering on standardised features: k-means, nearest-centre assignment, DBSCAN, Ward.
 
-Only bounded data reaches the driver: column moments, k centres, at most ``micro_clusters``
-weighted centroids for Ward. Points stay DataFrames throughout.
+Only bounded data reaches the driver: column moments, k centres and
+the last clusters of a Ward tree. Points stay DataFrames throughout.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from tabulon.functions.columns import col, present, require_numeric
 from tabulon.functions.ranking import with_global_position
 from tabulon.functions.stats import moments
-from tabulon.session import checkpoint_root
+from tabulon.session import checkpoint_root, fresh_folder
 
 
 @dataclass
@@ -204,9 +206,10 @@ def kmeans(
     it = 0
     while active:
         it += 1
-        step = _lloyd_all(points, zcols, runs)
-        for r in list(active):
-            res = step.get(r, {})
+        moving = sorted(active)
+        step = _lloyd_all(points, zcols, [runs[r] for r in moving])
+        for place, r in enumerate(moving):
+            res = step.get(place, {})
             sizes_now = [res[c][1] if c in res else 0 for c in range(k)]
             new = sorted(res[c][0] if c in res else runs[r][c] for c in range(k))
             shift = max(abs(a - b) for c0, c1 in zip(runs[r], new) for a, b in zip(c0, c1))
@@ -258,7 +261,6 @@ def _components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         labels = new
         if changed == 0:
             return labels
-    raise RuntimeError("connected components did not converge")
 
 
 def _offsets(d: int, reach: int, limit2: float) -> list[tuple[int, ...]]:
@@ -266,8 +268,6 @@ def _offsets(d: int, reach: int, limit2: float) -> list[tuple[int, ...]]:
 
     ``limit2`` bounds the squared minimum distance in cell units between the two cells.
     """
-    import itertools
-
     out = []
     for o in itertools.product(range(-reach, reach + 1), repeat=d):
         gap2 = sum(max(abs(v) - 1, 0) ** 2 for v in o)
@@ -292,8 +292,9 @@ def dbscan(df: DataFrame, features: list[str], id_col: str, eps: float = 0.5, mi
     * only points of sparse cells (fewer than min_samples points each) are paired with the
       points of their neighbouring cells, so the pair count is linear in the data;
     * all cores of one cell form one graph node; two dense cells are linked when a pair of
-      their sub-cells (side eps/sqrt(d)/sub_cells) is entirely within eps, else by point
-      checks restricted to sub-cell pairs straddling the eps boundary;
+      their sub-cells (side eps/sqrt(d)/sub_cells) is entirely within eps;
+    * only pairs of dense cells that these links leave in different components are looked at more
+      closely: their sub-cells are halved until a pair is within eps, beyond it, or holds few points;
     * connected components of the cell graph give the clusters.
 
     With more than 3 features the grid covers the first 3 and every candidate pair is
@@ -303,8 +304,6 @@ def dbscan(df: DataFrame, features: list[str], id_col: str, eps: float = 0.5, mi
         raise ValueError("eps must be > 0 and min_samples >= 1")
     if len(features) > 3:
         return dbscan_pairs(df, features, id_col, eps, min_samples)
-    import math
-
     checkpoint_root(df.sparkSession)
     zdf, _ = standardize(df, features)
     zcols = ["z_" + f for f in features]
@@ -356,34 +355,60 @@ def dbscan(df: DataFrame, features: list[str], id_col: str, eps: float = 0.5, mi
     e1 = pairs.join(cp, "p", "left_semi").join(cq, "q", "left_semi").where(F.col("pcell") != F.col("qcell")).select(
         F.col("pcell").alias("src"), F.col("qcell").alias("dst")
     )
-    # 3. edges between dense cells: sub-cell test, point checks only on the boundary
-    occ = points.where("dense").groupBy("cell_id", *cell_cols, *[f"u{i}" for i in range(d)]).agg(F.count(F.lit(1)).alias("k"))
-    a_side = occ.select(
-        F.col("cell_id").alias("A"), *[F.col(f"u{i}").alias(f"ua{i}") for i in range(d)], *cell_cols, F.explode(off_arr).alias("o")
-    ).where(~F.forall(F.col("o"), lambda v: v == 0))
-    a_side = a_side.select("*", *[(F.col(f"c{i}") + F.col("o")[i]).alias(f"n{i}") for i in range(d)]).drop(*cell_cols, "o")
-    b_side = occ.select(F.col("cell_id").alias("B"), *[F.col(f"u{i}").alias(f"ub{i}") for i in range(d)], *[F.col(c).alias(f"n{i}") for i, c in enumerate(cell_cols)])
-    sp = a_side.join(b_side, [f"n{i}" for i in range(d)])
+    # 3. edges between dense cells: sub-cells entirely within eps of each other
+    dense = points.where("dense").select("cell_id", *cell_cols, *zcols)
+    us = range(d)
+
+    def occupied(unit: float, side_name: str, *more: str) -> DataFrame:
+        """The sub-cells of size ``unit`` that hold points, with the number of their points."""
+        cut = [F.floor(F.col(z) / F.lit(unit)).cast("bigint").alias(f"u{side_name}{i}") for i, z in enumerate(zcols)]
+        return dense.select(F.col("cell_id").alias(side_name), *more, *cut).groupBy(side_name, *more, *[f"u{side_name}{i}" for i in us]).agg(
+            F.count(F.lit(1)).alias(f"k{side_name}")
+        )
+
+    def compared(pairs_: DataFrame, unit: float) -> DataFrame:
+        """Pairs of sub-cells that can hold points within eps; ``full`` where all of them are."""
+        apart = [F.abs(F.col(f"uA{i}") - F.col(f"uB{i}")) for i in us]
+        least = sum(((F.greatest(v - 1, F.lit(0)).cast("double") * unit) ** 2 for v in apart), F.lit(0.0))
+        most = sum((((v + 1).cast("double") * unit) ** 2 for v in apart), F.lit(0.0))
+        return pairs_.select(
+            "A", "B", *[f"uA{i}" for i in us], *[f"uB{i}" for i in us], "kA", "kB", (most <= eps * eps).alias("full"), (least <= eps * eps).alias("near")
+        ).where("near").checkpoint(eager=True)
+
     unit = side / t
-    gap2 = sum(((F.greatest(F.abs(F.col(f"ua{i}") - F.col(f"ub{i}")) - 1, F.lit(0)).cast("double") * unit) ** 2 for i in range(d)), F.lit(0.0))
-    span2 = sum((((F.abs(F.col(f"ua{i}") - F.col(f"ub{i}")) + 1).cast("double") * unit) ** 2 for i in range(d)), F.lit(0.0))
-    sp = sp.select("A", "B", *[f"ua{i}" for i in range(d)], *[f"ub{i}" for i in range(d)], (span2 <= eps * eps).alias("full"), (gap2 <= eps * eps).alias("near"))
-    sp = sp.where("near").checkpoint(eager=True)
-    full = sp.where("full").select("A", "B").distinct()
-    boundary = sp.where(~F.col("full")).join(full, ["A", "B"], "left_anti")
-    pa = points.where("dense").select(F.col("cell_id").alias("A"), *[F.col(f"u{i}").alias(f"ua{i}") for i in range(d)], *[F.col(z).alias("a" + z) for z in zcols])
-    pb = points.where("dense").select(F.col("cell_id").alias("B"), *[F.col(f"u{i}").alias(f"ub{i}") for i in range(d)], *[F.col(z).alias("b" + z) for z in zcols])
-    checked = (
-        boundary.join(pa, ["A", *[f"ua{i}" for i in range(d)]])
-        .join(pb, ["B", *[f"ub{i}" for i in range(d)]])
-        .where(d2("a", "b") <= F.lit(eps * eps))
-        .select("A", "B")
-        .distinct()
-    )
-    e2 = full.unionByName(checked).select(F.col("A").alias("src"), F.col("B").alias("dst"))
-    edges = e1.unionByName(e2).distinct().checkpoint(eager=True)
+    a_side = occupied(unit, "A", *cell_cols).withColumn("o", F.explode(off_arr))
+    a_side = a_side.select("*", *[(F.col(f"c{i}") + F.col("o")[i]).alias(f"n{i}") for i in us]).drop(*cell_cols, "o")
+    b_side = occupied(unit, "B", *cell_cols).withColumnsRenamed({f"c{i}": f"n{i}" for i in us})
+    sub_pairs = compared(a_side.join(b_side, [f"n{i}" for i in us]).where("A < B"), unit)
+    links = sub_pairs.where("full").select(F.col("A").alias("src"), F.col("B").alias("dst"))
+    edges = e1.unionByName(links).distinct().checkpoint(eager=True)
     nodes = points.where("is_core").select(F.col("cell_id").alias("v")).distinct()
     comps = _components(edges, nodes)
+    # only cells in different components can still need a link
+    comp_a = comps.select(F.col("v").alias("A"), F.col("comp").alias("comp_a"))
+    comp_b = comps.select(F.col("v").alias("B"), F.col("comp").alias("comp_b"))
+    open_pairs = sub_pairs.where("NOT full").join(comp_a, "A").join(comp_b, "B").where("comp_a <> comp_b").drop("comp_a", "comp_b").checkpoint(eager=True)
+    found = None
+    halvings = 0
+    while not open_pairs.isEmpty():
+        # doubles cannot be told apart much beyond 40 halvings
+        few = (F.col("kA") * F.col("kB") <= 64) | F.lit(halvings >= 40)
+        in_a = dense.select(F.col("cell_id").alias("A"), *[F.floor(F.col(z) / F.lit(unit)).cast("bigint").alias(f"uA{i}") for i, z in enumerate(zcols)], *[F.col(z).alias("a" + z) for z in zcols])
+        in_b = dense.select(F.col("cell_id").alias("B"), *[F.floor(F.col(z) / F.lit(unit)).cast("bigint").alias(f"uB{i}") for i, z in enumerate(zcols)], *[F.col(z).alias("b" + z) for z in zcols])
+        checked = open_pairs.where(few).join(in_a, ["A", *[f"uA{i}" for i in us]]).join(in_b, ["B", *[f"uB{i}" for i in us]])
+        checked = checked.where(d2("a", "b") <= F.lit(eps * eps)).select("A", "B")
+        crowded = open_pairs.where(~few).drop("kA", "kB", "full", "near")
+        unit /= 2
+        halvings += 1
+        for name in ("A", "B"):
+            parts = occupied(unit, name).select("*", *[F.shiftright(f"u{name}{i}", 1).alias(f"p{i}") for i in us])
+            crowded = crowded.withColumnsRenamed({f"u{name}{i}": f"p{i}" for i in us}).join(parts, [name, *[f"p{i}" for i in us]]).drop(*[f"p{i}" for i in us])
+        split = compared(crowded, unit)
+        new = checked.unionByName(split.where("full").select("A", "B")).distinct().checkpoint(eager=True)
+        found = new if found is None else found.unionByName(new)
+        open_pairs = split.where("NOT full").join(new, ["A", "B"], "left_anti").checkpoint(eager=True)
+    if found is not None and not found.isEmpty():
+        comps = _components(edges.unionByName(found.select(F.col("A").alias("src"), F.col("B").alias("dst"))), nodes)
     # 4. labels: components numbered by their smallest core id
     core_pts = points.where("is_core").select("pid", F.col("cell_id").alias("v"), "min_id")
     comp_key = core_pts.join(comps, "v").groupBy("comp").agg(F.min("min_id").alias("key"))
@@ -466,83 +491,131 @@ def dbscan_pairs(df: DataFrame, features: list[str], id_col: str, eps: float = 0
 # ---------------------------------------------------------------- Ward
 
 
-def _ward_merge(weights: np.ndarray, cents: np.ndarray, k: int) -> np.ndarray:
-    """Weighted Ward agglomeration of m centroids down to k groups.
+def _uncrowded_size(points: DataFrame, zcols: list[str], extent: float) -> float:
+    """The largest of the cell sizes ``extent / 2**i`` whose cells hold at most 8 points."""
+    sizes = [extent / 2**i for i in range(32)]
+    levels = points.select(*zcols, F.posexplode(F.array(*[F.lit(s) for s in sizes])).alias("level", "size"))
+    cells = levels.groupBy("level", *[F.floor(F.col(z) / F.col("size")).alias(f"g{i}") for i, z in enumerate(zcols)]).count()
+    fit = cells.groupBy("level").agg(F.max("count").alias("most")).where("most <= 8").agg(F.min("level")).first()[0]
+    return sizes[-1 if fit is None else fit]
+
 
-    The merge cost of two groups is the increase of the within-group sum of squares,
-    ``w_i w_j / (w_i + w_j) * |c_i - c_j|^2``. Returns the group (0..k-1) of each centroid,
-    groups numbered by lexicographic order of their centroids. m is bounded by the
-    micro-cluster count, so this O(m^2)-memory step runs on bounded data.
+def _nearest_pairs(clusters: DataFrame, zcols: list[str], size: float, lightest: int, all_near: bool) -> DataFrame:
+    """Pairs of clusters that are each other's cheapest merge: ``lo, hi, cost``.
+
+    Each cluster is compared with those in its own and the neighbouring cells of a grid. One further away
+    is at a distance of ``size`` at least; a cluster whose cheapest merge could be there is left for a later
+    round with larger cells.
     """
-    m = len(weights)
-    w = weights.astype(float).copy()
-    c = cents.astype(float).copy()
-    owner = np.arange(m)
-    alive = np.ones(m, dtype=bool)
-    diff = c[:, None, :] - c[None, :, :]
-    cost = (w[:, None] * w[None, :] / (w[:, None] + w[None, :])) * np.einsum("ijk,ijk->ij", diff, diff)
+    d = len(zcols)
+    half = [o for o in itertools.product((-1, 0, 1), repeat=d) if o >= (0,) * d]
+    grid = [F.floor(F.col(z) / F.lit(size)).cast("bigint") for z in zcols]
+    left = clusters.select(F.col("cid").alias("a"), F.col("w").alias("wa"), *[F.col(z).alias(f"a{i}") for i, z in enumerate(zcols)], *[g.alias(f"g{i}") for i, g in enumerate(grid)])
+    left = left.withColumn("o", F.explode(F.array(*[F.array(*[F.lit(v) for v in o]) for o in half])))
+    left = left.select("a", "wa", *[f"a{i}" for i in range(d)], F.forall("o", lambda v: v == 0).alias("same"), *[(F.col(f"g{i}") + F.col("o")[i]).alias(f"g{i}") for i in range(d)])
+    right = clusters.select(F.col("cid").alias("b"), F.col("w").alias("wb"), *[F.col(z).alias(f"b{i}") for i, z in enumerate(zcols)], *[g.alias(f"g{i}") for i, g in enumerate(grid)])
+    pairs = left.join(right, [f"g{i}" for i in range(d)]).where("NOT same OR a < b")
+    apart = sum(((F.col(f"a{i}") - F.col(f"b{i}")) ** 2 for i in range(d)), F.lit(0.0))
+    merge = F.struct((F.col("wa") * F.col("wb") / (F.col("wa") + F.col("wb")) * apart).alias("cost"), F.least("a", "b").alias("lo"), F.greatest("a", "b").alias("hi"))
+    ends = pairs.select(merge.alias("merge"), "a", "wa", "b", "wb").select(
+        "merge", F.inline(F.array(F.struct(F.col("a").alias("cid"), F.col("wa").alias("w")), F.struct(F.col("b").alias("cid"), F.col("wb").alias("w"))))
+    )
+    best = ends.groupBy("cid", "w").agg(F.min("merge").alias("merge"))
+    if not all_near:
+        best = best.where(F.col("merge.cost") < F.col("w") * lightest / (F.col("w") + lightest) * size * size)
+    return best.groupBy("merge").count().where("count = 2").select("merge.*")
+
+
+def _merge_rest(ids: list[int], w: np.ndarray, c: np.ndarray, heights: np.ndarray) -> list[tuple[int, int, float]]:
+    """Cheapest merges of a few clusters until one is left: merged id, id that it went into, height."""
+    m = len(w)
+    apart = ((c[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
+    cost = w[:, None] * w[None, :] / (w[:, None] + w[None, :]) * apart
     np.fill_diagonal(cost, np.inf)
-    for _ in range(m - k):
-        i, j = np.unravel_index(np.argmin(cost), cost.shape)
-        if i > j:
-            i, j = j, i
-        c[i] = (w[i] * c[i] + w[j] * c[j]) / (w[i] + w[j])
-        w[i] += w[j]
-        alive[j] = False
-        owner[owner == j] = i
-        cost[j, :] = np.inf
-        cost[:, j] = np.inf
-        d = c - c[i]
-        row = w * w[i] / (w + w[i]) * np.einsum("ij,ij->i", d, d)
-        row[~alive] = np.inf
-        row[i] = np.inf
-        cost[i, :] = row
-        cost[:, i] = row
-    roots = sorted(np.flatnonzero(alive), key=lambda r: tuple(c[r]))
-    rank = {r: g for g, r in enumerate(roots)}
-    return np.array([rank[o] for o in owner])
-
-
-def ward(df: DataFrame, features: list[str], k: int = 3, micro_clusters: int = 200, seed: int = 42, keep: list[str] | None = None) -> DataFrame:
+    near = cost.argmin(axis=1)
+    low = cost[np.arange(m), near]
+    merges = []
+    for _ in range(m - 1):
+        i = int(low.argmin())
+        # the heavier one stays, which keeps chains of merges short
+        stay, gone = (i, int(near[i])) if w[i] >= w[near[i]] else (int(near[i]), i)
+        heights[stay] = max(low[i], heights[stay], heights[gone])
+        merges.append((ids[gone], ids[stay], float(heights[stay])))
+        c[stay] = (w[stay] * c[stay] + w[gone] * c[gone]) / (w[stay] + w[gone])
+        w[stay] += w[gone]
+        live = np.isfinite(low)
+        live[[stay, gone]] = False
+        row = np.where(live, w * w[stay] / (w + w[stay]) * ((c - c[stay]) ** 2).sum(axis=1), np.inf)
+        cost[gone], cost[:, gone], cost[stay], cost[:, stay] = np.inf, np.inf, row, row
+        low[gone] = np.inf
+        stale = np.flatnonzero((live & ((near == stay) | (near == gone) | (row < low))) | (np.arange(m) == stay))
+        near[stale] = cost[stale].argmin(axis=1)
+        low[stale] = cost[stale, near[stale]]
+    return merges
+
+
+def ward(df: DataFrame, features: list[str], k: int = 3, keep: list[str] | None = None, rest: int = 1000) -> DataFrame:
     """Ward-linkage agglomerative clustering on standardised features, labels 0..k-1.
 
-    Two stages: identical points are collapsed to weights; when at most ``micro_clusters``
-    distinct points remain they are merged exactly, otherwise Spark ML k-means reduces them
-    to ``micro_clusters`` weighted centroids on the executors first. The weighted Ward merge
-    of those centroids runs on the driver (bounded size) and the centroid -> group map is
-    applied with literal centres. Exact when distinct points <= ``micro_clusters``.
-    Groups are numbered by lexicographic order of their standardised centroids.
+    Merging two clusters costs ``w_i w_j / (w_i + w_j) * |c_i - c_j|^2``, the increase of the within-cluster
+    sum of squares. Taking the cheapest merge again and again gives the same tree as merging, in each round,
+    all pairs that are each other's cheapest merge: a merged cluster is never cheaper to reach than its
+    parts were. Once at most ``rest`` clusters are left, the driver does their merges one by one, so ``rest`` bounds
+    its memory and changes no result. Undoing the k - 1 dearest merges leaves k clusters.
+    Equal points start as one cluster. Labels follow the lexicographic order of the centroids.
     """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
-
+    checkpoint_root(df.sparkSession)
+    spark = df.sparkSession
     zdf, _ = standardize(df, features, keep)
     zcols = ["z_" + f for f in features]
     distinct = zdf.groupBy(*zcols).agg(F.count(F.lit(1)).alias("w"))
-    small = distinct.limit(micro_clusters + 1).collect()
-    if len(small) < k:
+    points = with_global_position(distinct, [F.col(z) for z in zcols], "cid").checkpoint(eager=True)
+
+    def measured(clusters: DataFrame):
+        ranges = [F.max(z) - F.min(z) for z in zcols]
+        return clusters.agg(F.count(F.lit(1)).alias("n"), F.min("w").alias("lightest"), F.greatest(*ranges, F.lit(0.0)).alias("extent")).first()
+
+    state = measured(points)
+    if state["n"] < k:
         raise ValueError(f"Ward clustering needs at least k={k} distinct points")
-    spark = zdf.sparkSession
-    if len(small) <= micro_clusters:
-        cents = np.array([[r[z] for z in zcols] for r in small])
-        weights = np.array([r["w"] for r in small])
-        groups = _ward_merge(weights, cents, k)
-        rows = [(*[float(r[z]) for z in zcols], int(groups[i])) for i, r in enumerate(small)]
-        table = spark.createDataFrame(rows, ", ".join(f"{z} double" for z in zcols) + ", cluster int")
-        # at most micro_clusters rows: a bounded broadcast
-        return zdf.join(F.broadcast(table), zcols)
-    vec = VectorAssembler(inputCols=zcols, outputCol="_v").transform(zdf).cache()
-    model = KMeans(k=micro_clusters, seed=seed, initMode="k-means||", maxIter=50, featuresCol="_v", predictionCol="_m").fit(vec)
-    cents = np.array([list(c) for c in model.clusterCenters()])
-    micro = model.transform(vec).drop("_v")
-    sizes = {r["_m"]: r["count"] for r in micro.groupBy("_m").count().collect()}
-    weights = np.array([sizes.get(i, 0) for i in range(len(cents))])
-    live = [i for i in range(len(cents)) if weights[i] > 0]
-    groups_live = _ward_merge(weights[live], cents[live], k)
-    table = spark.createDataFrame([(int(i), int(g)) for i, g in zip(live, groups_live)], "_m int, cluster int")
-    labelled = micro.join(F.broadcast(table), "_m").drop("_m")
-    vec.unpersist()
-    return labelled
+    clusters = points.withColumn("height", F.lit(0.0))
+    size = _uncrowded_size(points, zcols, state["extent"] or 1.0)
+    tree = fresh_folder(spark, "ward")
+    rounds = 0
+    while state["n"] > max(rest, 1):
+        rounds += 1
+        merges = _nearest_pairs(clusters, zcols, size, state["lightest"], state["extent"] < size).checkpoint(eager=True)
+        into = merges.select("cost", F.col("lo").alias("into"), F.explode(F.array("lo", "hi")).alias("cid"))
+        joined = clusters.join(into, "cid", "left").withColumn("into", F.coalesce("into", "cid"))
+        alone = F.count(F.lit(1)) == 1
+        clusters = joined.groupBy(F.col("into").alias("cid")).agg(
+            F.sum("w").alias("w"),
+            *[F.when(alone, F.min(z)).otherwise(F.sum(F.col("w") * F.col(z)) / F.sum("w")).alias(z) for z in zcols],
+            F.greatest(F.max("height"), F.max("cost")).alias("height"),
+        ).checkpoint(eager=True)
+        merges.join(clusters, merges.lo == clusters.cid).select(F.col("hi").alias("cid"), F.col("lo").alias("into"), "height", F.lit(rounds).alias("round")).write.mode("append").parquet(tree)
+        before, state = state["n"], measured(clusters)
+        if before - state["n"] < before / 5:
+            size *= 2
+    left = clusters.orderBy("cid").collect()
+    last = _merge_rest(
+        [r["cid"] for r in left], np.array([float(r["w"]) for r in left]), np.array([[r[z] for z in zcols] for r in left]), np.array([r["height"] for r in left])
+    )
+    spark.createDataFrame([(*m, rounds + i + 1) for i, m in enumerate(last)], "cid bigint, into bigint, height double, round int").write.mode("append").parquet(tree)
+    merged = spark.read.parquet(tree)
+    undone = [r["cid"] for r in merged.orderBy(F.desc("height"), F.desc("round"), "cid").limit(k - 1).collect()]
+    links = merged.where(~F.col("cid").isin(undone)).select("cid", "into")
+    roots = points.select("cid").join(links, "cid", "left").select("cid", F.coalesce("into", "cid").alias("root")).checkpoint(eager=True)
+    # a chain of merges has at most one link for each round and each doubling of the weight; each step halves it
+    for _ in range((rounds + 64).bit_length()):
+        onward = roots.select(F.col("cid").alias("root"), F.col("root").alias("next"))
+        roots = roots.join(onward, "root").select("cid", F.col("next").alias("root")).checkpoint(eager=True)
+    placed = points.join(roots, "cid").checkpoint(eager=True)
+    centers = placed.groupBy("root").agg(*[(F.sum(F.col("w") * F.col(z)) / F.sum("w")).alias(z) for z in zcols]).collect()
+    order = sorted(centers, key=lambda r: tuple(r[z] for z in zcols))
+    labels = spark.createDataFrame([(r["root"], i) for i, r in enumerate(order)], "root bigint, cluster int")
+    # k rows: a bounded broadcast
+    return zdf.join(placed.join(F.broadcast(labels), "root").select(*zcols, "cluster"), zcols)
 
 
 def cluster_means(labelled: DataFrame, label: str, features: list[str], prefix: str = "mean_") -> DataFrame:

@@ -99,8 +99,12 @@ FROM per, g GROUP BY k, n
 """
 
 
+def _fit_segments(df: DataFrame, k: int = 3) -> clustering.KMeansResult:
+    return clustering.kmeans(df, SEGMENT_FEATURES, k=k, n_init=10, seed=42, keep=["shopper_id", *SEGMENT_FEATURES])
+
+
 def _segments(spark: SparkSession, df: DataFrame, session: str, k: int = 3) -> clustering.KMeansResult:
-    res = clustering.kmeans(df, SEGMENT_FEATURES, k=k, n_init=10, seed=42, keep=["shopper_id", *SEGMENT_FEATURES])
+    res = _fit_segments(df, k)
     zcols = ["z_" + f for f in SEGMENT_FEATURES]
     quality = metrics.linear_quality(res.labelled, zcols, "cluster")
     ServiceLogs(spark).log_analysis(session, "kmeans", {"n_clusters": k, "columns": SEGMENT_FEATURES}, res.inertia, quality)
@@ -121,7 +125,7 @@ def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-means centres in original units, sizes and inertia."""
-    res = _segments(spark, read_table(spark, data_dir, "shoppers"), "shoppers")
+    res = _fit_segments(read_table(spark, data_dir, "shoppers"))
     means = clustering.cluster_means(res.labelled, "cluster", SEGMENT_FEATURES, prefix="center_")
     return means.select(
         F.col("cluster").cast("int"), F.col("n").alias("size"), "center_annual_income", "center_spending_score",
@@ -177,7 +181,7 @@ def agglomerative_ward(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     features = ["longitude", "latitude", "median_income", "median_house_value"]
     df = read_table(spark, data_dir, "housing_blocks")
-    labelled = clustering.ward(df, features, k=3, micro_clusters=200, keep=["block_id", *features])
+    labelled = clustering.ward(df, features, k=3, keep=["block_id", *features])
     means = clustering.cluster_means(labelled, "cluster", features)
     ServiceLogs(spark).log_analysis("housing_blocks", "agglomerative", {"n_clusters": 3, "columns": features}, None, {})
     return labelled.select("block_id", "cluster").join(means, "cluster").select(

@@ -122,14 +122,23 @@ def test_kmeans_planted_groups(spark):
         clustering.kmeans(d.limit(2), ["a", "b"], k=3)
 
 
-def test_ward_exact_on_few_distinct_points(spark):
-    pts = [(i, float(i % 3) * 10.0, 0.0) for i in range(30)]
-    d = spark.createDataFrame(pts, "id bigint, a double, b double")
-    out = clustering.ward(d, ["a", "b"], k=3, keep=["id", "a"]).collect()
-    by_a = {}
-    for r in out:
-        by_a.setdefault(r.a, set()).add(r.cluster)
-    assert all(len(v) == 1 for v in by_a.values()) and len({next(iter(v)) for v in by_a.values()}) == 3
+def test_ward_rounds_and_single_merges_agree_with_a_plain_statement(spark):
+    rng = np.random.default_rng(5)
+    points = np.round(np.concatenate([rng.normal(m, s, (12, 2)) for m, s in ((0, 1), (4, 2), (9, 0.5))]), 2)
+    d = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(points)] + [(99, *map(float, points[0]))], "id bigint, a double, b double")
+    z = np.concatenate([points, points[:1]])
+    z = (z - z.mean(axis=0)) / z.std(axis=0)
+    groups = [[i] for i in range(len(z))]
+    while len(groups) > 3:
+        spread = lambda g: ((z[g] - z[g].mean(axis=0)) ** 2).sum()
+        _, i, j = min((spread(a + b) - spread(a) - spread(b), i, j) for i, a in enumerate(groups) for j, b in enumerate(groups) if i < j)
+        groups[i] += groups.pop(j)
+    want = sorted(sorted(99 if i == len(points) else i for i in g) for g in groups)
+    for frame, rest in ((d, 1000), (d.repartition(5), 12)):
+        found = {}
+        for r in clustering.ward(frame, ["a", "b"], k=3, keep=["id"], rest=rest).collect():
+            found.setdefault(r.cluster, []).append(r.id)
+        assert sorted(sorted(g) for g in found.values()) == want
 
 
 def test_metrics_guards_and_values(spark):

@@ -85,6 +85,6 @@ def document_quality(spark: SparkSession, folder: str, sample_rows: int = 6_000)
 
 
 def document_backoff_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's log score and perplexity under a bigram model of the whole corpus."""
-    scored = ngrams.backoff_scores(_table(spark, folder, "documents").select("doc_id", "text"), order=2)
+    """Every document's log score and perplexity under a trigram model of the whole corpus."""
+    scored = ngrams.backoff_scores(_table(spark, folder, "documents").select("doc_id", "text"), order=3)
     return scored.select("doc_id", "n_words", "log_score", F.exp(-F.try_divide("log_score", "n_words")).alias("perplexity"))

@@ -26,11 +26,11 @@ def _grams(words: str, size: int):
     return F.expr(f"CASE WHEN size({words}) >= {size} THEN {at} END")
 
 
-def backoff_scores(df: DataFrame, text: str = "text", order: int = 2, min_count: int = 2, backoff: float = 0.4) -> DataFrame:
+def backoff_scores(df: DataFrame, text: str = "text", order: int = 3, min_count: int = 1, backoff: float = 0.4) -> DataFrame:
     """``df`` with ``n_words`` and ``log_score``, the sum of the words' log scores.
 
-    Words are lower-cased and parted by white space. Counts cover all rows; n-grams of two or more words
-    count as seen from ``min_count`` occurrences on. A text without words, or a null one, has the score 0.
+    Words are lower-cased and parted by white space. Counts cover all rows and every n-gram of up to
+    ``order`` words; a ``min_count`` above 1 treats rarer n-grams of two or more words as unseen. A text without words, or a null one, has the score 0.
     ``df`` must have neither column.
     """
     row, words = free_name(df, "_row"), free_name(df, "_words")

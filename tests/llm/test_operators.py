@@ -145,7 +145,7 @@ def test_token_counts_follow_the_best_segmentation(docs):
 def test_backoff_scores_equal_counts(docs):
     texts = {k: (t or "").split() for k, t in rows(docs).items()}
     one, two = Counter(w for t in texts.values() for w in t), Counter(p for t in texts.values() for p in zip(t, t[1:]))
-    for r in ngrams.backoff_scores(docs).collect():
+    for r in ngrams.backoff_scores(docs, order=2, min_count=2).collect():
         score = 0.0
         for before, word in zip([None, *texts[r.doc_id]], texts[r.doc_id]):
             seen = two[before, word] > 1
@@ -153,6 +153,16 @@ def test_backoff_scores_equal_counts(docs):
         assert r.log_score == pytest.approx(score) and r.n_words == len(texts[r.doc_id])
 
 
+def test_every_ngram_counts_in_backoff_scores(docs):
+    texts = {k: (t or "").split() for k, t in rows(docs).items()}
+    seen = Counter(tuple(t[i : i + n]) for t in texts.values() for n in (1, 2, 3) for i in range(len(t) - n + 1))
+    total = sum(len(t) for t in texts.values())
+    for r in ngrams.backoff_scores(docs).collect():
+        t = texts[r.doc_id]
+        grams = [tuple(t[max(0, i - 2) : i + 1]) for i in range(len(t))]
+        assert r.log_score == pytest.approx(sum(math.log(seen[g] / (seen[g[:-1]] if g[:-1] else total)) for g in grams))
+
+
 def test_article_without_what_surrounds_it():
     page = """<nav><a href=/>Home</a></nav><div class="cookie-notice">We use cookies.</div><article><h1>Trees &amp; shrubs</h1>
     <p>Elms   grow <b>tall</b>.<p>Firs<br>stay green.<div class="comments"><p>Nice!</p></div></article><aside>More</aside><footer>End</footer>"""

@@ -2,9 +2,10 @@
 
 A page's elements are scored by their characters per tag, weighed down by the share of link
 text. The scores of an element's children add up, and the element with the largest sum is taken as
-the heart of the article. The article around it is the enclosing ``article`` or ``main`` element;
-without one, the least density on the way up to the body is the threshold that neighbouring
-elements have to reach. Menus, adverts, comments and the like never count.
+the heart of the text. The least density on the way up from it to the body is the threshold by which
+all other blocks of the page are chosen, wherever they stand. If a chosen one lies in an ``article``
+element, or in a ``main`` element without articles, that element's short blocks stay too. Menus,
+adverts, comments and the like never count.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ _RAW = frozenset("script style textarea title xmp noembed noframes".split())
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that are never part of an article.
 _ASIDE = frozenset("aside button canvas datalist dialog fieldset footer form head iframe input math menu nav noscript object script select style svg template textarea title video audio".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ASIDE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
 #: Words in class names and ids that mark such parts.
 _ASIDE_WORDS = re.compile(
@@ -137,35 +139,57 @@ def _measure(root: _Element) -> list[_Element]:
     return order
 
 
-def _write(node: _Element, out: list[str], keep=lambda child: True) -> None:
-    stack = [iter([node])]
+def _choose(order: list[_Element]) -> None:
+    """Leaves only the chosen elements, and what leads to them, in the tree of these elements."""
+    heart = max(order, key=lambda node: (node.total, node.density))
+    path = [heart]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    least, above = min(n.density for n in path), set(path[1:])
+    holds_article = set()
+    for node in reversed(order):
+        if node.parent and (node.tag == "article" or node in holds_article):
+            holds_article.add(node.parent)
+    article, chosen = {None: None}, set()
+    for node in order:
+        article[node] = article[node.parent] or (node if node.tag == "article" or node.tag == "main" and node not in holds_article else None)
+        if node is heart or node not in above and node.tag not in _INLINE and node.chars and node.density >= least:
+            chosen.add(article[node] or node)
+    whole, leading = set(), set()
+    for node in order:
+        if node.parent in whole:
+            whole.add(node)
+        elif node in chosen:
+            whole.add(node)
+            up = node.parent
+            while up and up not in leading:
+                leading.add(up)
+                up = up.parent
+    for node in leading:
+        loose = node in above and not article[heart] or sum(len(p.strip()) for p in node.parts if isinstance(p, str)) >= max(least, 1)
+        node.parts = [p for p in node.parts if p in whole or p in leading or loose and (isinstance(p, str) or p.tag in _INLINE or p.tag in _HEADINGS)]
+
+
+def _write(node: _Element) -> str:
+    out, stack = [], [iter([node])]
     while stack:
         part = next(stack[-1], None)
         if part is None:
             stack.pop()
         elif isinstance(part, str):
             out.append(part)
-        elif not part.aside and keep(part):
+        elif not part.aside:
             if part.tag not in _INLINE:
                 out.append(" ")
             stack.append(iter([*part.parts, "" if part.tag in _INLINE else " "]))
+    return " ".join("".join(out).split())
 
 
 def main_text(page: str) -> str:
-    """The article of an HTML page as plain text; an empty string if there is none."""
-    order = _measure(parse(page))
-    heart = max(order, key=lambda node: (node.total, node.density))
-    path = [heart]
-    while path[-1].parent:
-        path.append(path[-1].parent)
-    out: list[str] = []
-    whole = [n for n in path if n.tag == "article"] or [n for n in path if n.tag == "main"]
-    if whole:
-        _write(whole[-1], out)
-    else:
-        least, above = min(n.density for n in path), set(map(id, path[1:]))
-        _write(path[-1], out, lambda n: id(n.parent) not in above or n in path or n.density >= least or n.tag in _INLINE or n.tag in ("h1", "h2", "h3", "h4", "h5", "h6"))
-    return " ".join("".join(out).split())
+    """The article of an HTML page as plain text, or its articles; an empty string if there is none."""
+    root = parse(page)
+    _choose(_measure(root))
+    return _write(root)
 
 
 def extract(df: DataFrame, html_column: str = "html", into: str = "text") -> DataFrame:

@@ -170,6 +170,16 @@ def test_article_without_what_surrounds_it():
     assert extract.main_text("") == extract.main_text("<p></p>") == ""
 
 
+def test_every_dense_part_of_a_page_stays():
+    first, second = [[words(10 * k + i, 25) for i in range(5)] for k in (1, 2)]
+    block = lambda tag, texts: f"<{tag}>" + "".join(f"<p>{t}</p>" for t in texts) + f"</{tag}>"
+    links = "<ul>" + "<li><a href=/>more</a></li>" * 9 + "</ul>"
+    both = " ".join(first + second)
+    assert extract.main_text(block("article", first) + links + block("article", second)) == both
+    assert extract.main_text(block("article", first) + f"<div>{links}{block('section', second)}</div>") == both
+    assert extract.main_text(block("article", [*first, "Short."]) + links) == " ".join(first) + " Short."
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert repeats.cut_repeats(none).count() == simhash.near_duplicates(none).count() == 0

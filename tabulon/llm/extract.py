@@ -5,7 +5,8 @@ text. The scores of an element's children add up, and the element with the large
 the heart of the text. The least density on the way up from it to the body is the threshold by which
 all other blocks of the page are chosen, wherever they stand. If a chosen one lies in an ``article``
 element, or in a ``main`` element without articles, that element's short blocks stay too. Menus,
-adverts, comments and the like never count.
+adverts, comments and the like do not count, unless what looks like one holds the page's longest
+article or most of its text outside links: then it is a part of the layout.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _RAW = frozenset("script style textarea title xmp noembed noframes".split())
 #: Elements inside a line of text; all others begin a new block.
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-#: Elements that are never part of an article.
-_ASIDE = frozenset("aside button canvas datalist dialog fieldset footer form head iframe input math menu nav noscript object script select style svg template textarea title video audio".split())
+#: Elements whose text is never part of an article.
+_NEVER = frozenset("aside button canvas datalist footer head iframe input math menu nav object script select style svg template textarea title video audio".split())
+#: Elements that stand beside an article, or around all of a page.
+_ASIDE = frozenset("dialog fieldset form noscript".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ASIDE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split())
 #: Words in class names and ids that mark such parts.
@@ -41,16 +44,16 @@ _CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "children", "aside", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "children", "aside", "doubtful", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: _Element | None, aside: bool):
-        self.tag, self.parent, self.aside = tag, parent, aside
+    def __init__(self, tag: str, parent: _Element | None, aside: bool, doubtful: bool = False):
+        self.tag, self.parent, self.aside, self.doubtful = tag, parent, aside, doubtful
         self.children, self.parts = [], []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
 
-def _is_aside(tag: str, attributes: str, parent: _Element) -> bool:
+def _looks_aside(tag: str, attributes: str, parent: _Element) -> bool:
     if tag in _ASIDE:
         return True
     if tag == "header":
@@ -67,7 +70,7 @@ def _is_aside(tag: str, attributes: str, parent: _Element) -> bool:
 
 
 def parse(page: str) -> _Element:
-    """The element tree of a page. Text is left out below elements that are never an article."""
+    """The element tree of a page. Text that is never part of an article is left out."""
     root = at = _Element("html", None, False)
     done, size = 0, len(page)
     while done < size:
@@ -101,7 +104,7 @@ def parse(page: str) -> _Element:
                 at = up.parent
                 break
             up = up.parent
-        node = _Element(tag, at, at.aside or _is_aside(tag, token[3], at))
+        node = _Element(tag, at, at.aside or tag in _NEVER, _looks_aside(tag, token[3], at))
         at.children.append(node)
         at.parts.append(node)
         if tag in _RAW:
@@ -112,11 +115,37 @@ def parse(page: str) -> _Element:
     return root
 
 
-def _measure(root: _Element) -> list[_Element]:
-    """Fills in counts and densities, children first; returns the elements that may hold text."""
+def _below(root: _Element) -> list[_Element]:
+    """The elements that may hold text, parents first."""
     order = [root]
     for node in order:
         order += [c for c in node.children if not c.aside]
+    return order
+
+
+def _set_aside(root: _Element) -> None:
+    """Sets aside what looks like a menu, an advert and so on, but not the longest article or most of the text.
+
+    Beside an article, a single block is no layout, however long its text is.
+    """
+    order, unlinked = _below(root), {}
+    for node in reversed(order):
+        own = sum(len(p.strip()) if isinstance(p, str) else unlinked.get(p, 0) for p in node.parts)
+        unlinked[node] = 0 if node.tag == "a" else own
+    articles = [n for n in order if n.tag == "article"] or [n for n in order if n.tag == "main"]
+    up, around = max(articles, key=unlinked.get, default=None), set()
+    while up:
+        around.add(up)
+        up = up.parent
+    for node in order:
+        if node.doubtful and node not in around:
+            layout = not articles or any(c.tag not in _INLINE and c.tag not in _VOID for c in node.children)
+            node.aside = not layout or 2 * unlinked[node] <= unlinked[root]
+
+
+def _measure(root: _Element) -> list[_Element]:
+    """Fills in counts and densities, children first; returns the elements that may hold text."""
+    order = _below(root)
     for node in reversed(order):
         node.chars += sum(len(p.strip()) for p in node.parts if isinstance(p, str))
         if node.tag == "a":
@@ -188,6 +217,7 @@ def _write(node: _Element) -> str:
 def main_text(page: str) -> str:
     """The article of an HTML page as plain text, or its articles; an empty string if there is none."""
     root = parse(page)
+    _set_aside(root)
     _choose(_measure(root))
     return _write(root)
 

@@ -180,6 +180,19 @@ def test_every_dense_part_of_a_page_stays():
     assert extract.main_text(block("article", [*first, "Short."]) + links) == " ".join(first) + " Short."
 
 
+def test_layout_around_an_article_is_no_aside():
+    text, beside = words(1, 120), '<div class="sidebar"><p>Read more of this.</p></div>'
+    for begin, end in (('<div class="content has-sidebar">', "</div>"), ("<form>", "</form>"), ('<form><div id="page-widget">', "</div></form>")):
+        assert extract.main_text(f"{begin}<article><p>{text}</p></article>{beside}{end}") == text
+        assert extract.main_text(f"{begin}<div><p>{text}</p></div>{beside}{end}") == text
+    short = "<article><p>Elms grow tall.</p></article>"
+    assert extract.main_text(f'<div class="has-sidebar">{short}</div><div><p>{text}</p></div>').startswith("Elms grow tall.")
+
+
+def test_a_long_advert_beside_a_short_article_goes():
+    assert extract.main_text(f'<div class="ad">{words(1, 50)}</div><article><p>Elms grow tall.</p></article>') == "Elms grow tall."
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert repeats.cut_repeats(none).count() == simhash.near_duplicates(none).count() == 0

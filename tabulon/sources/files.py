@@ -65,15 +65,20 @@ def infer_and_cast(df: DataFrame) -> DataFrame:
     return clean.select(*out)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """CSV with a header row: read as text (a stray marker never flips a column to text
-    by accident), markers to NULL, then whole-column inference. A UTF-8 BOM is dropped."""
+def _csv_texts(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """The cells of CSV files with one and the same header row, as text. A UTF-8 BOM is dropped."""
     raw = (
         spark.read.option("header", True).option("inferSchema", False).option("encoding", "UTF-8")
         .option("nullValue", None).option("emptyValue", "").option("mode", "PERMISSIVE").csv(path)
     )
     renamed = raw.toDF(*[c.lstrip("﻿") for c in raw.columns])
-    return infer_and_cast(renamed.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in renamed.columns]))
+    return renamed.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in renamed.columns])
+
+
+def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """CSV with a header row: read as text (a stray marker never flips a column to text
+    by accident), markers to NULL, then whole-column inference. A UTF-8 BOM is dropped."""
+    return infer_and_cast(_csv_texts(spark, path))
 
 
 def read_upload(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
@@ -169,7 +174,8 @@ def read_zip_upload(spark: SparkSession, path: str) -> DataFrame:
 
     One task per archive lists and extracts the member into the shared work folder; the
     extracted file is then read with the reader of its format. An archive with zero or
-    several table members raises ValueError naming them, before any row is read.
+    several table members raises ValueError naming them, before any row is read. CSV members
+    are typed together, each column by its values in all archives.
     """
     out_dir = work_folder(spark, "unzipped", uuid.uuid4().hex)
     archives = spark.read.format("binaryFile").load(path).select("path", "content")
@@ -178,11 +184,11 @@ def read_zip_upload(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             paths = batch.column("path").to_pylist()
             contents = batch.column("content").to_pylist()
-            rows = {"archive": [], "members": [], "extracted": []}
+            rows = {"archive": [], "members": [], "extracted": [], "header": []}
             for p, content in zip(paths, contents):
                 with zipfile.ZipFile(io.BytesIO(content)) as zf:
                     members = zip_table_members(zf.namelist())
-                    extracted = None
+                    extracted = header = None
                     if len(members) == 1:
                         target = f"{out_dir}/{uuid.uuid4().hex}/{posixpath.basename(members[0])}"
                         filesystem, inner = _filesystem(target)
@@ -191,12 +197,16 @@ def read_zip_upload(spark: SparkSession, path: str) -> DataFrame:
                             while chunk := src.read(1 << 20):
                                 dst.write(chunk)
                         extracted = target
+                        if extension(target) == "csv":
+                            with zf.open(members[0]) as src:
+                                header = src.readline().rstrip(b"\r\n")
                 rows["archive"].append(p)
                 rows["members"].append(members)
                 rows["extracted"].append(extracted)
-            yield pa.RecordBatch.from_pydict(rows, schema=pa.schema([("archive", pa.string()), ("members", pa.list_(pa.string())), ("extracted", pa.string())]))
+                rows["header"].append(header)
+            yield pa.RecordBatch.from_pydict(rows, schema=pa.schema([("archive", pa.string()), ("members", pa.list_(pa.string())), ("extracted", pa.string()), ("header", pa.binary())]))
 
-    report = archives.mapInArrow(extract, "archive string, members array<string>, extracted string").collect()
+    report = archives.mapInArrow(extract, "archive string, members array<string>, extracted string, header binary").collect()
     if not report:
         raise ValueError(f"no archive found at {path}")
     for r in report:
@@ -208,6 +218,11 @@ def read_zip_upload(spark: SparkSession, path: str) -> DataFrame:
         raise ValueError(f"archives hold tables of different formats: {sorted(kinds)}")
     if len(report) == 1:
         return read_upload(spark, report[0]["extracted"])
+    if kinds == {"csv"}:
+        alike: dict[bytes, list[str]] = {}
+        for r in report:
+            alike.setdefault(bytes(r["header"]), []).append(r["extracted"])
+        return infer_and_cast(_union_all([_csv_texts(spark, paths) for paths in alike.values()]))
     return _union_all([read_upload(spark, r["extracted"]) for r in report])
 
 

@@ -60,7 +60,7 @@ class ImpactIndex:
 
 def _packed(df: DataFrame, group, names: tuple[str, str, str]) -> DataFrame:
     ids, vectors, by = names
-    return df.groupBy(group.alias(by)).agg(F.collect_list(F.struct("id", "vector")).alias("_rows")).select(by, F.col("_rows.id").alias(ids), F.col("_rows.vector").alias(vectors))
+    return df.groupBy(group.alias(by)).agg(F.collect_set(F.struct("id", "vector")).alias("_rows")).select(by, F.col("_rows.id").alias(ids), F.col("_rows.vector").alias(vectors))
 
 
 def nearest(df: DataFrame, is_query, key: str = "vec_id", vector: str = "embedding", k: int = 5, scale: int = 256) -> DataFrame:
@@ -68,8 +68,9 @@ def nearest(df: DataFrame, is_query, key: str = "vec_id", vector: str = "embeddi
 
     Components x count as floor(scale * x). Vectors that are null or hold a null or non-finite
     component take no part; a missing component at the end counts as 0. Returns ``query_id``,
-    ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the smaller id. Every shard of the
-    index meets the queries in blocks and returns its best ``k`` for each.
+    ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the smaller id. Rows with equal key and
+    vector count as one, which asks if any of them does. Keys are else expected to be unique. Every
+    shard of the index meets the queries in blocks and returns its best ``k`` for each.
     """
     whole = F.transform(F.col(vector), lambda x: F.floor(x.cast("double") * scale).cast("int"))
     fit = F.col(vector).isNotNull() & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))

@@ -125,6 +125,12 @@ def test_nearest_equal_brute_force(spark):
     assert {tuple(r) for r in topk.nearest(df, F.col("vec_id") % 50 == 0).collect()} == want
 
 
+def test_repeated_rows_find_different_neighbours(spark):
+    vectors = [(i, [i / 16, 1.0]) for i in range(9)]
+    once, again = (topk.nearest(spark.createDataFrame(v, "vec_id long, embedding array<double>"), F.col("vec_id") == 8) for v in (vectors, [*vectors, vectors[8], vectors[7]]))
+    assert sorted(again.collect()) == sorted(once.collect()) and [r.vec_id for r in again.orderBy("rank").collect()] == [7, 6, 5, 4, 3]
+
+
 def test_token_counts_follow_the_best_segmentation(docs):
     pieces = {"▁": -3.0, "▁birch": -2.0, "bir": -2.5, "ch": -1.5, "a": -1.0, "el": -1.0, "m": -2.0, "▁elma": -9.0}
     counter = tokens.TokenCounter(pieces)

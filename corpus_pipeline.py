@@ -29,10 +29,8 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cuts strings of 200 bytes that occur more than once; characters cut in two go with them."""
-    cut = repeats.cut_repeats(docs, length=200).withColumnRenamed("text", "_cut")
-    text = F.make_valid_utf8(F.col("_cut.text").cast("string"))
-    text = F.when(F.col("_cut.n_removed") > 0, F.translate(text, "�", "")).otherwise(text)
-    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    cut = repeats.cut_repeats(docs, length=200, whole_characters=True)
+    return cut.withColumn("text", F.make_valid_utf8(F.col("text.text").cast("string"))).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

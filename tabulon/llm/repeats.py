@@ -168,30 +168,42 @@ def _may_be_in(rows: DataFrame):
     return test
 
 
-def cut_repeats(df: DataFrame, text: str = "text", length: int = 200) -> DataFrame:
+def _whole_characters(text: bytes, begin: int, end: int) -> bytes:
+    """``text[begin:end]`` without the bytes of characters that lie partly outside."""
+    while begin < end and text[begin] & 0xC0 == 0x80:
+        begin += 1
+    while end < len(text) and begin < end and text[end] & 0xC0 == 0x80:
+        end -= 1
+    return text[begin:end]
+
+
+def cut_repeats(df: DataFrame, text: str = "text", length: int = 200, whole_characters: bool = False) -> DataFrame:
     """``df`` with a struct in place of each text: ``text`` (binary), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
-    ``text`` holds the UTF-8 bytes that stay, in order; a cut may fall inside a character. A
-    null text counts as empty. Copies are judged on the input, so every copy of a passage goes,
+    ``text`` holds the UTF-8 bytes that stay, in order; a cut may fall inside a character, whose other
+    bytes go too with ``whole_characters``, not counted in ``n_removed``. A null text counts as empty. Copies are judged on the input, so every copy of a passage goes,
     the first one too.
     """
     row, found = free_name(df, "_row"), free_name(df, "_spans")
     rows = df.withColumn(row, F.xxhash64(*[F.col(c) for c, kind in df.dtypes if not kind.startswith("map")]))
     spans = saved(repeated_spans(rows.select(F.col(row).alias("row"), F.col(text).alias("text")), length).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
     touched = _may_be_in(spans)(F.col(row))
+    piece = _whole_characters if whole_characters else lambda text, begin, end: text[begin:end]
 
     @F.arrow_udf("text binary, n_bytes long, n_removed long, n_spans long")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         kept = []
         for whole, starts in zip(_squeezed(texts), spans.to_pylist()):
-            parts, done, n = [], 0, 0
+            parts, done, n, removed = [], 0, 0, 0
             for span in sorted(starts or [], key=lambda s: s["first"]):
                 if span["first"] > done or not n:
-                    parts.append(whole[done : span["first"]])
+                    parts.append(piece(whole, done, span["first"]))
                     n += 1
-                done = max(done, span["last"] + length)
-            text = b"".join([*parts, whole[done:]])
-            kept.append({"text": text, "n_bytes": len(whole), "n_removed": len(whole) - len(text), "n_spans": n})
+                end = max(done, span["last"] + length)
+                removed += end - max(done, span["first"])
+                done = end
+            text = b"".join([*parts, piece(whole, done, len(whole))])
+            kept.append({"text": text, "n_bytes": len(whole), "n_removed": removed, "n_spans": n})
         return pa.array(kept, pa.struct([("text", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
 
     bare = F.coalesce(F.col(text), F.lit("")).cast("binary")

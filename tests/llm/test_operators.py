@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tabulon.llm import decontaminate, extract, language, ngrams, packing, quality, repeats, simhash, tokens, topk
 
 ODD = [None, "", " \n ", "one", "tie tie tie tie"]
@@ -43,6 +44,15 @@ def test_repeats_equal_brute_force(docs):
         assert (r.text.n_removed, r.text.n_spans) == (len(gone), sum(i - 1 not in gone for i in gone))
 
 
+def test_only_characters_at_a_cut_go_with_it(spark):
+    # made-up texts: a replacement character of their own, and a shared passage that begins and ends inside a character
+    passage = words(5, 40)
+    texts = [f"odd \ufffd sign \u00e9{passage}\u00e9 end", f"other \ufffd one \u0129{passage}\u00ea start"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = corpus_pipeline.cut_repeated_passages(spark, table.withColumn("n_chars", F.length("text").cast("long")), "")
+    assert [(r.text, r.n_chars) for r in kept.orderBy("doc_id").collect()] == [("odd \ufffd sign  end", 15), ("other \ufffd one  start", 18)]
+
+
 def test_near_duplicates_equal_brute_force(docs):
     def fingerprint(text):
         parts = (text or "").lower().split()

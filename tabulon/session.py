@@ -64,3 +64,12 @@ def local_fs_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
+
+
+def filesystem_of(uri: str):
+    """A pyarrow filesystem and the path in it, for a local path or a storage URI (hdfs, s3, ...)."""
+    from pyarrow import fs
+
+    if uri.startswith("file:") or "://" not in uri:
+        return fs.LocalFileSystem(), local_fs_path(uri)
+    return fs.FileSystem.from_uri(uri)

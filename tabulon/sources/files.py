@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabulon.functions.columns import nan_to_null
-from tabulon.session import local_fs_path, work_folder
+from tabulon.session import filesystem_of, work_folder
 from tabulon.sources.uploads import BOOL_PATTERN, DECIMAL_PATTERN, INT_PATTERN, NULL_MARKERS, SUPPORTED_FORMATS
 
 TABLE_MEMBER_FORMATS = ("csv", "json", "jsonl", "parquet", "feather", "xlsx", "xls")
@@ -155,15 +155,6 @@ def read_feather_folder(spark: SparkSession, path: str) -> DataFrame:
 # ------------------------------------------------------------------ ZIP
 
 
-def _filesystem(uri: str):
-    """A pyarrow filesystem and inner path for a local path or a storage URI (hdfs, s3, ...)."""
-    from pyarrow import fs as pafs
-
-    if uri.startswith("file:") or "://" not in uri:
-        return pafs.LocalFileSystem(), local_fs_path(uri)
-    return pafs.FileSystem.from_uri(uri)
-
-
 def zip_table_members(names: list[str]) -> list[str]:
     """Members of an archive that are readable tables (nested archives are not)."""
     return [n for n in names if not n.endswith("/") and extension(n) in TABLE_MEMBER_FORMATS]
@@ -191,7 +182,7 @@ def read_zip_upload(spark: SparkSession, path: str) -> DataFrame:
                     extracted = header = None
                     if len(members) == 1:
                         target = f"{out_dir}/{uuid.uuid4().hex}/{posixpath.basename(members[0])}"
-                        filesystem, inner = _filesystem(target)
+                        filesystem, inner = filesystem_of(target)
                         filesystem.create_dir(posixpath.dirname(inner), recursive=True)
                         with zf.open(members[0]) as src, filesystem.open_output_stream(inner) as dst:
                             while chunk := src.read(1 << 20):

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.llm import decontaminate, extract, language, ngrams, packing, quality, repeats, simhash, tokens, topk
+from tabulon.llm import decontaminate, extract, language, ngrams, packing, quality, repeats, simhash, token_files, tokens, topk, whitening
+from tabulon.session import fresh_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,3 +89,21 @@ def document_backoff_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log score and perplexity under a trigram model of the whole corpus."""
     scored = ngrams.backoff_scores(_table(spark, folder, "documents").select("doc_id", "text"), order=3)
     return scored.select("doc_id", "n_words", "log_score", F.exp(-F.try_divide("log_score", "n_words")).alias("perplexity"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The four leading whitened components of every embedding.
+
+    ``deviation`` is a whole number of 64 bits, and null where it does not fit.
+    """
+    return whitening.whiten(_table(spark, folder, "embeddings"), components=4).withColumn("deviation", F.expr("try_cast(deviation AS long)"))
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as files of token ids in the shared work folder, and what those files hold for each.
+
+    The tokenizer file is read from the folder in the environment variable TOKENIZER_DIR.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    files = token_files.write_tokens(_table(spark, folder, "documents"), fresh_folder(spark, "tokens"), tokenizer)
+    return token_files.read_tokens(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

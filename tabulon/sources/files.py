@@ -8,8 +8,11 @@ folder of them is read with one task per file (``binaryFile`` + ``mapInArrow`` /
 
 from __future__ import annotations
 
+import hashlib
 import io
+import itertools
 import posixpath
+import shutil
 import uuid
 import zipfile
 import xml.etree.ElementTree as ET
@@ -20,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabulon.functions.columns import nan_to_null
-from tabulon.session import filesystem_of, work_folder
+from tabulon.session import filesystem_of, fresh_folder, work_folder
+from tabulon.sources.csv_text import columns_by_header, read_csv_texts
 from tabulon.sources.uploads import BOOL_PATTERN, DECIMAL_PATTERN, INT_PATTERN, NULL_MARKERS, SUPPORTED_FORMATS
 
 TABLE_MEMBER_FORMATS = ("csv", "json", "jsonl", "parquet", "feather", "xlsx", "xls")
@@ -65,20 +69,10 @@ def infer_and_cast(df: DataFrame) -> DataFrame:
     return clean.select(*out)
 
 
-def _csv_texts(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """The cells of CSV files with one and the same header row, as text. A UTF-8 BOM is dropped."""
-    raw = (
-        spark.read.option("header", True).option("inferSchema", False).option("encoding", "UTF-8")
-        .option("nullValue", None).option("emptyValue", "").option("mode", "PERMISSIVE").csv(path)
-    )
-    renamed = raw.toDF(*[c.lstrip("﻿") for c in raw.columns])
-    return renamed.select(*[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in renamed.columns])
-
-
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """CSV with a header row: read as text (a stray marker never flips a column to text
     by accident), markers to NULL, then whole-column inference. A UTF-8 BOM is dropped."""
-    return infer_and_cast(_csv_texts(spark, path))
+    return infer_and_cast(read_csv_texts(spark, path))
 
 
 def read_upload(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
@@ -163,148 +157,115 @@ def zip_table_members(names: list[str]) -> list[str]:
 def read_zip_upload(spark: SparkSession, path: str) -> DataFrame:
     """Read ZIP archive(s) that must each hold exactly one supported table file.
 
-    One task per archive lists and extracts the member into the shared work folder; the
-    extracted file is then read with the reader of its format. An archive with zero or
-    several table members raises ValueError naming them, before any row is read. CSV members
-    are typed together, each column by its values in all archives.
+    Each task extracts the members of its archives into one folder, which is then read with the
+    reader of their format; columns are matched by name and typed by their values in all archives. An
+    archive with zero or several table members raises ValueError naming them, before any row is read.
     """
-    out_dir = work_folder(spark, "unzipped", uuid.uuid4().hex)
+    folder = work_folder(spark, "unzipped", uuid.uuid4().hex)
     archives = spark.read.format("binaryFile").load(path).select("path", "content")
 
     def extract(batches):
         for batch in batches:
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content").to_pylist()
-            rows = {"archive": [], "members": [], "extracted": [], "header": []}
-            for p, content in zip(paths, contents):
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+            for archive, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+                with zipfile.ZipFile(pa.BufferReader(content.as_buffer())) as zf:
                     members = zip_table_members(zf.namelist())
-                    extracted = header = None
                     if len(members) == 1:
-                        target = f"{out_dir}/{uuid.uuid4().hex}/{posixpath.basename(members[0])}"
-                        filesystem, inner = filesystem_of(target)
+                        # named after its archive, so that a task that runs again writes the same file
+                        filesystem, inner = filesystem_of(f"{folder}/{hashlib.sha256(archive.encode()).hexdigest()}.{extension(members[0])}")
                         filesystem.create_dir(posixpath.dirname(inner), recursive=True)
                         with zf.open(members[0]) as src, filesystem.open_output_stream(inner) as dst:
-                            while chunk := src.read(1 << 20):
-                                dst.write(chunk)
-                        extracted = target
-                        if extension(target) == "csv":
-                            with zf.open(members[0]) as src:
-                                header = src.readline().rstrip(b"\r\n")
-                rows["archive"].append(p)
-                rows["members"].append(members)
-                rows["extracted"].append(extracted)
-                rows["header"].append(header)
-            yield pa.RecordBatch.from_pydict(rows, schema=pa.schema([("archive", pa.string()), ("members", pa.list_(pa.string())), ("extracted", pa.string()), ("header", pa.binary())]))
-
-    report = archives.mapInArrow(extract, "archive string, members array<string>, extracted string, header binary").collect()
-    if not report:
+                            shutil.copyfileobj(src, dst, 1 << 20)
+                yield pa.RecordBatch.from_pydict({"archive": [archive], "members": pa.array([members], pa.list_(pa.string()))})
+
+    found = archives.mapInArrow(extract, "archive string, members array<string>")
+    wrong = F.when(F.size("members") != 1, F.struct("archive", "members"))
+    kind = F.lower(F.substring_index(F.get("members", F.lit(0)), ".", -1))
+    report = found.agg(F.count("*").alias("n"), F.min(wrong).alias("wrong"), F.collect_set(F.when(F.size("members") == 1, kind)).alias("kinds")).first()
+    if not report["n"]:
         raise ValueError(f"no archive found at {path}")
-    for r in report:
-        if len(r["members"]) != 1:
-            listed = ", ".join(r["members"]) or "none"
-            raise ValueError(f"archive {r['archive']} must hold exactly one table file; found {len(r['members'])}: {listed}")
-    kinds = {extension(r["extracted"]) for r in report}
-    if len(kinds) != 1:
-        raise ValueError(f"archives hold tables of different formats: {sorted(kinds)}")
-    if len(report) == 1:
-        return read_upload(spark, report[0]["extracted"])
-    if kinds == {"csv"}:
-        alike: dict[bytes, list[str]] = {}
-        for r in report:
-            alike.setdefault(bytes(r["header"]), []).append(r["extracted"])
-        return infer_and_cast(_union_all([_csv_texts(spark, paths) for paths in alike.values()]))
-    return _union_all([read_upload(spark, r["extracted"]) for r in report])
-
-
-def _union_all(frames: list[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    if report["wrong"]:
+        archive, members = report["wrong"]
+        raise ValueError(f"archive {archive} must hold exactly one table file; found {len(members)}: {', '.join(members) or 'none'}")
+    if len(report["kinds"]) != 1:
+        raise ValueError(f"archives hold tables of different formats: {sorted(report['kinds'])}")
+    return read_upload(spark, folder, report["kinds"][0])
 
 
 # ------------------------------------------------------------------ XLSX
 
-_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+_SHEET = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 
 
 def _col_index(ref: str) -> int:
-    letters = "".join(ch for ch in ref if ch.isalpha())
     n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch.upper()) - 64)
+    for letter in ref.rstrip("0123456789"):
+        n = n * 26 + ord(letter.upper()) - 64
     return n - 1
 
 
-def xlsx_first_sheet_rows(content: bytes) -> list[list[str | None]]:
-    """Cell texts of the first worksheet, row by row (values only, no formulas)."""
-    with zipfile.ZipFile(io.BytesIO(content)) as zf:
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in zf.namelist():
-            root = ET.fromstring(zf.read("xl/sharedStrings.xml"))
-            for si in root.findall("m:si", _NS):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
-        wb = ET.fromstring(zf.read("xl/workbook.xml"))
-        first = wb.find("m:sheets/m:sheet", _NS)
+def _elements(archive: zipfile.ZipFile, member: str, tag: str):
+    """The elements ``tag`` of an XML member, one after the other; each is dropped once the next is asked for."""
+    around: list[ET.Element] = []
+    with archive.open(member) as source:
+        for event, element in ET.iterparse(source, ("start", "end")):
+            if event == "start":
+                around.append(element)
+                continue
+            around.pop()
+            if element.tag == _SHEET + tag:
+                yield element
+                around[-1].clear()
+
+
+def _texts(element: ET.Element) -> str:
+    return "".join(t.text or "" for t in element.iter(_SHEET + "t"))
+
+
+def xlsx_first_sheet_rows(content):
+    """Cell texts of the first worksheet of a workbook, row by row (values only, no formulas).
+
+    ``content`` is a workbook's bytes or a binary stream. Of the sheet, one row is held at a time; texts that
+    cells share are held together, as the format keeps them apart.
+    """
+    with zipfile.ZipFile(io.BytesIO(content) if isinstance(content, bytes) else content) as zf:
+        shared = [_texts(si) for si in _elements(zf, "xl/sharedStrings.xml", "si")] if "xl/sharedStrings.xml" in zf.namelist() else []
+        first = ET.fromstring(zf.read("xl/workbook.xml")).find(f"{_SHEET}sheets/{_SHEET}sheet")
         target = "xl/worksheets/sheet1.xml"
         if first is not None and "xl/_rels/workbook.xml.rels" in zf.namelist():
-            rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
-            rid = first.get(_REL)
-            for rel in rels:
-                if rel.get("Id") == rid:
-                    t = rel.get("Target").lstrip("/")
-                    target = t if t.startswith("xl/") else "xl/" + t
-        sheet = ET.fromstring(zf.read(target))
-    rows = []
-    for row in sheet.iter(f"{{{_NS['m']}}}row"):
-        cells: dict[int, str | None] = {}
-        for c in row.findall("m:c", _NS):
-            kind = c.get("t")
-            if kind == "inlineStr":
-                text = "".join(t.text or "" for t in c.iter(f"{{{_NS['m']}}}t"))
-            else:
-                v = c.find("m:v", _NS)
-                text = None if v is None else v.text
-                if kind == "s" and text is not None:
-                    text = shared[int(text)]
-                elif kind == "b" and text is not None:
-                    text = "true" if text == "1" else "false"
-            cells[_col_index(c.get("r"))] = text
-        width = max(cells) + 1 if cells else 0
-        rows.append([cells.get(i) for i in range(width)])
-    return rows
+            places = {rel.get("Id"): rel.get("Target") for rel in ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))}
+            if first.get(_REL) in places:
+                target = posixpath.normpath(posixpath.join("/xl", places[first.get(_REL)]))[1:]
+        for row in _elements(zf, target, "row"):
+            cells: list[str | None] = []
+            for c in row.iter(_SHEET + "c"):
+                kind, v = c.get("t"), c.find(_SHEET + "v")
+                text = _texts(c) if kind == "inlineStr" else None if v is None else v.text
+                if text is not None and kind in ("s", "b"):
+                    text = shared[int(text)] if kind == "s" else "true" if text == "1" else "false"
+                at = _col_index(c.get("r")) if c.get("r") else len(cells)
+                cells += [None] * (at + 1 - len(cells))
+                cells[at] = text
+            yield cells
 
 
 def read_xlsx(spark: SparkSession, path: str) -> DataFrame:
     """First sheet of each workbook under ``path``, first row as header, one task per file.
 
-    Cells are read as text and typed with the whole-column rule of :func:`infer_and_cast`.
+    Workbooks with other headers are matched by column name. Cells are read as text, written to the shared
+    work folder once and typed with the whole-column rule of :func:`infer_and_cast`.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(path).select("path", "content")
 
-    def header_of(batches):
-        for batch in batches:
-            for content in batch.column("content").to_pylist():
-                rows = xlsx_first_sheet_rows(content)
-                yield pa.RecordBatch.from_pydict({"header": [rows[0] if rows else []]}, schema=pa.schema([("header", pa.list_(pa.string()))]))
-                return
-
-    # the header row is read in a task; only its cell texts come back
-    first = files.orderBy("path").limit(1).mapInArrow(header_of, "header array<string>").first()
-    if first is None:
-        raise ValueError(f"no workbook found at {path}")
-    header = [h if h is not None else f"column_{i + 1}" for i, h in enumerate(first["header"])]
-    schema = T.StructType([T.StructField(h, T.StringType()) for h in header])
-
     def parse(batches):
-        import pandas as pd
-
-        for pdf in batches:
-            for content in pdf["content"]:
-                rows = xlsx_first_sheet_rows(content)[1:]
-                fixed = [(r + [None] * len(header))[: len(header)] for r in rows]
-                yield pd.DataFrame(fixed, columns=header, dtype=object)
-
-    return infer_and_cast(files.mapInPandas(parse, schema))
+        for batch in batches:
+            for workbook, content in zip(batch.column("path").to_pylist(), batch.column("content")):
+                header, rows = True, xlsx_first_sheet_rows(pa.BufferReader(content.as_buffer()))
+                for rows in itertools.batched(itertools.dropwhile(lambda row: not any(row), rows), 4_000):
+                    columns = [[workbook] * len(rows), [header, *[False] * (len(rows) - 1)], pa.array(rows, pa.list_(pa.string()))]
+                    yield pa.RecordBatch.from_pydict(dict(zip(("path", "header", "cells"), columns)))
+                    header = False
+
+    folder = fresh_folder(spark, "xlsx")
+    files.mapInArrow(parse, "path string, header boolean, cells array<string>").write.parquet(folder)
+    return infer_and_cast(columns_by_header(spark.read.parquet(folder), path))

@@ -17,8 +17,10 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabulon.session import work_folder
+from tabulon.sources.csv_text import read_csv_texts
 
 VERSION_LOG_SCHEMA = "dataset string, version bigint, path string, n_rows bigint, created_at timestamp, name_column string"
 SESSION_ID = re.compile(r"^[0-9a-f]{32}$")
@@ -139,8 +141,8 @@ def load_session_dataset(store: DatasetStore, session_id: str) -> DataFrame:
 def export_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as a CSV folder: header row, UTF-8 without BOM, NULL as an empty field.
 
-    Text is always quoted when it holds a comma, quote, newline or leading/trailing space,
-    and an empty string is written as ``""`` so it reads back as text, not NULL. Doubles are
+    Text is quoted when it holds a comma, quote, line break or leading/trailing space, with its quotes
+    doubled, and an empty string is written as ``""`` so it reads back as text, not NULL. Doubles are
     written with full precision. The folder must not exist yet (one folder per export).
     """
     (
@@ -149,8 +151,7 @@ def export_csv(df: DataFrame, path: str) -> str:
         .option("encoding", "UTF-8")
         .option("nullValue", "")
         .option("emptyValue", '""')
-        .option("quoteAll", False)
-        .option("escapeQuotes", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
@@ -158,22 +159,7 @@ def export_csv(df: DataFrame, path: str) -> str:
     return path
 
 
-def read_exported_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a folder written by :func:`export_csv` back with the given schema.
-
-    A quoted empty field is read as a marker first, since the reader takes an empty text for NULL.
-    """
-    empty = "\ufdd0empty"
-    df = (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("encoding", "UTF-8")
-        .option("nullValue", "")
-        .option("emptyValue", empty)
-        .option("mode", "FAILFAST")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
-    texts = [f.name for f in df.schema if f.dataType.simpleString() == "string"]
-    return df.withColumns({c: F.when(df[c] == empty, "").otherwise(df[c]) for c in texts}) if texts else df
+def read_exported_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a folder written by :func:`export_csv` back with the given schema, line breaks in texts included."""
+    texts = read_csv_texts(spark, path)
+    return texts.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema])

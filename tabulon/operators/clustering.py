@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tabulon.functions.columns import col, present, require_numeric
 from tabulon.functions.ranking import with_global_position
 from tabulon.functions.stats import moments
+from tabulon.operators import metrics
 from tabulon.session import checkpoint_root, fresh_folder
 
 
@@ -88,7 +89,6 @@ class KMeansResult:
     sizes: list[int]
     inertia: float
     scaling: Scaling
-    iterations: int
 
 
 def _hash_uniform(seed: int, *parts: Column) -> Column:
@@ -175,6 +175,49 @@ def _lloyd_all(points: DataFrame, zcols: list[str], runs: list[list[list[float]]
     return out
 
 
+#: A coordinate of centres that are not there: no point is nearest to them.
+_NOWHERE = 1e200
+
+
+def _fit_runs(points: DataFrame, zcols: list[str], starts: dict) -> tuple[dict, dict]:
+    """Lloyd steps from each of ``starts`` until no centre moves, one job a step for all runs together.
+
+    Runs may differ in their number of centres. Returns each run's centres, in lexicographic order, and its
+    clusters ``{label: (mean, size, sum of squares)}``.
+    """
+    runs, most = {key: sorted(centers) for key, centers in starts.items()}, max(map(len, starts.values()))
+    step = lambda keys: _lloyd_all(points, zcols, [runs[key] + [[_NOWHERE] * len(zcols)] * (most - len(runs[key])) for key in keys])
+    active, sizes_before = list(runs), {}
+    while active:
+        found, moving = step(active), []
+        for place, key in enumerate(active):
+            res, old = found.get(place, {}), runs[key]
+            sizes = [res[c][1] if c in res else 0 for c in range(len(old))]
+            runs[key] = sorted(res[c][0] if c in res else old[c] for c in range(len(old)))
+            shift = max(abs(a - b) for c0, c1 in zip(old, runs[key]) for a, b in zip(c0, c1))
+            # converged: same cluster sizes and centres moved only by summation-order noise
+            if sizes_before.get(key) != sizes or shift >= 1e-7:
+                moving.append(key)
+            sizes_before[key] = sizes
+        active = moving
+    return runs, dict(zip(runs, (found for _, found in sorted(step(list(runs)).items()))))
+
+
+def _sum_of_squares(clusters: dict) -> float:
+    return float(sum(sse for _, _, sse in clusters.values()))
+
+
+def _weighted_points(zdf: DataFrame, zcols: list[str], k: int) -> DataFrame:
+    """The different points with their weights, cached; ValueError if there are fewer than ``k``."""
+    points = zdf.groupBy(*zcols).agg(F.count(F.lit(1)).alias("w")).cache()
+    stats = points.agg(F.count(F.lit(1)).alias("m"), F.sum("w").alias("n")).first()
+    if (stats["n"] or 0) < k:
+        raise ValueError(f"k-means needs at least k={k} points, got {stats['n'] or 0}")
+    if stats["m"] < k:
+        raise ValueError(f"k-means needs at least k={k} distinct points, got {stats['m']}")
+    return points
+
+
 def kmeans(
     df: DataFrame,
     features: list[str],
@@ -194,45 +237,65 @@ def kmeans(
     """
     zdf, sc = standardize(df, features, keep)
     zcols = ["z_" + f for f in features]
-    points = zdf.groupBy(*zcols).agg(F.count(F.lit(1)).alias("w")).cache()
-    stats = points.agg(F.count(F.lit(1)).alias("m"), F.sum("w").alias("n")).first()
-    if (stats["n"] or 0) < k:
-        raise ValueError(f"k-means needs at least k={k} points, got {stats['n'] or 0}")
-    if stats["m"] < k:
-        raise ValueError(f"k-means needs at least k={k} distinct points, got {stats['m']}")
-    runs = [sorted(c) for c in _seed_kmeanspp(points, zcols, k, n_init, seed)]
-    active = set(range(n_init))
-    sizes_before: dict[int, list[int]] = {}
-    it = 0
-    while active:
-        it += 1
-        moving = sorted(active)
-        step = _lloyd_all(points, zcols, [runs[r] for r in moving])
-        for place, r in enumerate(moving):
-            res = step.get(place, {})
-            sizes_now = [res[c][1] if c in res else 0 for c in range(k)]
-            new = sorted(res[c][0] if c in res else runs[r][c] for c in range(k))
-            shift = max(abs(a - b) for c0, c1 in zip(runs[r], new) for a, b in zip(c0, c1))
-            runs[r] = new
-            # converged: same cluster sizes and centres moved only by summation-order noise
-            if sizes_before.get(r) == sizes_now and shift < 1e-7:
-                active.discard(r)
-            sizes_before[r] = sizes_now
-    final = _lloyd_all(points, zcols, runs)
+    points = _weighted_points(zdf, zcols, k)
+    centers, clusters = _fit_runs(points, zcols, dict(enumerate(_seed_kmeanspp(points, zcols, k, n_init, seed))))
+    points.unpersist()
+    best = min(centers, key=lambda run: (-len(clusters[run]), _sum_of_squares(clusters[run])))
+    sizes = [clusters[best][c][1] if c in clusters[best] else 0 for c in range(k)]
+    label, _ = nearest_center([F.col(z) for z in zcols], centers[best])
+    return KMeansResult(zdf.withColumn("cluster", label), centers[best], sizes, _sum_of_squares(clusters[best]), sc)
+
+
+@dataclass
+class ClusterCount:
+    """One clustering among several with other numbers of clusters; sizes and centres in label order."""
+
+    k: int
+    sizes: list[int]
+    centers: list[list[float]]  # in original units
+    inertia: float
+    scores: dict[str, float | None]
+
+
+def compare_counts(df: DataFrame, features: list[str], counts: range = range(2, 11), n_init: int = 10, seed: int = 42) -> list[ClusterCount]:
+    """k-means for each number of clusters in ``counts``, with the quality scores of each.
+
+    All restarts of all counts share their jobs: the first ``k`` centres that seed the largest count also seed ``k``, each
+    Lloyd step moves every run, and the distances between points are computed once for all silhouettes. Should a
+    larger count end with no smaller inertia, it starts again from the centres of the next smaller one and the
+    point farthest from them, which lowers it.
+    """
+    zdf, sc = standardize(df, features, [])
+    zcols = ["z_" + f for f in features]
+    points = _weighted_points(zdf, zcols, max(counts))
+    seeds = _seed_kmeanspp(points, zcols, max(counts), n_init, seed)
+    centers, clusters = _fit_runs(points, zcols, {(k, r): own[:k] for k in counts for r, own in enumerate(seeds)})
+    best: dict[int, tuple[list[list[float]], dict]] = {}
+    for k in sorted(counts):
+        run = min((run for run in centers if run[0] == k), key=lambda run: (-len(clusters[run]), _sum_of_squares(clusters[run])))
+        best[k] = centers[run], clusters[run]
+        before = best.get(k - 1)
+        if before and (len(best[k][1]) < k or _sum_of_squares(best[k][1]) >= _sum_of_squares(before[1])):
+            _, apart = nearest_center([F.col(z) for z in zcols], before[0])
+            far = points.orderBy(apart.desc(), *zcols).select(*zcols).first()
+            again, found = _fit_runs(points, zcols, {k: [*before[0], list(far)]})
+            best[k] = again[k], found[k]
+
+    nearest = {k: nearest_center([F.col(z) for z in zcols], own) for k, (own, _) in best.items()}
+    labelled = points.select("w", *zcols, *[label.alias(f"k{k}") for k, (label, _) in nearest.items()])
+    silhouette = dict(zip(best, metrics.silhouettes(labelled, zcols, [f"k{k}" for k in best], weight="w")))
+    runs = F.explode(F.array(*[F.struct(F.lit(k).alias("k"), label.alias("label"), F.sqrt(apart).alias("apart")) for k, (label, apart) in nearest.items()]))
+    spread = points.select("w", runs.alias("run")).groupBy("run.k", "run.label").agg(F.sum(F.col("w") * F.col("run.apart")) / F.sum("w"))
+    spreads = {(k, label): apart for k, label, apart in spread.collect()}
     points.unpersist()
 
-    def score(r):
-        res = final.get(r, {})
-        nonempty = sum(1 for c in range(k) if c in res and res[c][1] > 0)
-        return (-nonempty, sum(v[2] for v in res.values()))
-
-    best = min(range(n_init), key=score)
-    centers = runs[best]
-    res = final[best]
-    sizes = [res[c][1] if c in res else 0 for c in range(k)]
-    inertia = float(sum(v[2] for v in res.values()))
-    label, _ = nearest_center([F.col(z) for z in zcols], centers)
-    return KMeansResult(zdf.withColumn("cluster", label), centers, sizes, inertia, sc, it)
+    out = []
+    for k, (own, found) in best.items():
+        sizes, inertia = [found[c][1] for c in range(k)], _sum_of_squares(found)
+        scores = metrics.scores_of_centers(np.array(own), np.array(sizes, float), np.array([spreads[k, c] for c in range(k)]), inertia)
+        units = [[z * std + mean for z, std, mean in zip(center, sc.stds, sc.means)] for center in own]
+        out.append(ClusterCount(k, sizes, units, inertia, {"silhouette_score": silhouette[k], **scores}))
+    return out
 
 
 # ---------------------------------------------------------------- DBSCAN

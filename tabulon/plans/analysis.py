@@ -133,6 +133,20 @@ def kmeans_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compare_cluster_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer segmentations into 2 to 10 clusters side by side, with inertia and quality scores of each."""
+    found = clustering.compare_counts(read_table(spark, data_dir, "shoppers"), SEGMENT_FEATURES, range(2, 11))
+    ServiceLogs(spark).log_analyses(
+        [("shoppers", "kmeans", {"n_clusters": c.k, "columns": SEGMENT_FEATURES}, c.inertia, c.scores) for c in found]
+    )
+    rows = [(c.k, label, size, *center, c.inertia, *c.scores.values()) for c in found for label, (size, center) in enumerate(zip(c.sizes, c.centers))]
+    return spark.createDataFrame(
+        rows,
+        "k int, cluster int, size bigint, center_annual_income double, center_spending_score double, inertia double, "
+        "silhouette_score double, calinski_harabasz_score double, davies_bouldin_score double",
+    )
+
+
 def assign_to_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nearest of three given centres for every complete customer row."""
     return clustering.assign_to_centers(read_table(spark, data_dir, "shoppers"), SEGMENT_FEATURES, GIVEN_CENTERS, ["shopper_id"])

@@ -79,5 +79,9 @@ class ServiceLogs:
         self._append(self.spark.createDataFrame(row, UPLOADS_SCHEMA).coalesce(1), "uploads")
 
     def log_analysis(self, session_id: str, method: str, params: dict, inertia: float | None, metrics: dict) -> None:
-        row = [(uuid.uuid4().hex, session_id, method, json.dumps(params), inertia, json.dumps(metrics), _now())]
-        self._append(self.spark.createDataFrame(row, ANALYSIS_SCHEMA).coalesce(1), "analysis_runs")
+        self.log_analyses([(session_id, method, params, inertia, metrics)])
+
+    def log_analyses(self, runs: list[tuple[str, str, dict, float | None, dict]]) -> None:
+        """Append several runs (session_id, method, params, inertia, metrics) in one write."""
+        rows = [(uuid.uuid4().hex, session, method, json.dumps(params), inertia, json.dumps(metrics), _now()) for session, method, params, inertia, metrics in runs]
+        self._append(self.spark.createDataFrame(rows, ANALYSIS_SCHEMA).coalesce(1), "analysis_runs")

@@ -9,6 +9,7 @@ within the band. Letter case and the kind of white space do not matter.
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
 from functools import reduce
 
 import numpy as np
@@ -19,10 +20,12 @@ from pyspark.sql import functions as F
 #: Characters of benchmark text that are compared at a time; a larger benchmark takes several turns.
 BLOCK_CHARS = 4_000_000
 #: Characters of a document that are filtered at a time; longer ones are cut with overlaps.
-WINDOW = 1 << 20
+WINDOW = 1 << 16
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_BITS = 21
+#: Classes of characters that are counted before an alignment.
+_KINDS = 128
 
 
 def characters(text: str) -> np.ndarray:
@@ -75,6 +78,7 @@ class Benchmark:
         self.needed = sizes - q + 1 - self.budget * q
         self.width = self.budget + 1
         self.reach = int((sizes + 4 * self.width).max(initial=0)) + q
+        self.kinds = [np.bincount(x % _KINDS, minlength=_KINDS) for x in items]
         grams = [_grams(x, q) for x in items]
         flat = np.concatenate([*grams, np.zeros(0, np.uint64)])
         order = np.argsort(flat, kind="stable")
@@ -89,7 +93,7 @@ class Benchmark:
         points, found = characters(text), {}
         for begin in range(0, len(points), WINDOW):
             self._window(points, begin, min(len(points), begin + WINDOW + self.reach), found)
-        return [(item, *passage) for item, passages in sorted(found.items()) for passage in sorted(passages)]
+        return [(item, *passage) for item, passages in sorted(found.items()) for passage in passages]
 
     def _window(self, points: np.ndarray, begin: int, end: int, found: dict) -> None:
         grams = _grams(points[begin:end], self.q)
@@ -104,36 +108,45 @@ class Benchmark:
         item = self.item[posting]
         diagonal = np.repeat(hits, times) - self.at[posting] + begin + (1 << 32)
         band = (item << 40) | (diagonal // self.width[item])
-        bands, own, hits = np.unique(band, return_inverse=True, return_counts=True)
-        pair = hits + np.where(np.append(np.diff(bands) == 1, False), np.append(hits[1:], 0), 0)
+        order = np.argsort(band, kind="stable")
+        at = self.at[posting[order]]
+        bands, first, hits = np.unique(band[order], return_index=True, return_counts=True)
+        beside = np.append(np.diff(bands) == 1, False)
+        pair = hits + np.where(beside, np.append(hits[1:], 0), 0)
         for i in np.flatnonzero(pair >= self.needed[bands >> 40]):
             which, low = int(bands[i] >> 40), int(bands[i] & ((1 << 40) - 1)) * int(self.width[bands[i] >> 40]) - (1 << 32)
-            shared = np.unique(self.at[posting[(own == i) | (band == bands[i] + 1)]])
+            shared = np.unique(at[first[i] : first[i] + pair[i]])
             if len(shared) >= self.needed[which]:
-                self._verify(points, which, low, low + 2 * int(self.width[which]) - 1, found.setdefault(which, set()))
+                self._verify(points, which, low, low + 2 * int(self.width[which]) - 1, found.setdefault(which, []))
 
-    def _verify(self, points: np.ndarray, which: int, low: int, high: int, passages: set) -> None:
+    def _verify(self, points: np.ndarray, which: int, low: int, high: int, passages: list) -> None:
+        """Adds the passage that begins on these diagonals, if any; ``passages`` are in order."""
         item, budget = self.items[which], int(self.budget[which])
         low, high = low - budget, high + budget
-        if any(low <= start <= high for start, _, _ in passages):
+        after = bisect_left(passages, (low,))
+        if after < len(passages) and passages[after][0] <= high:
             return
         base = max(0, low)
         near = points[base : high + len(item)]
+        # every character of the item that the text has too rarely costs an edit
+        have = np.bincount(near % _KINDS, minlength=_KINDS)
+        if np.maximum(self.kinds[which] - have, 0).sum() > budget:
+            return
         verbatim = near.tobytes().find(item.tobytes())
         if verbatim >= 0 and verbatim % 4 == 0:
-            passages.add((base + verbatim // 4, base + verbatim // 4 + len(item), 0))
+            insort(passages, (base + verbatim // 4, base + verbatim // 4 + len(item), 0))
             return
         edits, end = align(item, near, low - base, high - base)
         if edits <= budget:
             _, size = align(item[::-1], near[:end][::-1], -budget, budget, fixed=True)
-            passages.add((base + end - size, base + end, edits))
+            insort(passages, (base + end - size, base + end, edits))
 
 
 def find_leaks(df: DataFrame, benchmark: DataFrame, text: str = "text", item_key: str = "item_id", item_text: str = "text", into: str = "leaks", q: int = 8, edit_rate: float = 0.1) -> DataFrame:
     """``df`` with an array column ``into`` of the benchmark passages in each text.
 
     Each has ``item``, ``start`` and ``end`` (characters) and ``edits``, at most ``edit_rate`` times the
-    item's length. Null and empty texts have none. Items that are null or shorter than ``q``
+    item's length. Null and empty texts have none, long ones are searched whole, and equal ones have equal passages. Items that are null or shorter than ``q``
     characters match nothing; repeated items are each reported. ``into`` must not be a column of ``df``.
     """
     kind = benchmark.schema[item_key].dataType.simpleString()

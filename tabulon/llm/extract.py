@@ -5,8 +5,8 @@ text. The scores of an element's children add up, and the element with the large
 the heart of the text. The least density on the way up from it to the body is the threshold by which
 all other blocks of the page are chosen, wherever they stand. If a chosen one lies in an ``article``
 element, or in a ``main`` element without articles, that element's short blocks stay too. Menus,
-adverts, comments and the like do not count, unless what looks like one holds the page's longest
-article or most of its text outside links: then it is a part of the layout.
+adverts, comments and the like do not count, unless what looks like one holds the page's article: then
+it is a part of the layout.
 """
 
 from __future__ import annotations
@@ -19,13 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?/][^>]*>""", re.S)
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'"<>])*+)>|<[!?/][^<>]*>""", re.S)
 _ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden|style)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 
 #: Elements without an end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not markup.
 _RAW = frozenset("script style textarea title xmp noembed noframes".split())
+#: Elements within elements that are told apart; deeper ones are taken as siblings, as browsers do.
+_DEPTH = 256
 #: Elements inside a line of text; all others begin a new block.
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements whose text is never part of an article.
@@ -39,20 +41,29 @@ _ASIDE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|promoted|recommended|related|replies|respond|share|sharing|sidebar|signup|social|sponsor|sponsored|subscribe|toolbar|widget)(?=$|[\s_-])",
     re.I,
 )
+#: Those of readers' comments, which are never the layout around an article.
+_COMMENT_WORDS = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|replies|respond)(?=$|[\s_-])", re.I)
+#: Characters outside marked parts that are taken for an article.
+_ENOUGH = 140
 #: An element that begins closes an open one of these, up to the nearest of the second set.
 _CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "option": ({"option"}, {"select"})}
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "children", "aside", "doubtful", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "depth", "children", "aside", "doubtful", "comments", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str, parent: _Element | None, aside: bool, doubtful: bool = False):
-        self.tag, self.parent, self.aside, self.doubtful = tag, parent, aside, doubtful
+    def __init__(self, tag: str, parent: _Element | None, aside: bool, doubtful: bool = False, comments: bool = False):
+        self.tag, self.parent, self.aside, self.doubtful, self.comments = tag, parent, aside, doubtful, comments
+        self.depth = parent.depth + 1 if parent else 0
         self.children, self.parts = [], []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
 
+def _looks_like_comments(attributes: str) -> bool:
+    return any(name.lower() in ("class", "id") and _COMMENT_WORDS.search(value.strip("\"'")) for name, value in _ATTRIBUTE.findall(attributes))
+
+
 def _looks_aside(tag: str, attributes: str, parent: _Element) -> bool:
     if tag in _ASIDE:
         return True
@@ -104,13 +115,14 @@ def parse(page: str) -> _Element:
                 at = up.parent
                 break
             up = up.parent
-        node = _Element(tag, at, at.aside or tag in _NEVER, _looks_aside(tag, token[3], at))
+        doubtful = _looks_aside(tag, token[3], at)
+        node = _Element(tag, at, at.aside or tag in _NEVER, doubtful, doubtful and _looks_like_comments(token[3]))
         at.children.append(node)
         at.parts.append(node)
         if tag in _RAW:
             end = re.compile(rf"</{tag}\b[^>]*>", re.I).search(page, done)
             done = end.end() if end else size
-        elif tag not in _VOID and not token[3].endswith("/"):
+        elif tag not in _VOID and not token[3].endswith("/") and node.depth < _DEPTH:
             at = node
     return root
 
@@ -124,23 +136,41 @@ def _below(root: _Element) -> list[_Element]:
 
 
 def _set_aside(root: _Element) -> None:
-    """Sets aside what looks like a menu, an advert and so on, but not the longest article or most of the text.
+    """Sets aside what looks like a menu, an advert, comments and so on.
 
-    Beside an article, a single block is no layout, however long its text is.
+    Of such parts only those around an article stay: around the longest ``article`` (or ``main``) element that lies in
+    the fewest of them, and in no comments. On a page without one, the part with the most text stays if hardly any text lies outside all of them, and
+    the parts within it are judged in the same way.
     """
-    order, unlinked = _below(root), {}
-    for node in reversed(order):
-        own = sum(len(p.strip()) if isinstance(p, str) else unlinked.get(p, 0) for p in node.parts)
-        unlinked[node] = 0 if node.tag == "a" else own
-    articles = [n for n in order if n.tag == "article"] or [n for n in order if n.tag == "main"]
-    up, around = max(articles, key=unlinked.get, default=None), set()
-    while up:
-        around.add(up)
-        up = up.parent
+    order, unlinked, free, marks, replies = _below(root), {}, {}, {None: 0}, {None: False}
     for node in order:
-        if node.doubtful and node not in around:
-            layout = not articles or any(c.tag not in _INLINE and c.tag not in _VOID for c in node.children)
-            node.aside = not layout or 2 * unlinked[node] <= unlinked[root]
+        marks[node], replies[node] = marks[node.parent] + node.doubtful, replies[node.parent] or node.comments
+    for node in reversed(order):
+        text = sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+        inner = [p for p in node.parts if not isinstance(p, str) and not p.aside]
+        unlinked[node] = 0 if node.tag == "a" else text + sum(unlinked[p] for p in inner)
+        free[node] = 0 if node.tag == "a" else text + sum(free[p] for p in inner if not p.doubtful)
+    articles = [n for n in order if n.tag == "article" and not replies[n]] or [n for n in order if n.tag == "main" and not replies[n]]
+    if articles:
+        up, around = min(articles, key=lambda node: (marks[node], -unlinked[node])), set()
+        while up:
+            around.add(up)
+            up = up.parent
+        for node in order:
+            node.aside = node.doubtful and node not in around
+        return
+    scopes = [root]
+    for scope in scopes:
+        marked, inner = [], [scope]
+        for node in inner:
+            for child in node.children:
+                if not child.aside:
+                    (marked if child.doubtful else inner).append(child)
+        most = max(marked, key=lambda node: (not node.comments, unlinked[node]), default=None)
+        for node in marked:
+            node.aside = node is not most or free[scope] >= _ENOUGH and (node.comments or unlinked[node] < 10 * free[scope])
+            if not node.aside:
+                scopes.append(node)
 
 
 def _measure(root: _Element) -> list[_Element]:
@@ -225,7 +255,7 @@ def main_text(page: str) -> str:
 def extract(df: DataFrame, html_column: str = "html", into: str = "text") -> DataFrame:
     """``df`` with the main text of each page; a null or empty page gives an empty text.
 
-    Character references are decoded, white space within and between blocks is one blank, and
+    Equal pages give equal texts, and long ones are read whole, in time that grows with their length. Character references are decoded, white space within and between blocks is one blank, and
     nothing else of the article is changed or left out. ``into`` must not be a column of ``df``.
     """
 

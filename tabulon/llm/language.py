@@ -114,13 +114,13 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str =
 
     At most about ``sample_chars`` characters of each language are counted, in whole texts
     chosen by a hash of ``key``; the grams of that bounded sample are what reaches the driver.
-    Rows with a null text or language are left out. Raises ValueError if none is left.
+    Rows with a null text or language are left out. If none is left, no text has a known language.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang"), F.col(key).alias("key")).where("text IS NOT NULL AND lang IS NOT NULL")
     sizes = {r["lang"]: (r["chars"], r["n"]) for r in rows.groupBy("lang").agg(F.sum(F.length("text")).alias("chars"), F.count("*").alias("n")).collect()}
     sizes = {k: v for k, v in sizes.items() if v[0]}
     if not sizes:
-        raise ValueError("no labelled text to learn a language from")
+        return ContextTrees([], np.zeros(256, np.int64), [], [], [], np.zeros(0))
     share = F.create_map(*[F.lit(x) for k, (chars, _) in sizes.items() for x in (k, min(1.0, sample_chars / chars))])
     sample = rows.where(F.pmod(F.xxhash64("key"), F.lit(1 << 20)) < share[F.col("lang")] * (1 << 20)).select("text", "lang")
     counts = sample.mapInArrow(_gram_counts(order), "lang string, size int, gram long, n long").groupBy("lang", "size", "gram").agg(F.sum("n").alias("n"))
@@ -172,8 +172,12 @@ def identify(df: DataFrame, trees: ContextTrees, text: str = "text", into: str =
     ``lang`` has the shortest code for the language's name (its share of the labelled texts)
     and the whole text; ties go to the first name. ``score`` is that language's posterior
     probability. A text that is null or has no letter gets ``und``, score 0 and a null
-    ``bits_per_byte``. All columns of ``df`` stay; ``into`` must not be one of them.
+    ``bits_per_byte``, like every text if ``trees`` know no language. Long texts are scored whole, in
+    stretches. All rows and columns of ``df`` stay; ``into`` must not be one of them.
     """
+    none = F.struct(F.lit("und").alias("lang"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("bits_per_byte"))
+    if not trees.languages:
+        return df.withColumn(into, none)
     shared = df.sparkSession.sparkContext.broadcast(vars(trees))
 
     @F.arrow_udf("lang string, score double, bits_per_byte double")
@@ -191,6 +195,5 @@ def identify(df: DataFrame, trees: ContextTrees, text: str = "text", into: str =
         )
 
     letters = free_name(df, "_letters")
-    none = F.struct(F.lit("und").alias("lang"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("bits_per_byte"))
     marked = df.withColumn(letters, F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))).withColumn(into, score(F.col(text)))
     return marked.withColumn(into, F.when(F.col(letters), F.col(into)).otherwise(none)).drop(letters)

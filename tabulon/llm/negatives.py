@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tabulon.llm.columns import saved
-from tabulon.llm.vectors import inner_products, is_finite, matrix, whole, widest
+from tabulon.llm.vectors import inner_products, is_finite, matrix, packed, whole, widest
 
 #: Rows in one shard of the table, and anchors that meet a shard at a time.
 SHARD, ANCHORS = 4_096, 1_024
@@ -71,18 +71,11 @@ def _search(best, k: int):
     return search
 
 
-def _packed(rows: DataFrame, by: str, parts: int, names: str) -> DataFrame:
-    """Rows dealt over ``parts`` groups by their id, each group one row of arrays; equal rows count as one."""
-    dealt = rows.withColumn(by, F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")).repartition(parts, by)
-    groups = dealt.groupBy(by).agg(F.collect_set(F.struct(*rows.columns)).alias("rows"))
-    return groups.select(by, *[F.col(f"rows.{column}").alias(f"{names}_{column}") for column in rows.columns])
-
-
 def _best(rows: DataFrame, anchors: DataFrame, sizes: tuple[int, int], best, k: int) -> DataFrame:
     """What ``best`` finds in all shards: the ``k`` highest scores of each anchor and slot."""
     shards, blocks = max(1, -(-sizes[0] // SHARD)), max(1, -(-sizes[1] // ANCHORS))
-    table = _packed(rows.select("id", "label", "x"), "shard", shards, "row")
-    asked = _packed(anchors, "block", blocks, "anchor").withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    table = packed(rows.select("id", "label", "x"), "shard", shards, "row")
+    asked = packed(anchors, "block", blocks, "anchor").withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     met = table.join(asked, "shard").select("row_id", "row_label", "row_x", "anchor_id", "anchor_label", "anchor_x", "anchor_limits")
     found = met.mapInArrow(_search(best, k), "anchor long, slot long, score long, id long")
     place = F.row_number().over(Window.partitionBy("anchor", "slot").orderBy(F.desc("score"), "id"))

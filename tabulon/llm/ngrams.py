@@ -33,7 +33,7 @@ def backoff_scores(df: DataFrame, text: str = "text", order: int = 3, min_count:
     ``order`` words; a ``min_count`` above 1 treats rarer n-grams of two or more words as unseen. A text without words, or a null one, has the score 0.
     ``df`` must have neither column.
     """
-    row, words = free_name(df, "_row"), free_name(df, "_words")
+    row, words, mean, lost = (free_name(df, name) for name in ("_row", "_words", "_mean", "_given_up"))
     rows = df.withColumn(row, F.xxhash64(*[F.col(c) for c, kind in df.dtypes if not kind.startswith("map")]))
     rows = rows.withColumn(words, F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), lambda w: w != ""))
     gains, shorter, seen = None, None, None
@@ -53,8 +53,8 @@ def backoff_scores(df: DataFrame, text: str = "text", order: int = 3, min_count:
         part = part.select("row", "gain", F.when(F.lit(size == 1), F.col("n")).otherwise(0).alias("n"))
         gains = part if gains is None else gains.unionByName(part)
         seen = shorter = table
-    scores = gains.groupBy(F.col("row").alias(row)).agg((F.sum("gain") / F.sum("n")).alias("_mean"))
+    scores = gains.groupBy(F.col("row").alias(row)).agg((F.sum("gain") / F.sum("n")).alias(mean))
     n, given_up = F.size(words), sum((F.greatest(F.size(words) - k, F.lit(0)) for k in range(1, order)), F.lit(0))
-    counted = rows.select(*df.columns, row, n.alias("n_words"), given_up.alias("_given_up"))
-    total = F.coalesce(F.col("_mean") * F.col("n_words"), F.lit(0.0)) + F.col("_given_up") * math.log(backoff)
+    counted = rows.select(*df.columns, row, n.alias("n_words"), given_up.alias(lost))
+    total = F.coalesce(F.col(mean) * F.col("n_words"), F.lit(0.0)) + F.col(lost) * math.log(backoff)
     return counted.join(scores, row, "left").select(*df.columns, "n_words", total.alias("log_score"))

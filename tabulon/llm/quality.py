@@ -87,7 +87,7 @@ def _numbers(columns: list[pa.Array], n: int) -> np.ndarray:
 def fit(labelled: DataFrame, text: str = "text", label: str = "label", numbers: tuple[str, ...] = ()) -> FactorisationMachine:
     """A machine from rows with a 0/1 ``label``; null labels are left out.
 
-    The features of all rows come to the driver, so pass a bounded sample. Raises ValueError if it is empty.
+    The features of all rows come to the driver, so pass a bounded sample. Without a row every text scores 0.5.
     """
 
     @F.arrow_udf("binary")
@@ -96,12 +96,13 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label", numbers:
 
     rows = labelled.where(F.col(label).isNotNull()).select(rows_of(F.col(text), *map(F.col, numbers)).alias("x"), F.col(label).alias("y")).collect()
     if not rows:
-        raise ValueError("no labelled text to learn from")
+        width = BUCKETS + STATISTICS + len(numbers)
+        return FactorisationMachine(*(np.full(size, value, np.float32) for size, value in ((width, 0), (width, 1), (1, 0), (width, 0), ((width, 1), 0))))
     return train(np.stack([np.frombuffer(r["x"], np.float32) for r in rows]), np.array([r["y"] for r in rows], np.float32))
 
 
 def score(df: DataFrame, model: FactorisationMachine, text: str = "text", numbers: tuple[str, ...] = (), into: str = "score") -> DataFrame:
-    """``df`` with the probability of label 1 for each whole text, empty and null ones too.
+    """``df`` with the probability of label 1 for each whole text, empty and null ones too; equal texts score alike.
 
     ``numbers`` are the metadata columns that the model was fitted with; ``into`` must not be a column of ``df``.
     """

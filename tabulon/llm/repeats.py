@@ -32,7 +32,7 @@ from pyspark.sql.types import BinaryType
 from tabulon.llm.columns import free_name, saved, text_bytes
 
 #: Bytes of text sampled at a time; only a longer text is cut.
-WINDOW = 1 << 22
+WINDOW = 1 << 20
 #: Size of the bitmaps that keep texts without a match out of joins.
 FILTER_BITS = 1 << 26
 _RUN = "row long, first int, last int, suffix int, name long, run long"
@@ -83,7 +83,7 @@ def sampled_runs(data: np.ndarray, offsets: np.ndarray, length: int):
         yield text[fresh], starts[fresh], starts[np.append(fresh[1:], len(starts)) - 1], suffix[fresh]
 
 
-def _hashes(data: bytes, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def _hashes(data: bytes | memoryview, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
     digest = xxhash.xxh3_64_intdigest
     return np.array([digest(data[a:b]) for a, b in zip(begins.tolist(), ends.tolist())], np.uint64).view(np.int64)
 
@@ -92,7 +92,7 @@ def _find_runs(length: int):
     def find(batches):
         for batch in batches:
             data, offsets = text_bytes(batch.column(1))
-            raw, keys = data.tobytes(), batch.column(0).to_numpy()
+            raw, keys = memoryview(data), batch.column(0).to_numpy()
             for text, first, last, suffix in sampled_runs(data, offsets, length):
                 name = _hashes(raw, suffix, suffix + length - length * 3 // 4 + 1)
                 run = _hashes(raw, first, last + length)

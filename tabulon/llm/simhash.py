@@ -99,7 +99,9 @@ def close_links(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("max_bits must lie between 0 and 3")
-    rows, found = fingerprints.select("fp", F.lit(0).cast("long").alias("key"), F.lit(0).alias("low")), None
+    # each row becomes 64 below, so the few bytes of all fingerprints are dealt over all tasks first
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows, found = fingerprints.repartition(tasks, "fp").select("fp", F.lit(0).cast("long").alias("key"), F.lit(0).alias("low")), None
     for width in (64, 32, 16):
         rows = _variants(rows, width)
         groups = saved(rows.groupBy("key").agg(F.count("*").alias("n"), F.min("fp").alias("a"), F.max("fp").alias("b")).where("n > 1"))

@@ -168,10 +168,13 @@ class BlankTokenizer:
         coded = lists.flatten().dictionary_encode()
         if len(self.words) > CACHE:
             self._forget()
-        new = coded.dictionary.filter(pc.invert(pc.is_in(coded.dictionary, self.words)))
-        if len(new):
-            self._learn(new)
-        known = np.asarray(pc.index_in(coded.dictionary, self.words))[np.asarray(coded.indices)]
+        places, n = pc.index_in(coded.dictionary, self.words), len(self.words)
+        new = np.asarray(places.is_null())
+        places = np.asarray(places.fill_null(0)).copy()
+        if new.any():
+            self._learn(coded.dictionary.filter(pa.array(new)))
+            places[new] = np.arange(n, len(self.words))
+        known = places[np.asarray(coded.indices)]
         begins, sizes = self.ends[known], self.ends[known + 1] - self.ends[known]
 
         # the first word of a text follows no blank, and a text with odd blanks is tokenized as a whole

@@ -15,8 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tabulon.llm.vectors import inner_products, is_finite, matrix, packed, whole, widest
+
 #: Vectors in one shard of the index, and queries that meet a shard at a time.
-SHARD, QUERIES = 16_384, 2_048
+SHARD, QUERIES = 4_096, 2_048
 
 
 class ImpactIndex:
@@ -26,80 +28,71 @@ class ImpactIndex:
         self.ids, self.vectors = ids, vectors
         self.order = np.argsort(vectors, axis=0, kind="stable").T.copy()
         self.values = np.take_along_axis(vectors.T, self.order, axis=1)
+        self.largest = np.abs(self.values[:, [0, -1]].astype(float)).max(axis=1)
 
     def best(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the ``k`` best vectors but ``own``; ties go to the smaller id."""
+        asked, kind = query, np.int64
+        if np.abs(query.astype(float)) @ self.largest >= 2.0**60:
+            kind = object  # sums may need more than 64 bits
+        query, values = query.astype(kind), self.values.astype(kind, copy=False)
         used = np.flatnonzero(query)
-        floors = np.where(query >= 0, self.values[:, 0], self.values[:, -1])
-        most = query * np.where(query >= 0, self.values[:, -1], self.values[:, 0]) - query * floors
+        floors = np.where(query >= 0, values[:, 0], values[:, -1])
+        most = query * np.where(query >= 0, values[:, -1], values[:, 0]) - query * floors
         begin, end = np.zeros(len(query), int), np.full(len(query), len(self.ids))
-        scores, impact = np.zeros(len(self.ids), np.int64), int(most.max())
+        scores, impact = np.zeros(len(self.ids), kind), int(most.max())
         wanted, possible = min(k + 1, len(self.ids)), np.arange(len(self.ids))
         while impact:
             impact //= 2
             for j in used[most[used] > impact].tolist():
                 weight, floor = int(query[j]), int(floors[j])
                 if weight > 0:
-                    cut = int(np.searchsorted(self.values[j], floor + impact // weight, "right"))
+                    cut = int(np.searchsorted(values[j], floor + impact // weight, "right"))
                     segment, end[j] = slice(cut, end[j]), cut
                 else:
-                    cut = int(np.searchsorted(self.values[j], floor - impact // -weight, "left"))
+                    cut = int(np.searchsorted(values[j], floor - impact // -weight, "left"))
                     segment, begin[j] = slice(begin[j], cut), cut
-                scores[self.order[j, segment]] += weight * (self.values[j, segment] - floor)
+                scores[self.order[j, segment]] += weight * (values[j, segment] - floor)
             coming = int(np.minimum(most, impact).sum())
             if 4 * coming < most.sum():
-                bar = np.partition(scores, len(scores) - wanted)[len(scores) - wanted]
+                bar = (np.sort(scores) if kind is object else np.partition(scores, len(scores) - wanted))[len(scores) - wanted]
                 possible = np.flatnonzero(scores + coming >= bar)
                 if len(possible) <= max(64, len(self.ids) // 64):
                     break
         possible = possible[self.ids[possible] != own]
-        exact = self.vectors[possible] @ query
+        exact = inner_products(asked[None], self.vectors[possible])[0]
         top = np.lexsort((self.ids[possible], -exact))[:k]
         return self.ids[possible][top], exact[top]
 
 
-def _packed(df: DataFrame, group, names: tuple[str, str, str]) -> DataFrame:
-    ids, vectors, by = names
-    return df.groupBy(group.alias(by)).agg(F.collect_set(F.struct("id", "vector")).alias("_rows")).select(by, F.col("_rows.id").alias(ids), F.col("_rows.vector").alias(vectors))
-
-
 def nearest(df: DataFrame, is_query, key: str = "vec_id", vector: str = "embedding", k: int = 5, scale: int = 256) -> DataFrame:
     """The ``k`` vectors with the highest inner product for every row where ``is_query`` holds.
 
     Components x count as floor(scale * x). Vectors that are null or hold a null or non-finite
-    component take no part; a missing component at the end counts as 0. Returns ``query_id``,
+    component take no part; a missing component at the end counts as 0. A score beyond 64 bits counts as the largest or
+    smallest such number. Returns ``query_id``,
     ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the smaller id. Rows with equal key and
     vector count as one, which asks if any of them does. Keys are else expected to be unique. Every
     shard of the index meets the queries in blocks and returns its best ``k`` for each.
     """
-    whole = F.transform(F.col(vector), lambda x: F.floor(x.cast("double") * scale).cast("int"))
-    fit = F.col(vector).isNotNull() & F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    rows = df.where(fit & F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), whole.alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
+    rows = df.where(is_finite(vector) & F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), whole(vector, scale).alias("x"), F.coalesce(is_query, F.lit(False)).alias("asks"))
     n, asked = rows.agg(F.count("*"), F.count_if("asks")).first()
     shards, blocks = max(1, -(-n // SHARD)), max(1, -(-asked // QUERIES))
-    index = _packed(rows, F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"), ("ids", "vectors", "shard"))
-    asks = _packed(rows.where("asks"), F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"), ("query_ids", "queries", "block"))
-    met = asks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).join(index, "shard").select("ids", "vectors", "query_ids", "queries")
+    index, asks = packed(rows.select("id", "x"), "shard", shards, "row"), packed(rows.where("asks").select("id", "x"), "block", blocks, "query")
+    met = index.join(asks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))), "shard").select("row_id", "row_x", "query_id", "query_x")
     found = met.mapInArrow(_search(k), "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _matrix(lists: pa.Array, width: int) -> np.ndarray:
-    sizes = np.diff(lists.offsets.to_numpy())
-    out = np.zeros((len(sizes), width), np.int64)
-    out[np.arange(width) < sizes[:, None]] = lists.flatten().to_numpy(zero_copy_only=False)
-    return out
-
-
 def _search(k: int):
     def search(batches):
         for batch in batches:
             for row in range(len(batch)):
                 ids, vectors, query_ids, queries = (c[row].values for c in batch.columns)
-                width = max([1, *(int(np.diff(x.offsets.to_numpy()).max(initial=0)) for x in (vectors, queries))])
-                index = ImpactIndex(ids.to_numpy(), _matrix(vectors, width))
-                for query_id, query in zip(query_ids.to_pylist(), _matrix(queries, width)):
+                width = widest(vectors, queries)
+                index = ImpactIndex(ids.to_numpy(), matrix(vectors, width))
+                for query_id, query in zip(query_ids.to_pylist(), matrix(queries, width)):
                     found, scores = index.best(query, query_id, k)
                     yield pa.RecordBatch.from_pydict({"query_id": np.full(len(found), query_id), "vec_id": found, "score": scores})
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Sums of whole numbers up to this size are exact in double precision.
@@ -51,3 +51,13 @@ def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     for i, j in np.argwhere(np.abs(np.abs(near) - 2.0**63) <= slack):
         exact[i, j] = min(max(sum(a * b for a, b in zip(left[i].tolist(), right[j].tolist())), _LOW), _HIGH)
     return exact
+
+
+def packed(rows: DataFrame, by: str, parts: int, names: str) -> DataFrame:
+    """Rows dealt over ``parts`` groups by their ``id``, each group one row of arrays; equal rows count as one.
+
+    Returns ``by`` and a column ``<names>_<column>`` for each column.
+    """
+    dealt = rows.withColumn(by, F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")).repartition(parts, by)
+    groups = dealt.groupBy(by).agg(F.collect_set(F.struct(*rows.columns)).alias("rows"))
+    return groups.select(by, *[F.col(f"rows.{column}").alias(f"{names}_{column}") for column in rows.columns])

@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before it kept, as ``(spark, docs, folder)``, and returns what it
 keeps. ``run`` applies them in order to the ``documents`` table of a folder and writes each result as
-Parquet in the shared work folder before the next stage reads it.
+Parquet in the shared work folder before the next stage reads it. Null texts count as empty, which the first stage
+drops; repeated rows are near-duplicates with equal ids and stay together; further columns pass through all stages but the last.
 """
 
 from __future__ import annotations
@@ -13,13 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.llm import decontaminate, language, packing, repeats, simhash
+from tabulon.llm.columns import free_name
 from tabulon.session import fresh_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops texts without a letter, and those that no language's model codes in fewer bits than they have."""
-    found = language.identify(docs, language.fit(docs), into="_language")
-    return found.where("_language.lang <> 'und' AND _language.bits_per_byte < 8").select(docs.columns)
+    into = free_name(docs, "_language")
+    found = language.identify(docs, language.fit(docs), into=into)
+    return found.where(f"{into}.lang <> 'und' AND {into}.bits_per_byte < 8").select(docs.columns)
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,8 +38,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that hold a passage of the ``benchmark`` table."""
-    found = decontaminate.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), into="_leaks")
-    return found.where(F.size("_leaks") == 0).select(docs.columns)
+    into = free_name(docs, "_leaks")
+    found = decontaminate.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), into=into)
+    return found.where(F.size(into) == 0).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -25,6 +25,8 @@ from tabulon.llm.components import connected_components
 BLOCK = 1 << 15
 #: Fingerprints with an equal variant that are compared directly; more are cut again.
 GROUP = 4096
+#: Fingerprints that one task files under their variants.
+SPREAD = 16_384
 
 
 def fingerprint(text: bytes, words: int = 3, seed: int = 42) -> int:
@@ -99,8 +101,8 @@ def close_links(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
     """
     if not 0 <= max_bits <= 3:
         raise ValueError("max_bits must lie between 0 and 3")
-    # each row becomes 64 below, so the few bytes of all fingerprints are dealt over all tasks first
-    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # each row becomes 64 below, so the few bytes of all fingerprints are dealt over many tasks first
+    tasks = -(-fingerprints.count() // SPREAD) or 1
     rows, found = fingerprints.repartition(tasks, "fp").select("fp", F.lit(0).cast("long").alias("key"), F.lit(0).alias("low")), None
     for width in (64, 32, 16):
         rows = _variants(rows, width)

@@ -16,7 +16,7 @@ from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -24,7 +24,7 @@ from pyspark.sql.window import Window
 from tabulon.llm.columns import saved
 
 #: Distinct words whose token ids a worker keeps, and twice as many runs of letters; it then starts afresh.
-CACHE = 100_000
+CACHE = 250_000
 #: Punctuation that, after letters, is tokenized apart from them.
 TAIL = '!"#$%&()*+,-./:;<=>?@[]^_`{|}~'
 #: Control characters that str.split takes for white space and tokenizers do not.
@@ -90,13 +90,11 @@ class WordTokenizer:
         return [b"".join(map(known, own)) if own else self.encode([text])[0] for own, text in zip(words, texts)]
 
 
-def _cut(path: str, capacity: int, end_id: int, kept: Broadcast):
+def _cut(path: str, capacity: int, end_id: int):
     end = np.array([end_id], "<u4").tobytes()
 
     def pieces(batches):
-        if not kept.value:
-            kept.value.append(WordTokenizer(path))
-        coder = kept.value[0]
+        coder = WordTokenizer(path)
         part, seen = TaskContext.get().partitionId(), defaultdict(int)
         for batch in batches:
             for at in range(0, len(batch), 500):
@@ -184,8 +182,7 @@ def pack(df: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text",
     """
     kind = df.schema[key].dataType.simpleString()
     rows = df.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    kept = df.sparkSession.sparkContext.broadcast([])  # each worker's tokenizer, kept from task to task
-    pieces = saved(rows.mapInArrow(_cut(tokenizer, capacity, end_id, kept), _PIECE.format(key=kind)))
+    pieces = saved(rows.mapInArrow(_cut(tokenizer, capacity, end_id), _PIECE.format(key=kind)))
     counts = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     before = F.coalesce(F.sum("n").over(Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     first = counts.select("length", "part", before.alias("before"))

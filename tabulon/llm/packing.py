@@ -24,7 +24,7 @@ from pyspark.sql.window import Window
 from tabulon.llm.columns import saved
 
 #: Distinct words whose token ids a worker keeps, and twice as many runs of letters; it then starts afresh.
-CACHE = 250_000
+CACHE = 100_000
 #: Punctuation that, after letters, is tokenized apart from them.
 TAIL = '!"#$%&()*+,-./:;<=>?@[]^_`{|}~'
 #: Control characters that str.split takes for white space and tokenizers do not.

@@ -17,7 +17,6 @@ import io
 import json
 import posixpath
 import uuid
-import zlib
 
 import numpy as np
 import pyarrow as pa

@@ -9,6 +9,7 @@ piece by its length and its number among the pieces of that length.
 
 from __future__ import annotations
 
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
@@ -16,6 +17,7 @@ from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,71 +25,92 @@ from pyspark.sql.window import Window
 
 from tabulon.llm.columns import saved
 
-#: Distinct words whose token ids a worker keeps, and twice as many runs of letters; it then starts afresh.
-CACHE = 100_000
+#: Different parts of words whose token ids a task keeps; it then starts afresh.
+CACHE = 400_000
 #: Punctuation that, after letters, is tokenized apart from them.
 TAIL = '!"#$%&()*+,-./:;<=>?@[]^_`{|}~'
+#: A word of letters, with the punctuation after them.
+PLAIN_WORD = rf"^(?P<run>\pL+)(?P<tail>[{re.escape(TAIL)}]*)$"
 #: Control characters that str.split takes for white space and tokenizers do not.
 ODD_SPACES = ("\x1c", "\x1d", "\x1e", "\x1f")
 
 _PIECE = "key {key}, piece int, start long, length long, ids_crc32 long, part int, nth long"
 
 
+def _picked(flat: np.ndarray, lengths: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The items ``which`` of those that lie one after another in ``flat``, laid out likewise, and their lengths."""
+    own = lengths[which]
+    shift = (np.cumsum(lengths) - lengths)[which] - (np.cumsum(own) - own)
+    return flat[np.repeat(shift, own) + np.arange(own.sum())], own
+
+
 class WordTokenizer:
     """Token ids of texts under a tokenizer that parts text at white space, and letters from other characters.
 
-    Each distinct word is put together once from its letters and the punctuation after them, and each
-    distinct run of letters is tokenized once, many at a time.
+    Texts are cut into words, and the different words into letters and the punctuation after them. Each different
+    part is tokenized once, many at a time; the ids of words and texts are then put together as arrays.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.words, self.letters, self.tails = Tokenizer.from_file(path), {}, {}, {"": b""}
+        self.tokenizer = Tokenizer.from_file(path)
         vocabulary = self.tokenizer.get_vocab()
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[n for piece, n in vocabulary.items() if piece.endswith("</w>")]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.parts, self.flat, self.lengths = pa.array([], pa.string()), np.zeros(0, "<u4"), np.zeros(0, np.int64)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text, as little-endian unsigned 32-bit integers."""
+        """The ids of each text, as little-endian unsigned 32-bit integers, from the tokenizer alone."""
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn_letters(self, runs: list[str]) -> None:
-        for at in range(0, len(runs), 5_000):
-            some = runs[at : at + 5_000]
-            ids = self.encode([" ".join(some)])[0]
-            cuts = (np.flatnonzero(self.ends[np.frombuffer(ids, "<u4")]) + 1) * 4
-            if len(cuts) == len(some):
-                cuts = cuts.tolist()
-                self.letters.update(zip(some, (ids[a:b] for a, b in zip([0, *cuts], cuts))))
-            else:
-                self.letters.update(zip(some, self.encode(some)))
-
-    def learn(self, words: set[str]) -> None:
-        """Makes the ids of ``words`` known."""
-        if len(self.words) > CACHE:
-            self.words = {}
-        if len(self.letters) > 2 * CACHE:
-            self.letters = {}
-        plain, other = [], []
-        for word in words - self.words.keys():
-            run = word.rstrip(TAIL)
-            if run.isalpha() and (run.isascii() or normalize("NFC", run).lower().isalpha()):
-                plain.append((word, run.lower() if run.isascii() else run, word[len(run) :]))
-            else:
-                other.append(word)
-        self._learn_letters(list({run for _, run, _ in plain} - self.letters.keys()))
-        tails = list({tail for _, _, tail in plain} - self.tails.keys())
-        self.tails.update(zip(tails, self.encode(tails)))
-        self.words.update((word, self.letters[run] + self.tails[tail]) for word, run, tail in plain)
-        self.words.update(zip(other, self.encode(other)))
+    def _encode_flat(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, one after another, and how many each has."""
+        ids = self.encode(texts)
+        return np.frombuffer(b"".join(ids), "<u4"), np.array([len(i) // 4 for i in ids], np.int64)
+
+    def _encode_letters(self, runs: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        flat, _ = self._encode_flat([" ".join(runs)])
+        cuts = np.flatnonzero(self.ends[flat]) + 1
+        return (flat, np.diff(cuts, prepend=0)) if len(cuts) == len(runs) else self._encode_flat(runs)
+
+    def _places(self, parts: pa.StringArray) -> np.ndarray:
+        """Where each part lies among the known ones; those not yet known are tokenized first."""
+        new = parts.filter(pc.is_null(pc.index_in(parts, self.parts))).unique()
+        letters = pc.match_substring_regex(new, r"^\pL+$")
+        runs, others = new.filter(letters), new.filter(pc.invert(letters))
+        found = [self._encode_letters(runs[at : at + 5_000].to_pylist()) for at in range(0, len(runs), 5_000)]
+        found.append(self._encode_flat(others.to_pylist()))
+        self.parts = pa.concat_arrays([self.parts, runs, others])
+        self.flat = np.concatenate([self.flat, *(flat for flat, _ in found)])
+        self.lengths = np.concatenate([self.lengths, *(lengths for _, lengths in found)])
+        return pc.index_in(parts, self.parts).to_numpy()
+
+    def _words(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of different words, one after another, and how many each has."""
+        if len(self.parts) > CACHE:
+            self._forget()
+        cut = pc.extract_regex(words, PLAIN_WORD)
+        run, tail = pc.struct_field(cut, "run"), pc.struct_field(cut, "tail")
+        # letters that a tokenizer may take apart, as their small forms hold marks
+        unusual = np.flatnonzero(pc.invert(pc.string_is_ascii(run)).fill_null(False).to_numpy(zero_copy_only=False))
+        whole = pc.is_null(cut).to_numpy(zero_copy_only=False).copy()
+        whole[[at for at, r in zip(unusual, run.take(pa.array(unusual)).to_pylist()) if not normalize("NFC", r).lower().isalpha()]] = True
+        places = self._places(pa.concat_arrays([pc.if_else(pa.array(whole), words, pc.ascii_lower(run)), pc.if_else(pa.array(whole), "", tail)]))
+        flat, lengths = _picked(self.flat, self.lengths, places.reshape(2, -1).T.ravel())
+        return flat, lengths.reshape(-1, 2).sum(axis=1)
 
     def ids(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as ``encode`` gives them."""
-        words = [[] if any(c in t for c in ODD_SPACES) else t.split() for t in texts]
-        self.learn(set().union(*words))
-        known = self.words.__getitem__
-        return [b"".join(map(known, own)) if own else self.encode([text])[0] for own, text in zip(words, texts)]
+        odd = [any(c in text for c in ODD_SPACES) for text in texts]
+        words = pc.utf8_split_whitespace(pa.array(["" if o else text for o, text in zip(odd, texts)], pa.string()))
+        coded = words.flatten().dictionary_encode()
+        flat, lengths = _picked(*self._words(coded.dictionary), coded.indices.to_numpy())
+        ends = np.concatenate([[0], np.cumsum(lengths)])[words.offsets.to_numpy()]
+        return [self.encode([text])[0] if o else flat[a:b].tobytes() for o, text, a, b in zip(odd, texts, ends, ends[1:])]
 
 
 def _cut(path: str, capacity: int, end_id: int):

@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -101,6 +102,21 @@ def test_packing_places_every_token_once(docs):
         assert sum(r.length for r in placed if r.doc_id == key) == len(coder.encode([text or ""])[0]) // 4 + 1
 
 
+def test_packed_ids_equal_the_plain_tokenizer(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # made-up texts of letters, marks and blanks that tokenizers treat in special ways
+    signs, draw = "aZ\u0130\u00df\u1e9e\u00e9E\u03a3\u03c2'\u2019-.,!?09 \n\t\x85\u200b\u3000 \x1c\x00\u4e2d\u304b\ud55c\U0001f642\u0308\u01c5\u02b0_", random.Random(5)
+    texts = ["".join(draw.choices(signs, k=draw.randint(0, 40))) for _ in range(3_000)]
+    coder = packing.WordTokenizer(path)
+    plain = coder.encode(texts)
+    assert coder.ids(texts[:1_000]) + coder.ids(texts[1_000:]) == plain
+    placed = packing.pack(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), path, capacity=32).collect()
+    ids = [own + (1).to_bytes(4, "little") for own in plain]
+    assert {(r.doc_id, r.piece): (r.start, r.length, r.ids_crc32) for r in placed} == {
+        (key, at // 128): (at // 4, len(own[at : at + 128]) // 4, zlib.crc32(own[at : at + 128])) for key, own in enumerate(ids) for at in range(0, len(own), 128)
+    }
+
+
 def test_leaks_are_found_with_edits(spark, docs):
     item = "which of these seven trees keeps its needles through a long and cold winter in the north"
     leaked = "before " + item.replace("seven", "sevn").upper() + " after"

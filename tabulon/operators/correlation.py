@@ -1,10 +1,8 @@
 """Pearson correlation of column pairs with pairwise-complete observations.
 
-All pairs come from ONE pass: each row is exploded into one (pair, x, y) struct per column
-pair, x and y kept only where both values are present (the pairwise-complete rule), and a
-``groupBy(pair)`` takes the count and population co-moments. A pair with fewer than two
-rows or a zero variance is undefined (NULL), never a division error. ``F.corr`` is not used
-because it raises on constant columns under ANSI mode.
+The moments of all pairs come from :mod:`tabulon.operators.comoments`, whatever the number of columns. A pair
+with fewer than two rows or a zero variance is undefined (NULL), never a division error. ``F.corr`` is not
+used because it raises on constant columns under ANSI mode.
 """
 
 from __future__ import annotations
@@ -12,20 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.functions.columns import is_float_type, require_numeric
+from tabulon.functions.columns import require_numeric
+from tabulon.operators.comoments import pair_moments
 
 
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _present_sql(df: DataFrame, name: str) -> str:
-    c = _quoted(name)
-    if is_float_type(df.schema[name].dataType):
-        return f"({c} IS NOT NULL AND NOT isnan({c}))"
-    return f"({c} IS NOT NULL)"
-
-
 def _names_sql(columns: list[str]) -> str:
     return "array(" + ", ".join("'" + c.replace("\\", "\\\\").replace("'", "\\'") + "'" for c in columns) + ")"
 
@@ -33,31 +25,14 @@ def _names_sql(columns: list[str]) -> str:
 def pair_stats(df: DataFrame, columns: list[str]) -> DataFrame:
     """Correlation of every unordered pair (i <= j) over its pair-complete rows: ``i, j, r``.
 
-    Each row is exploded into one (pair, x, y) struct per pair, x and y NULL unless both
-    values are present, and ``groupBy(pair)`` takes the count and population co-moments
-    (``covar_pop``/``var_pop`` merge partial moments: numerically stable). The aggregate
-    stays small enough for whole-stage codegen and the shuffle carries d(d+1)/2 groups per
-    task. r is NULL with fewer than 2 rows or a zero variance; the diagonal is 1.
+    r is NULL with fewer than 2 rows, a zero variance or an infinite value; the diagonal is 1.
     """
-    entries = []
-    for i, a in enumerate(columns):
-        for j in range(i, len(columns)):
-            b = columns[j]
-            both = f"({_present_sql(df, a)} AND {_present_sql(df, b)})"
-            entries.append(
-                f"named_struct('i', {i}, 'j', {j}, "
-                f"'x', CASE WHEN {both} THEN CAST({_quoted(a)} AS DOUBLE) END, "
-                f"'y', CASE WHEN {both} THEN CAST({_quoted(b)} AS DOUBLE) END)"
-            )
-    long = df.select(F.explode(F.expr("array(" + ", ".join(entries) + ")")).alias("e")).select("e.i", "e.j", "e.x", "e.y")
-    stats = long.groupBy("i", "j").agg(
-        F.count("x").alias("n"), F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"), F.covar_pop("x", "y").alias("c")
-    )
-    defined = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
+    finite = ~F.isnan("vx") & ~F.isnan("vy") & ~F.isnan("c")
+    defined = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0) & finite
     r = F.when(defined & (F.col("i") == F.col("j")), F.lit(1.0)).when(
-        defined, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("c") / F.sqrt(F.col("vx") * F.col("vy"))))
+        defined, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), F.col("c") / F.sqrt("vx") / F.sqrt("vy")))
     )
-    return stats.select(F.col("i").cast("int").alias("i"), F.col("j").cast("int").alias("j"), r.alias("r"))
+    return pair_moments(df, columns).select("i", "j", r.alias("r"))
 
 
 def _ordered(df: DataFrame, columns: list[str]) -> DataFrame:

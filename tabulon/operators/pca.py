@@ -1,8 +1,6 @@
 """Principal component analysis of standardised features.
 
-One aggregate job computes the population covariance of every feature pair (``covar_pop``
-merges partial moments, so it is numerically stable and map-side combined); the d x d
-eigenproblem is solved on the driver and projection is a literal linear combination, a
+Tasks add up the covariances of all feature pairs as matrices; the d x d eigenproblem is solved on the driver and projection is a literal linear combination, a
 projection inside whole-stage codegen.
 """
 
@@ -16,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.columns import col
 from tabulon.operators.clustering import Scaling, complete_rows, fit_scaling
+from tabulon.operators.comoments import pair_moments
 
 
 @dataclass
@@ -31,21 +30,16 @@ def fit_pca(df: DataFrame, features: list[str], n_components: int = 2) -> PCARes
     pts = complete_rows(df, features)
     sc = fit_scaling(pts, features)
     d = len(features)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i in range(d):
-        for j in range(i, d):
-            aggs.append(F.covar_pop(col(features[i]).cast("double"), col(features[j]).cast("double")).alias(f"c_{i}_{j}"))
-    row = pts.agg(*aggs).first()
-    n = row["n"]
+    moments = pair_moments(pts, features).collect()  # d (d + 1) / 2 rows
+    n = int(max((r["n"] for r in moments), default=0))
     n_comp = min(n_components, d, n)
     if n_comp < 2:
         raise ValueError("PCA needs at least 2 components (features and rows)")
     cov = np.zeros((d, d))
-    for i in range(d):
-        for j in range(i, d):
-            si, sj = sc.stds[i], sc.stds[j]
-            v = (row[f"c_{i}_{j}"] or 0.0) / (si * sj) if si and sj else 0.0
-            cov[i, j] = cov[j, i] = v
+    for r in moments:
+        i, j = r["i"], r["j"]
+        si, sj = sc.stds[i], sc.stds[j]
+        cov[i, j] = cov[j, i] = r["c"] / (si * sj) if si and sj else 0.0
     vals, vecs = np.linalg.eigh(cov)
     order = np.argsort(vals)[::-1]
     vals, vecs = vals[order], vecs[:, order].T

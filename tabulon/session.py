@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -73,3 +75,27 @@ def filesystem_of(uri: str):
     if uri.startswith("file:") or "://" not in uri:
         return fs.LocalFileSystem(), local_fs_path(uri)
     return fs.FileSystem.from_uri(uri)
+
+
+def create_once(spark: SparkSession, path: str) -> bool:
+    """Create the empty file ``path``; False if it is there already. Of several callers at once only one gets True.
+
+    The local file system and HDFS guarantee this; other storage does as far as its Hadoop connector's
+    ``create`` without overwriting is atomic.
+    """
+    if path.startswith("file:") or "://" not in path:
+        local = local_fs_path(path)
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        try:
+            os.close(os.open(local, os.O_CREAT | os.O_EXCL))
+        except FileExistsError:
+            return False
+        return True
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    try:
+        place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(place, False).close()
+    except Py4JJavaError as error:
+        if "FileAlreadyExists" not in error.java_exception.getClass().getName():
+            raise
+        return False
+    return True

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabulon.session import work_folder
+from tabulon.session import create_once, work_folder
 from tabulon.sources.csv_text import read_csv_texts
 
 VERSION_LOG_SCHEMA = "dataset string, version bigint, path string, n_rows bigint, created_at timestamp, name_column string"
@@ -36,12 +36,16 @@ class DatasetStore:
 
     def _log(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(VERSION_LOG_SCHEMA).parquet(self.log_path)
+            return self.spark.read.schema(VERSION_LOG_SCHEMA).option("recursiveFileLookup", True).parquet(self.log_path)
         except AnalysisException as missing:
             if missing.getCondition() != "PATH_NOT_FOUND":
                 raise
             return None
 
+    def _append(self, entries: DataFrame) -> None:
+        """Adds rows to the version log, in a folder of their own: jobs that commit to one folder at once disturb each other."""
+        entries.write.mode("errorifexists").parquet(f"{self.log_path}/{uuid.uuid4().hex}")
+
     def versions(self, name: str) -> DataFrame:
         log = self._log()
         if log is None:
@@ -58,8 +62,8 @@ class DatasetStore:
     def save(self, df: DataFrame, name: str) -> tuple[int, str]:
         """Write ``df`` as the next version of ``name``; publish it once the write committed.
 
-        Two writers that save one name at once may get equal version numbers: the returned path is
-        always the caller's own.
+        Writers that save one name at once get different numbers: each claims its own by a marker file that
+        only one can create. A number whose writer failed before publishing stays unused.
         """
         if not name or "/" in name:
             raise ValueError(f"invalid dataset name: {name!r}")
@@ -67,10 +71,12 @@ class DatasetStore:
         df.write.mode("errorifexists").parquet(path)
         n_rows = self.spark.read.schema(df.schema).parquet(path).count()
         version = (self.versions(name).agg(F.max("version")).first()[0] or 0) + 1
+        while not create_once(self.spark, f"{self.root}/_claims/{name}/{version}"):
+            version += 1
         entry = self.spark.createDataFrame(
             [(name, version, path, n_rows, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), None)], VERSION_LOG_SCHEMA
         )
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        self._append(entry.coalesce(1))
         return version, path
 
     def save_each(self, df: DataFrame, name_column: str, order: list[str], names: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -97,7 +103,7 @@ class DatasetStore:
             F.lit(name_column).alias("name_column"),
         )
         entries = entries.checkpoint(eager=True)
-        entries.write.mode("append").parquet(self.log_path)
+        self._append(entries)
         return saved, entries
 
     def load(self, name: str, version: int | None = None) -> DataFrame:

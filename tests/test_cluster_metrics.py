@@ -91,6 +91,6 @@ def test_counts_need_enough_points(spark):
 def test_blocks_of_points_meet_without_copies_of_their_rows(spark, monkeypatch):
     met, meet = [], metrics._meet
     monkeypatch.setattr(metrics, "_meet", lambda *given: met.append(meet(*given)) or met[-1])
-    metrics.silhouette_euclidean(spark.range(50).selectExpr("id % 2 AS label", "id * 1.5D AS x"), ["x"], "label")
+    metrics.quality_report(spark.range(50).selectExpr("id % 2 AS label", "id * 1.5D AS x"), ["x"], "label")
     plans = [found._jdf.queryExecution().optimizedPlan().toString() for found in met]
-    assert len(plans) == 1 and not any(word in plan for plan in plans for word in ("Join", "Generate"))
+    assert len(plans) == 2 and not any(word in plan for plan in plans for word in ("Join", "Generate"))

@@ -94,3 +94,21 @@ def test_blocks_of_points_meet_without_copies_of_their_rows(spark, monkeypatch):
     metrics.quality_report(spark.range(50).selectExpr("id % 2 AS label", "id * 1.5D AS x"), ["x"], "label")
     plans = [found._jdf.queryExecution().optimizedPlan().toString() for found in met]
     assert len(plans) == 2 and not any(word in plan for plan in plans for word in ("Join", "Generate"))
+
+
+def test_a_lloyd_step_reads_each_point_once_for_all_runs(spark, monkeypatch):
+    def no_copies(*_):
+        raise AssertionError("a point is copied for each run")
+
+    x, w = np.random.default_rng(5).normal(0, 1, (200, 2)), np.arange(200) % 3 + 1
+    runs = [[[-1.0, 0.0], [1.0, 0.0]], [[0.0, -1.0], [0.0, 1.0]], [[0.0, 0.0], [1e200, 1e200]]]
+    points = spark.createDataFrame([(int(n), float(a), float(b)) for n, (a, b) in zip(w, x)], "w bigint, a double, b double").repartition(3)
+    monkeypatch.setattr(F, "posexplode", no_copies)
+    found = clustering._lloyd_all(points, ["a", "b"], runs)
+    for r, run in enumerate(runs):
+        apart = ((x[:, None] - np.array(run)) ** 2).sum(axis=2)
+        label = apart.argmin(axis=1)
+        assert set(found[r]) == set(label)
+        for c, (mean, size, sse) in found[r].items():
+            own = label == c
+            assert mean == pytest.approx(np.average(x[own], axis=0, weights=w[own])) and size == w[own].sum() and sse == pytest.approx(w[own] @ apart[own, c])

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tabulon.llm import negatives, token_files, vectors, whitening
+from tabulon.llm import negatives, token_files, topk, vectors, whitening
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 SCHEMA = "vec_id long, embedding array<double>, label int, score string, key string, x int"
@@ -130,3 +130,21 @@ def test_token_files_hold_every_text(spark, tmp_path, monkeypatch, part):
         start += len(ids)
     assert (files.count() > 1) == (part == 300)
     assert token_files.read_tokens(token_files.write_tokens(table.limit(0), str(tmp_path / "none"), TOKENIZER)).count() == 0
+
+
+def test_neighbours_over_many_shards_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(topk, "SHARD", 90)
+    monkeypatch.setattr(topk, "QUERIES", 7)
+    rng = np.random.default_rng(8)
+    x = rng.integers(-90, 90, (400, 40)) * np.where(np.arange(40) % 5, 1, 9)
+    x[30:130] = x[30]
+    rows = spark.createDataFrame([(i, (v / 256).tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    want = {(q, n, i, -s) for q in range(0, 400, 10) for n, (s, i) in enumerate(sorted((-int(x[q] @ v), i) for i, v in enumerate(x) if i != q)[:5], 1)}
+    assert {tuple(r) for r in topk.nearest(rows, F.col("vec_id") % 10 == 0).collect()} == want
+
+
+def test_vectors_meet_without_copies_of_them(spark):
+    """Rows and queries reach each other through the work folder; no join makes a row for each pair of blocks."""
+    rows = spark.createDataFrame([(i, [float(i), 1.0], i % 2) for i in range(60)], "vec_id long, embedding array<double>, label int")
+    plan = topk.nearest(rows, F.col("vec_id") % 10 == 0)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "collect_set" not in plan

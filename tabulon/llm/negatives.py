@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tabulon.llm.columns import saved
-from tabulon.llm.vectors import inner_products, is_finite, matrix, packed, whole, widest
+from tabulon.llm.vectors import inner_products, is_finite, matrix, meet, whole, widest
 
 #: Rows in one shard of the table, and anchors that meet a shard at a time.
 SHARD, ANCHORS = 4_096, 1_024
@@ -59,25 +59,23 @@ def _other_labels(rows, anchors, limits, k):
 
 
 def _search(best, k: int):
-    def search(batches):
-        for batch in batches:
-            for row in range(len(batch)):
-                *lists, limits = (column[row].values for column in batch.columns)
-                width = widest(lists[2], lists[5])
-                rows, anchors = ((ids.to_numpy(), labels.to_numpy(), matrix(x, width)) for ids, labels, x in (lists[:3], lists[3:]))
-                for anchor, slot, scores, ids in best(rows, anchors, limits.to_pylist(), k):
-                    yield pa.RecordBatch.from_pydict({"anchor": np.full(len(ids), anchor), "slot": np.full(len(ids), slot), "score": scores, "id": ids})
+    def search(batch, blocks):
+        ids, labels, x = (batch.column(name) for name in ("id", "label", "x"))
+        for block in blocks:
+            width = widest(x, block.column("x"))
+            rows, anchors = ((i.to_numpy(), label.to_numpy(), matrix(v, width)) for i, label, v in ((ids, labels, x), (block.column(name) for name in ("id", "label", "x"))))
+            found = list(best(rows, anchors, block.column("limits").to_pylist(), k))
+            if found:
+                sizes = [len(ids_found) for *_, ids_found in found]
+                anchor, slot = (np.repeat([f[i] for f in found], sizes) for i in (0, 1))
+                yield pa.RecordBatch.from_pydict({"anchor": anchor, "slot": slot, "score": np.concatenate([f[2] for f in found]), "id": np.concatenate([f[3] for f in found])})
 
     return search
 
 
 def _best(rows: DataFrame, anchors: DataFrame, sizes: tuple[int, int], best, k: int) -> DataFrame:
     """What ``best`` finds in all shards: the ``k`` highest scores of each anchor and slot."""
-    shards, blocks = max(1, -(-sizes[0] // SHARD)), max(1, -(-sizes[1] // ANCHORS))
-    table = packed(rows.select("id", "label", "x"), "shard", shards, "row")
-    asked = packed(anchors, "block", blocks, "anchor").withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    met = table.join(asked, "shard").select("row_id", "row_label", "row_x", "anchor_id", "anchor_label", "anchor_x", "anchor_limits")
-    found = met.mapInArrow(_search(best, k), "anchor long, slot long, score long, id long")
+    found = meet(rows.select("id", "label", "x"), anchors, sizes, (SHARD, ANCHORS), _search(best, k), "anchor long, slot long, score long, id long")
     place = F.row_number().over(Window.partitionBy("anchor", "slot").orderBy(F.desc("score"), "id"))
     return found.withColumn("place", place).where(F.col("place") <= k).drop("place")
 

@@ -72,13 +72,3 @@ def meet(rows: DataFrame, others: DataFrame, counts: tuple[int, int], sizes: tup
                 yield from best(batch, read_blocks(folder, sizes[1]))
 
     return rows.repartition(shards, "id").distinct().mapInArrow(run, schema)
-
-
-def packed(rows: DataFrame, by: str, parts: int, names: str) -> DataFrame:
-    """Rows dealt over ``parts`` groups by their ``id``, each group one row of arrays; equal rows count as one.
-
-    Returns ``by`` and a column ``<names>_<column>`` for each column.
-    """
-    dealt = rows.withColumn(by, F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")).repartition(parts, by)
-    groups = dealt.groupBy(by).agg(F.collect_set(F.struct(*rows.columns)).alias("rows"))
-    return groups.select(by, *[F.col(f"rows.{column}").alias(f"{names}_{column}") for column in rows.columns])

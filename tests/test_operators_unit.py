@@ -186,6 +186,16 @@ def test_clean_report_counts(df):
     assert rep2.rows == {"input": 6, "fill_mean": 6} and out2.count() == 6
 
 
+@pytest.mark.parametrize("row_cost", [0, 1e9])
+def test_ward_merges_from_grid_and_blocks_agree(spark, monkeypatch, row_cost):
+    """Merges found in a grid (rows cost nothing) and in blocks (rows cost all) give the clusters of single merges."""
+    rows = [(i, math.sin(i * 1.7) * (1 + i % 7), math.cos(i * 2.3) * (1 + i % 5)) for i in range(50)]
+    frame = spark.createDataFrame(rows, "id int, a double, b double")
+    want = {r["id"]: r["cluster"] for r in clustering.ward(frame, ["a", "b"], keep=["id"]).collect()}
+    monkeypatch.setattr(clustering, "ROW_COST", row_cost)
+    assert {r["id"]: r["cluster"] for r in clustering.ward(frame, ["a", "b"], keep=["id"], rest=25).collect()} == want
+
+
 def test_correlation_with_awkward_column_names(spark):
     d = spark.createDataFrame([(1.0, 2.0, None), (2.0, 4.5, 1.0), (3.0, 5.5, 2.0), (4.0, 9.0, 2.5)], "`a.b` double, `it's` double, `c d` double")
     wide = {r.column_name: r for r in correlation.corr_wide(d, ["a.b", "it's", "c d"]).collect()}

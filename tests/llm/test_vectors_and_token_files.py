@@ -148,3 +148,10 @@ def test_vectors_meet_without_copies_of_them(spark):
     rows = spark.createDataFrame([(i, [float(i), 1.0], i % 2) for i in range(60)], "vec_id long, embedding array<double>, label int")
     plan = topk.nearest(rows, F.col("vec_id") % 10 == 0)._jdf.queryExecution().optimizedPlan().toString()
     assert "Join" not in plan and "collect_set" not in plan
+
+
+def test_anchors_meet_rows_without_copies_of_them(spark):
+    rows = spark.createDataFrame([(i, i % 2, [i, 1]) for i in range(60)], "id long, label long, x array<long>")
+    anchors = rows.where("id % 10 = 0").withColumn("limits", F.array().cast("array<bigint>"))
+    best = negatives._best(rows, anchors, (60, 6), negatives._same_label, 5)
+    assert "Join" not in best._jdf.queryExecution().optimizedPlan().toString() and best.count() == 30

@@ -195,6 +195,28 @@ def test_every_ngram_counts_in_backoff_scores(docs):
         assert r.log_score == pytest.approx(sum(math.log(seen[g] / (seen[g[:-1]] if g[:-1] else total)) for g in grams))
 
 
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_backoff_scores_of_short_and_repeated_texts(spark, order):
+    texts = ["", "a", "b", "a b", "b a b", "a b a b c", "A b\ta  b c a", None] * 2
+    split = [(t or "").lower().split() for t in texts]
+    seen = Counter(tuple(t[i : i + n]) for t in split for n in range(1, order + 1) for i in range(len(t) - n + 1))
+    total = sum(len(t) for t in split)
+    found = ngrams.backoff_scores(spark.createDataFrame([(i % 8, t) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3), order=order).collect()
+    assert len(found) == len(texts)
+    for r in found:
+        t = split[r.doc_id]
+        grams = [tuple(t[max(0, i - order + 1) : i + 1]) for i in range(len(t))]
+        assert r.n_words == len(t) and r.log_score == pytest.approx(sum(math.log(seen[g] / (seen[g[:-1]] if g[:-1] else total)) for g in grams))
+
+
+def test_ngrams_are_shuffled_in_few_bytes_a_word(spark):
+    draw = np.random.default_rng(1).zipf(1.3, (400, 500)) % 50_000
+    texts = spark.createDataFrame([(i, " ".join(f"w{n}" for n in row)) for i, row in enumerate(draw.tolist())], "row long, text string").coalesce(1)
+    packed = ngrams._packed_grams(texts, 3, set(), bits=3)
+    size = sum(F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in packed.dtypes if kind == "binary")
+    assert packed.agg(F.sum(size)).first()[0] < 12 * draw.size
+
+
 def test_article_without_what_surrounds_it():
     page = """<nav><a href=/>Home</a></nav><div class="cookie-notice">We use cookies.</div><article><h1>Trees &amp; shrubs</h1>
     <p>Elms   grow <b>tall</b>.<p>Firs<br>stay green.<div class="comments"><p>Nice!</p></div></article><aside>More</aside><footer>End</footer>"""

@@ -19,6 +19,7 @@ passage that very many documents share is counted before it is shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -107,7 +108,8 @@ def _find_blocks(length: int, size: int):
 
     def find(batches):
         for batch in batches:
-            for row, text, runs in zip(batch["row"].to_pylist(), _squeezed(batch["text"]), batch["runs"].to_pylist()):
+            for row, text, runs in zip(batch["row"], _squeezed(batch["text"]), batch["runs"]):
+                row, runs = row.as_py(), runs.as_py()
                 first, last, suffix = (np.array([r[k] for r in runs]) for k in ("first", "last", "suffix"))
                 near, far = (suffix - last) // size, (suffix - first) // size
                 times = far - near + 1
@@ -138,15 +140,16 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
     return reduce(DataFrame.unionByName, found)
 
 
-def _squeezed(texts: pa.Array) -> list[bytes]:
-    return [zstandard.decompress(t) if t else b"" for t in texts.to_pylist()]
+def _squeezed(texts: pa.Array) -> Iterator[bytes]:
+    """The texts behind ``_squeeze``, one at a time, so that a task never holds a whole batch of them."""
+    return (zstandard.decompress(t.as_buffer()) if t.is_valid and t.as_buffer().size else b"" for t in texts)
 
 
 @F.arrow_udf(BinaryType())
 def _squeeze(texts: pa.Array) -> pa.Array:
     """Compressed texts, for shuffles."""
     pack = zstandard.ZstdCompressor(level=3).compress
-    return pa.array([pack(t) if t else None for t in texts.cast(pa.binary()).to_pylist()], pa.binary())
+    return pa.array((pack(t.as_buffer()) if t.is_valid and t.as_buffer().size else None for t in texts.cast(pa.binary())), pa.binary(), size=len(texts))
 
 
 def _may_be_in(rows: DataFrame):
@@ -190,10 +193,9 @@ def cut_repeats(df: DataFrame, text: str = "text", length: int = 200, whole_char
     touched = _may_be_in(spans)(F.col(row))
     piece = _whole_characters if whole_characters else lambda text, begin, end: text[begin:end]
 
-    @F.arrow_udf("text binary, n_bytes long, n_removed long, n_spans long")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        kept = []
-        for whole, starts in zip(_squeezed(texts), spans.to_pylist()):
+    def kept(texts, spans):
+        for whole, starts in zip(_squeezed(texts), spans):
+            starts = starts.as_py()
             parts, done, n, removed = [], 0, 0, 0
             for span in sorted(starts or [], key=lambda s: s["first"]):
                 if span["first"] > done or not n:
@@ -203,8 +205,11 @@ def cut_repeats(df: DataFrame, text: str = "text", length: int = 200, whole_char
                 removed += end - max(done, span["first"])
                 done = end
             text = b"".join([*parts, piece(whole, done, len(whole))])
-            kept.append({"text": text, "n_bytes": len(whole), "n_removed": removed, "n_spans": n})
-        return pa.array(kept, pa.struct([("text", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
+            yield {"text": text, "n_bytes": len(whole), "n_removed": removed, "n_spans": n}
+
+    @F.arrow_udf("text binary, n_bytes long, n_removed long, n_spans long")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        return pa.array(kept(texts, spans), pa.struct([("text", pa.binary()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]), size=len(texts))
 
     bare = F.coalesce(F.col(text), F.lit("")).cast("binary")
     same = F.struct(bare.alias("text"), F.length(bare).cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"))

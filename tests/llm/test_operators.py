@@ -3,12 +3,15 @@
 import math
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
+import zstandard
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -195,6 +198,15 @@ def test_every_ngram_counts_in_backoff_scores(docs):
         assert r.log_score == pytest.approx(sum(math.log(seen[g] / (seen[g[:-1]] if g[:-1] else total)) for g in grams))
 
 
+def test_repeats_hold_one_text_at_a_time():
+    packed = pa.array([zstandard.compress(b"a" * 1_000_000)] * 50, pa.binary())
+    tracemalloc.start()
+    assert sum(len(text) for text in repeats._squeezed(packed)) == 50_000_000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5_000_000
+
+
 @pytest.mark.parametrize("order", [1, 2, 3, 4])
 def test_backoff_scores_of_short_and_repeated_texts(spark, order):
     texts = ["", "a", "b", "a b", "b a b", "a b a b c", "A b\ta  b c a", None] * 2

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from tabulon.llm.columns import free_name
 
 #: Words whose n-grams are packed together, and words for each bucket of contexts and each task that scores them.
-CHUNK_WORDS, BUCKET_WORDS, TASK_WORDS = 1 << 21, 1 << 20, 1 << 25
+CHUNK_WORDS, BUCKET_WORDS, TASK_WORDS = 1 << 20, 1 << 20, 1 << 25
 #: Texts whose sums a task holds before it passes them on.
 HELD_SUMS = 1 << 23
 #: What may stand in place of the word after a context: the text's end (or any word), or a mark that a text begins with this context.
@@ -67,25 +67,26 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     split = [text.split() for text in texts.cast(pa.binary()).to_pylist()]
     words = pa.array([word for text in split for word in text], pa.binary()).dictionary_encode()
     hashes = np.array([xxhash.xxh3_64_intdigest(word) for word in words.dictionary.to_pylist()], np.uint64)
-    return hashes[words.indices.to_numpy()], np.array([len(text) for text in split], np.int64)
+    return hashes[words.indices.to_numpy()], np.array([len(text) for text in split], np.int32)
 
 
 def _entries(words: np.ndarray, sizes: np.ndarray, order: int, short: set[int]):
     """Contexts, what follows them, and the text (by its place) that is to gain by it, as three arrays."""
     docs = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-    ends = np.cumsum(sizes)
-    left = ends[docs] - np.arange(len(words))
+    left = np.cumsum(sizes, dtype=np.int32)[docs]
+    left -= np.arange(len(words), dtype=np.int32)
     first = left == sizes[docs]
     longest = max(order - 1, 1)
-    after = np.maximum(words >> np.uint64(24), np.uint64(_FIRST + 1))
     grams, found = words, []
     for size in range(1, longest + 1):
         if size > 1:
             grams = _mixed(grams[:-1], words[size - 1 :])
         there = left[: len(grams)] >= size
         if size == longest and order > 1:
-            next_word = np.append(after[size:], np.uint64(_ANY))[: len(grams)]
-            follows = np.where(left[: len(grams)] > size, next_word, np.uint64(_ANY))
+            follows = np.full(len(grams), _ANY, np.uint64)
+            after = follows[: max(len(words) - size, 0)]
+            np.maximum(words[size:] >> np.uint64(24), np.uint64(_FIRST + 1), out=after)
+            follows[left[: len(grams)] <= size] = _ANY
             begins = there & first[: len(grams)]
         elif size == longest or size in short:
             follows = np.full(len(grams), _ANY, np.uint64)
@@ -107,12 +108,13 @@ def _pack_grams(order: int, short: set[int], bits: int):
     """Packs the n-grams of about CHUNK_WORDS words at a time, one row for each of 2 ** ``bits`` buckets of contexts."""
 
     def packed(chunk, keys, words, sizes):
-        keys, sizes = np.concatenate(keys), np.concatenate(sizes)
-        contexts, follows, docs = _entries(np.concatenate(words), sizes, order, short)
+        keys = np.concatenate(keys)
+        contexts, follows, docs = _entries(np.concatenate(words), np.concatenate(sizes), order, short)
         if not len(contexts):
             return
         at = np.lexsort((follows, contexts))
         contexts, follows, docs = contexts[at], follows[at], docs[at]
+        del at
         new = contexts[1:] != contexts[:-1]
         grams, times = _runs(new | (follows[1:] != follows[:-1]))
         contexts, follows = contexts[grams], follows[grams]

@@ -6,6 +6,7 @@ import random
 import tracemalloc
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -229,6 +230,16 @@ def test_ngrams_are_shuffled_in_few_bytes_a_word(spark):
     assert packed.agg(F.sum(size)).first()[0] < 12 * draw.size
 
 
+def test_packing_ngrams_takes_little_memory(monkeypatch):
+    monkeypatch.setattr(ngrams, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    texts = pa.array([" ".join(map(str, range(i, i + 2_000))) for i in range(0, 110_000, 100)])
+    tracemalloc.start()
+    assert len(list(ngrams._pack_grams(3, set(), 3)([pa.RecordBatch.from_arrays([pa.array(range(len(texts))), texts], ["row", "text"])])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 200_000_000
+
+
 def test_article_without_what_surrounds_it():
     page = """<nav><a href=/>Home</a></nav><div class="cookie-notice">We use cookies.</div><article><h1>Trees &amp; shrubs</h1>
     <p>Elms   grow <b>tall</b>.<p>Firs<br>stay green.<div class="comments"><p>Nice!</p></div></article><aside>More</aside><footer>End</footer>"""

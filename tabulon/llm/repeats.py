@@ -135,27 +135,23 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
         if size:
             mixed = classes.groupBy("name").agg(F.count("*").alias("kinds")).where("kinds > 1").select("name")
             wanted = saved(classes.join(mixed, "name").groupBy("one.row").agg(F.collect_list("one").alias("runs")))
-            texts = rows.where(_may_be_in(wanted)(F.col("row"))).select("row", _squeeze("text").alias("text"))
+            _, squeeze = _may_be_in(wanted)
+            texts = rows.select("row", squeeze("row", "text").alias("text")).where("text IS NOT NULL")
             runs = saved(texts.join(wanted, "row").mapInArrow(_find_blocks(length, size), _RUN))
     return reduce(DataFrame.unionByName, found)
 
 
 def _squeezed(texts: pa.Array) -> Iterator[bytes]:
-    """The texts behind ``_squeeze``, one at a time, so that a task never holds a whole batch of them."""
+    """The texts behind compressed ones, one at a time, so that a task never holds a whole batch of them."""
     return (zstandard.decompress(t.as_buffer()) if t.is_valid and t.as_buffer().size else b"" for t in texts)
 
 
-@F.arrow_udf(BinaryType())
-def _squeeze(texts: pa.Array) -> pa.Array:
-    """Compressed texts, for shuffles."""
-    pack = zstandard.ZstdCompressor(level=3).compress
-    return pa.array((pack(t.as_buffer()) if t.is_valid and t.as_buffer().size else None for t in texts.cast(pa.binary())), pa.binary(), size=len(texts))
-
-
 def _may_be_in(rows: DataFrame):
     """A test for row keys that is true for all of ``rows`` and, while they are few, for hardly any other.
 
-    It is a bitmap of FILTER_BITS bits, whatever the number of rows.
+    It is a bitmap of FILTER_BITS bits, whatever the number of rows. With it comes a function of keys and texts that
+    compresses the texts that pass, for shuffles, and gives null for the others: a task that filters and compresses
+    in one go needs one Python worker, not two.
     """
     bits = rows.select(F.pmod("row", F.lit(FILTER_BITS)).alias("at")).groupBy(F.expr("at div 32").alias("word"))
     words = bits.agg(F.expr("bit_or(shiftleft(1L, int(at % 32)))").alias("bits")).toPandas()
@@ -163,12 +159,22 @@ def _may_be_in(rows: DataFrame):
     bitmap[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
     shared = rows.sparkSession.sparkContext.broadcast(bitmap)
 
+    def found(keys: pa.Array) -> np.ndarray:
+        bits = keys.to_numpy(zero_copy_only=False) % FILTER_BITS
+        return (shared.value[bits >> 5] >> (bits & 31)) & 1 == 1
+
     @F.arrow_udf("boolean")
     def test(keys: pa.Array) -> pa.Array:
-        bits = keys.to_numpy(zero_copy_only=False) % FILTER_BITS
-        return pa.array((shared.value[bits >> 5] >> (bits & 31)) & 1 == 1)
+        return pa.array(found(keys))
+
+    @F.arrow_udf(BinaryType())
+    def squeeze(keys: pa.Array, texts: pa.Array) -> pa.Array:
+        pack = zstandard.ZstdCompressor(level=3).compress
+        packed = (None if not there else pack(t.as_buffer()) if t.is_valid and t.as_buffer().size else b"" for there, t in zip(found(keys), texts.cast(pa.binary())))
+        return pa.array(packed, pa.binary(), size=len(texts))
 
-    return test
+    # else Spark would compress twice, for a filter on the result and for the result
+    return test, squeeze.asNondeterministic()
 
 
 def _whole_characters(text: bytes, begin: int, end: int) -> bytes:
@@ -190,7 +196,7 @@ def cut_repeats(df: DataFrame, text: str = "text", length: int = 200, whole_char
     row, found = free_name(df, "_row"), free_name(df, "_spans")
     rows = df.withColumn(row, F.xxhash64(*[F.col(c) for c, kind in df.dtypes if not kind.startswith("map")]))
     spans = saved(repeated_spans(rows.select(F.col(row).alias("row"), F.col(text).alias("text")), length).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
-    touched = _may_be_in(spans)(F.col(row))
+    touched, squeeze = _may_be_in(spans)
     piece = _whole_characters if whole_characters else lambda text, begin, end: text[begin:end]
 
     def kept(texts, spans):
@@ -213,5 +219,5 @@ def cut_repeats(df: DataFrame, text: str = "text", length: int = 200, whole_char
 
     bare = F.coalesce(F.col(text), F.lit("")).cast("binary")
     same = F.struct(bare.alias("text"), F.length(bare).cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"))
-    joined = rows.where(touched).withColumn(text, _squeeze(F.col(text))).join(spans.select(F.col("row").alias(row), F.col("spans").alias(found)), row, "left")
-    return rows.where(~touched).withColumn(text, same).select(df.columns).unionByName(joined.withColumn(text, cut(F.col(text), F.col(found))).select(df.columns))
+    joined = rows.withColumn(text, squeeze(F.col(row), F.col(text))).where(F.col(text).isNotNull()).join(spans.select(F.col("row").alias(row), F.col("spans").alias(found)), row, "left")
+    return rows.where(~touched(F.col(row))).withColumn(text, same).select(df.columns).unionByName(joined.withColumn(text, cut(F.col(text), F.col(found))).select(df.columns))

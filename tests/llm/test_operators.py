@@ -208,6 +208,11 @@ def test_repeats_hold_one_text_at_a_time():
     assert peak < 5_000_000
 
 
+def test_repeats_filter_and_compress_in_one_python_worker(docs):
+    plan = repeats.cut_repeats(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 3  # texts without repeats, compressed texts, cut texts
+
+
 @pytest.mark.parametrize("order", [1, 2, 3, 4])
 def test_backoff_scores_of_short_and_repeated_texts(spark, order):
     texts = ["", "a", "b", "a b", "b a b", "a b a b c", "A b\ta  b c a", None] * 2

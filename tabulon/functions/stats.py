@@ -119,10 +119,13 @@ def group_quantiles(df: DataFrame, group: str, names: list[str], probs: list[flo
     Equal values are counted together, and a running total of the counts gives their ranks, so no
     task has to hold a group. A column without a value in a group has no row there.
     """
-    entries = F.array(*[F.struct(F.lit(n).alias("column"), F.when(present(df, n), col(n).cast("double")).alias("value")) for n in names])
+    values = [F.when(present(df, n), col(n).cast("double")) for n in names]
+    entries = F.array(*[F.struct(F.lit(n).alias("column"), v.alias("value")) for n, v in zip(names, values)])
     counts = df.select(group, F.inline(entries)).where("value IS NOT NULL").groupBy(group, "column", "value").count()
     ranked = with_running_total(counts, [group, "column"], "value", "count", "before")
-    sizes = ranked.groupBy(group, "column").agg(F.sum("count").alias("n"))
+    # counted over the rows, as the ranked values would have to be ranked once more for it
+    wide = df.groupBy(group).agg(*[F.count(v).alias(f"_n{i}") for i, v in enumerate(values)])
+    sizes = wide.select(group, F.inline(F.array(*[F.struct(F.lit(n).alias("column"), F.col(f"_n{i}").alias("n")) for i, n in enumerate(names)])))
     ranked = ranked.join(sizes, [group, "column"])
     picked = []
     for i, p in enumerate(probs):

@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tabulon.plans import ingest as jobs
 from tabulon.sources import uploads
@@ -60,3 +61,9 @@ def test_header_without_a_record_column_gives_nulls(spark):
     lines = spark.createDataFrame(rows, "session_id string, file_name string, line_no bigint, line string")
     found = uploads.parse_csv(lines, schema=[("age", "double"), ("area", "string")])
     assert sorted((r.age, r.area, r.valid) for r in found.collect()) == [(41.0, None, True), (42.0, "North", True)]
+
+
+def test_lines_without_quotes_are_cut_at_their_commas(spark):
+    lines = ["", ",", "a,,b", " a , b,", 'a,"b,c",d', "a\nb,c", None]
+    found = spark.createDataFrame([(line,) for line in lines], "line string").select(uploads.csv_fields(F.col("line")).alias("fields"))
+    assert [r.fields for r in found.collect()] == [[""], ["", ""], ["a", "", "b"], [" a ", " b", ""], ["a", '"b,c"', "d"], ["a\nb", "c"], None]

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabulon.functions.stats import quantiles
+from tabulon.functions.stats import group_quantiles, quantiles
 from tabulon.operators import charts, cleaning, clustering, correlation, metrics, profiling
 
 
@@ -220,3 +220,11 @@ def test_linear_quality_equals_single_metrics(spark):
     assert q["silhouette_sq"] == metrics.silhouette_sq(d, ["x", "y"], "l")
     assert q["calinski_harabasz_score"] == metrics.calinski_harabasz(d, ["x", "y"], "l")
     assert q["davies_bouldin_score"] == metrics.davies_bouldin(d, ["x", "y"], "l")
+
+
+def test_quantiles_of_groups_rank_values_once(spark):
+    rows = [("a", float(v), None) for v in (4, 1, 3, 2)] + [("b", 5.0, 1.0), ("b", math.nan, 3.0)]
+    found = group_quantiles(spark.createDataFrame(rows, "name string, x double, y double"), "name", ["x", "y"], [0.25, 0.5])
+    assert {(r.name, r.column): r.quantiles for r in found.collect()} == {("a", "x"): [1.75, 2.5], ("b", "x"): [5.0, 5.0], ("b", "y"): [1.5, 2.0]}
+    # ranked values meet the totals of the ranges before them, and the sizes of the groups
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") == 2

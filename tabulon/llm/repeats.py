@@ -177,6 +177,23 @@ def _may_be_in(rows: DataFrame):
     return test, squeeze.asNondeterministic()
 
 
+def _joined(length: int):
+    """A function that puts together the spans of a row whose windows overlap or touch, and sorts them."""
+
+    @F.arrow_udf("array<struct<first: int, last: int>>")
+    def join(spans: pa.Array) -> pa.Array:
+        rows, found = np.repeat(np.arange(len(spans)) << 32, spans.value_lengths().to_numpy()), spans.flatten()
+        first, end = (rows + found.field(name).to_numpy() for name in ("first", "last"))
+        at = np.argsort(first)
+        first, end = first[at], np.maximum.accumulate(end[at] + length)
+        begins = np.append(True, first[1:] > end[:-1])[: len(first)]
+        first, last = first[begins], end[np.append(begins[1:], True)[: len(end)]] - length
+        parts = pa.StructArray.from_arrays([pa.array((x & 0xFFFFFFFF).astype(np.int32)) for x in (first, last)], ["first", "last"])
+        return pa.ListArray.from_arrays(pa.array(np.searchsorted(first, np.arange(len(spans) + 1) << 32).astype(np.int32)), parts)
+
+    return join
+
+
 def _whole_characters(text: bytes, begin: int, end: int) -> bytes:
     """``text[begin:end]`` without the bytes of characters that lie partly outside."""
     while begin < end and text[begin] & 0xC0 == 0x80:
@@ -195,7 +212,8 @@ def cut_repeats(df: DataFrame, text: str = "text", length: int = 200, whole_char
     """
     row, found = free_name(df, "_row"), free_name(df, "_spans")
     rows = df.withColumn(row, F.xxhash64(*[F.col(c) for c, kind in df.dtypes if not kind.startswith("map")]))
-    spans = saved(repeated_spans(rows.select(F.col(row).alias("row"), F.col(text).alias("text")), length).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans")))
+    spans = repeated_spans(rows.select(F.col(row).alias("row"), F.col(text).alias("text")), length).groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    spans = saved(spans.select("row", _joined(length)("spans").alias("spans")))
     touched, squeeze = _may_be_in(spans)
     piece = _whole_characters if whole_characters else lambda text, begin, end: text[begin:end]
 

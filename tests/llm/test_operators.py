@@ -208,6 +208,13 @@ def test_repeats_hold_one_text_at_a_time():
     assert peak < 5_000_000
 
 
+def test_spans_of_one_passage_are_kept_as_one(spark):
+    spans = [[(9, 12), (0, 3), (1, 2), (30, 30), (17, 17)], [], [(0, 0), (6, 6)]]
+    table = spark.createDataFrame(list(enumerate(spans)), "row long, spans array<struct<first: int, last: int>>").coalesce(1)
+    found = {r.row: [tuple(span) for span in r.spans] for r in table.select("row", repeats._joined(5)("spans").alias("spans")).collect()}
+    assert found == {0: [(0, 3), (9, 17), (30, 30)], 1: [], 2: [(0, 0), (6, 6)]}
+
+
 def test_repeats_filter_and_compress_in_one_python_worker(docs):
     plan = repeats.cut_repeats(docs)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("ArrowEvalPython") == 3  # texts without repeats, compressed texts, cut texts

clean_every_upload: rank only the values near the quartiles

Symptom: Cleaning every uploaded dataset spilled to disk while it ranked the values of all seven numeric columns for their quartiles.
Evidence: Ten times the tables of sf0.1 on 6 local cores with 3 GB of heap and spark.memory.fraction 0.15: 82 MB spilled to disk (1062 MB in memory), all but 9 MB of it in three stages that sorted or hashed 5.6 million values.
Fix: Values are counted in some dozens of parts around the mean of their dataset first. The counts tell between which values a quartile lies, and only those are ranked. Quartiles stay exact; segment_uploaded_customers cleans in the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2374 -> 2140 s, shuffle 8.84 -> 8.70 GB, spill 0.32 -> 0.00 GB, read 2.94 -> 2.94 GB, longest task 55 -> 55 s, peak JVM execution memory of a task 973 -> 973 MB; at 6 GB of input CPU 11308 -> 10336 s, shuffle 61.49 -> 55.01 GB, spill 3.69 -> 2.00 GB, read 17.64 -> 17.64 GB, longest task 282 -> 288 s, peak JVM execution memory of a task 4832 -> 4832 MB; with hot keys, at 1 GB of input CPU 2012 -> 2202 s, shuffle 6.93 -> 6.81 GB, spill 0.00 -> 0.00 GB, read 2.71 -> 2.71 GB, longest task 51 -> 54 s, peak JVM execution memory of a task 872 -> 872 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from tabulon.functions.columns import col, field_type, is_float_type, present
 from tabulon.functions.ranking import with_running_total
+from tabulon.session import checkpoint_root
 
 # Rank accuracy of the approximate sketch that brackets an exact quantile.
 BRACKET_ACCURACY = 100_000
@@ -116,26 +117,47 @@ def _values_at(df: DataFrame, vals: list[Column], ends: list[list[float]], ranks
 def group_quantiles(df: DataFrame, group: str, names: list[str], probs: list[float]) -> DataFrame:
     """Exact linear-interpolated quantiles of each column within each group: ``group, column, quantiles``.
 
-    Equal values are counted together, and a running total of the counts gives their ranks, so no
-    task has to hold a group. A column without a value in a group has no row there.
+    The values of a group are first counted in some dozens of parts around their mean. The counts tell between which values a
+    quantile lies, and only the values there are ranked: equal ones together, by a running total of
+    their counts, so no task has to hold a group. A column without a value in a group has no row there.
     """
+    checkpoint_root(df.sparkSession)
     values = [F.when(present(df, n), col(n).cast("double")) for n in names]
-    entries = F.array(*[F.struct(F.lit(n).alias("column"), v.alias("value")) for n, v in zip(names, values)])
-    counts = df.select(group, F.inline(entries)).where("value IS NOT NULL").groupBy(group, "column", "value").count()
-    ranked = with_running_total(counts, [group, "column"], "value", "count", "before")
-    # counted over the rows, as the ranked values would have to be ranked once more for it
-    wide = df.groupBy(group).agg(*[F.count(v).alias(f"_n{i}") for i, v in enumerate(values)])
-    sizes = wide.select(group, F.inline(F.array(*[F.struct(F.lit(n).alias("column"), F.col(f"_n{i}").alias("n")) for i, n in enumerate(names)])))
-    ranked = ranked.join(sizes, [group, "column"])
+    spans = df.groupBy(group).agg(*[f(v).alias(f"_{name}{i}") for i, v in enumerate(values) for f, name in ((F.avg, "mean"), (F.stddev_pop, "spread"))])
+    parts = []
+    for i, v in enumerate(values):
+        # a logarithmic scale on both sides, so that far outliers do not drive all others into one part; without a finite spread all values are in part 0
+        away = F.coalesce(F.try_divide((v - F.col(f"_mean{i}")) * 1000, F.col(f"_spread{i}")), F.lit(0.0))
+        parts.append(F.floor(F.signum(away) * F.log1p(F.abs(away)) * 4))
+    rows = df.join(spans, group).select(group, *[v.alias(f"_v{i}") for i, v in enumerate(values)], *[part.alias(f"_part{i}") for i, part in enumerate(parts)])
+    rows = rows.checkpoint(eager=True)
+    entries = F.array(*[F.struct(F.lit(i).alias("at"), F.col(f"_part{i}").alias("part"), F.col(f"_v{i}").alias("value")) for i in range(len(names))])
+    counts = rows.select(group, F.inline(entries)).where("value IS NOT NULL").groupBy(group, "at", "part").agg(
+        F.count("*").alias("count"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
+    column = Window.partitionBy(group, "at")
+    upto = F.sum("count").over(column.orderBy("part").rowsBetween(Window.unboundedPreceding, 0))
+    counts = counts.select(group, "at", "low", "high", "count", upto.alias("upto"), F.sum("count").over(column).alias("n"))
+    placed = counts.select("*", (F.col("upto") - F.col("count")).alias("below"), F.posexplode(F.array(*map(F.lit, probs))).alias("k", "p")).withColumn("place", (F.col("n") - 1) * F.col("p"))
+    # a quantile between two ranks may lie between two parts
+    ends = placed.where((F.col("below") <= F.ceil("place")) & (F.floor("place") < F.col("upto"))).groupBy(group, "at", "k").agg(
+        F.min("low").alias("low"), F.max("high").alias("high"), F.min("below").alias("below"), F.max("place").alias("place")
+    ).checkpoint(eager=True)
+
+    wanted = [(i, k) for i in range(len(names)) for k in range(len(probs))]
+    wide = ends.groupBy(group).agg(*[F.max(F.when((F.col("at") == i) & (F.col("k") == k), F.col(end))).alias(f"_{end}{i}_{k}") for i, k in wanted for end in ("low", "high")])
+    near = [F.when(F.col(f"_v{i}").between(F.col(f"_low{i}_{k}"), F.col(f"_high{i}_{k}")), F.struct(F.lit(i).alias("at"), F.lit(k).alias("k"), F.col(f"_v{i}").alias("value"))) for i, k in wanted]
+    inside = rows.join(wide, group).select(group, F.inline(F.array_compact(F.array(*near)))).checkpoint(eager=True)
+    ranked = with_running_total(inside.groupBy(group, "at", "k", "value").count(), [group, "at", "k"], "value", "count", "before")
+    ranked = ranked.join(ends, [group, "at", "k"]).withColumn("before", F.col("below") + F.col("before"))
     picked = []
-    for i, p in enumerate(probs):
-        place = (F.col("n") - 1) * F.lit(p)
-        for name, rank in ((f"lo{i}", F.floor(place)), (f"hi{i}", F.ceil(place))):
-            picked.append(F.max(F.when((F.col("before") <= rank) & (rank < F.col("before") + F.col("count")), F.col("value"))).alias(name))
-        picked.append(F.max(place - F.floor(place)).alias(f"part{i}"))
-    found = ranked.groupBy(group, "column").agg(*picked)
-    between = [F.col(f"lo{i}") + (F.col(f"hi{i}") - F.col(f"lo{i}")) * F.col(f"part{i}") for i in range(len(probs))]
-    return found.select(group, "column", F.array(*between).alias("quantiles"))
+    for k in range(len(probs)):
+        for name, rank in ((f"lo{k}", F.floor("place")), (f"hi{k}", F.ceil("place"))):
+            picked.append(F.max(F.when((F.col("k") == k) & (F.col("before") <= rank) & (rank < F.col("before") + F.col("count")), F.col("value"))).alias(name))
+        picked.append(F.max(F.when(F.col("k") == k, F.col("place") - F.floor("place"))).alias(f"part{k}"))
+    found = ranked.groupBy(group, "at").agg(*picked)
+    between = [F.col(f"lo{k}") + (F.col(f"hi{k}") - F.col(f"lo{k}")) * F.col(f"part{k}") for k in range(len(probs))]
+    return found.select(group, F.array(*map(F.lit, names))[F.col("at")].alias("column"), F.array(*between).alias("quantiles"))
 
 
 def modes(df: DataFrame, names: list[str]) -> dict[str, object]:

@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabulon.functions import stats
+from tabulon.functions.ranking import with_running_total
 from tabulon.functions.stats import group_quantiles, quantiles
 from tabulon.operators import charts, cleaning, clustering, correlation, metrics, profiling
 
@@ -228,3 +230,28 @@ def test_quantiles_of_groups_rank_values_once(spark):
     assert {(r.name, r.column): r.quantiles for r in found.collect()} == {("a", "x"): [1.75, 2.5], ("b", "x"): [5.0, 5.0], ("b", "y"): [1.5, 2.0]}
     # ranked values meet the totals of the ranges before them, and the sizes of the groups
     assert found._jdf.queryExecution().optimizedPlan().toString().count("Join Inner") == 2
+
+
+def test_quantiles_of_groups_rank_only_the_values_near_them(spark, monkeypatch):
+    """Values drawn at random; one group has far outliers, one holds a single value many times."""
+    draw = np.random.default_rng(5)
+    groups = {"plain": draw.normal(50, 9, 4000), "far": np.append(draw.normal(0, 1, 3990), np.full(10, 500.0)), "same": np.full(300, 7.0), "few": np.array([3.0, -1.0])}
+    ranked = []
+
+    def counted(df, *args):
+        ranked.append(df.count())
+        return with_running_total(df, *args)
+
+    monkeypatch.setattr(stats, "with_running_total", counted)
+    df = spark.createDataFrame([(g, float(v)) for g, values in groups.items() for v in values], "g string, v double")
+    found = {r.g: r.quantiles for r in group_quantiles(df, "g", ["v"], [0.1, 0.25, 0.75]).collect()}
+    assert {g: np.allclose(q, np.quantile(groups[g], [0.1, 0.25, 0.75]), rtol=1e-12) for g, q in found.items()} == dict.fromkeys(groups, True)
+    assert 0 < sum(ranked) < 0.4 * df.count()
+
+
+def test_quantiles_of_groups_with_odd_values(spark):
+    """Infinite, missing and very large values, a column without any, and rows without a group."""
+    inf, nan = math.inf, math.nan
+    rows = [("a", v, None) for v in (inf, 1.0, 2.0, nan, None, 3.0, -inf)] + [("b", v, None) for v in (1e300, -1e300, 0.0, -0.0, 5e-324)] + [(None, 1.0, 1.0), ("c", None, 4.0)]
+    found = group_quantiles(spark.createDataFrame(rows, "g string, v double, w double"), "g", ["v", "w"], [0.25, 0.5])
+    assert {(r.g, r.column): r.quantiles for r in found.collect()} == {("a", "v"): [1.0, 2.0], ("b", "v"): [0.0, 0.0], ("c", "w"): [4.0, 4.0]}

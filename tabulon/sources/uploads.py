upload_file_manifest: shuffle blocks of lines instead of single lines

Symptom: Listing the uploaded files shuffled more than it read, as each line was a shuffled row with its session and file name.
Evidence: Ten times the tables of sf0.1 (0.07 GB): 1,706,585 rows and 92 MB shuffled, 68 CPU seconds a GB, 59 MB of memory in the largest task.
Fix: To count each line once, a row now stands for up to 64 lines of a file, with a bit for each. Nothing is broadcast, and a file whose lines arrive far apart gives no more rows than before. registry_merge_new_uploads and ingest_quality_report use the same list.
Effect: at 1 GB of input CPU 192 -> 127 s, shuffle 0.90 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 302 -> 68 MB; at 6 GB of input CPU 513 -> 258 s, shuffle 6.49 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 1.41 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 369 -> 76 MB; with hot keys, at 1 GB of input CPU 184 -> 141 s, shuffle 0.90 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 304 -> 72 MB.

@@ -60,13 +60,16 @@ def distinct_lines(file_lines: DataFrame) -> DataFrame:
 def manifest(file_lines: DataFrame) -> DataFrame:
     """One row per session: file_name, format, accepted, n_lines, n_repeats, first/last arrival."""
     # file_name is one per session, so it can be a grouping key: every aggregate buffer is
-    # fixed-width and both steps run as hash aggregates with a map-side partial step
-    per_line = file_lines.groupBy("session_id", "line_no", "file_name").agg(
-        F.count(F.lit(1)).alias("deliveries"), F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received")
+    # fixed-width and both steps run as hash aggregates with a map-side partial step. Lines are told apart
+    # by a bit each, 64 lines to a row, as lines of a file mostly arrive together; lines without a number count as one
+    bit = F.expr("shiftleft(1L, CAST(pmod(line_no, 64) AS int))")
+    per_block = file_lines.groupBy("session_id", "file_name", F.shiftright("line_no", 6).alias("block")).agg(
+        F.bit_or(bit).alias("lines"), F.count(F.lit(1)).alias("deliveries"), F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received")
     )
-    return per_line.groupBy("session_id", "file_name").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_lines"),
-        (F.sum("deliveries") - F.count(F.lit(1))).cast("bigint").alias("n_repeats"),
+    n_lines = F.sum(F.coalesce(F.bit_count("lines"), F.lit(1)))
+    return per_block.groupBy("session_id", "file_name").agg(
+        n_lines.cast("bigint").alias("n_lines"),
+        (F.sum("deliveries") - n_lines).cast("bigint").alias("n_repeats"),
         F.min("first_received").alias("first_received"),
         F.max("last_received").alias("last_received"),
     ).select(

op11_whitening: build the blocks of the matrix once

Symptom: Whitening vectors used far more CPU, and JVM garbage collection, than its matrix products need.
Evidence: 51,282 vectors (0.02 GB): 1429 CPU seconds a GB. The rows were shuffled into matrix blocks once, but the blocks were put together from them anew in five stages; seconds a GB: JVM 1156, Python 58, GC 201.
Fix: The blocks are kept on disk until both products are done, then freed. They take no memory from the tasks, and a lost block is built again.
Effect: at 0.6 GB of input CPU 258 -> 246 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.14 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 1922 -> 709 s, shuffle 1.63 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 1.35 GB, longest task 111 -> 63 s, peak JVM execution memory of a task 711 -> 711 MB; with hot keys, at 0.6 GB of input CPU 255 -> 237 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.12 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import Matrices
@@ -83,18 +84,21 @@ def whiten(df: DataFrame, key: str = "vec_id", vector: str = "embedding", compon
     means = F.array(*[F.lit(s / n) for s in sums])
     centred = fit.select("at", array_to_vector(F.zip_with("x", means, lambda x, mean: x.cast("double") - mean)).alias("row"))
     height = max(1, BLOCK // width)
-    blocks = IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(centred, "row"), n, width).toBlockMatrix(height, width)
+    # both products read the blocks several times; on disk they take no memory from the tasks
+    blocks = IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(centred, "row"), n, width).toBlockMatrix(height, width).persist(StorageLevel.DISK_ONLY)
     scatter = _product(blocks.transpose(), blocks, runs=-(-n // (height * RUN))).toLocalMatrix().toArray()
 
     variances, directions = np.linalg.eigh((scatter + scatter.T) / (2 * n))
     variances, directions = variances[::-1][:components], directions[:, ::-1][:, :components]
     kept = int(np.count_nonzero(variances > FLAT * variances[0])) if variances[0] > 0 else 0
     if not kept:
+        _drop(blocks)
         return none
     whitening = directions[:, :kept] / np.sqrt(variances[:kept])
     local = Matrices.dense(width, kept, whitening.ravel(order="F").tolist())
     projected = _rows(_product(blocks, BlockMatrix(spark.sparkContext.parallelize([((0, 0), local)], 1), width, kept)))
     projected = saved(projected)
+    _drop(blocks)
 
     pairs = [(i, j) for i in range(kept) for j in range(i, kept)]
     found = projected.agg(*[F.covar_pop(F.col("whitened")[i], F.col("whitened")[j]) for i, j in pairs]).first()
@@ -115,6 +119,11 @@ def _product(left: BlockMatrix, right: BlockMatrix, runs: int = 1) -> BlockMatri
     return BlockMatrix(java, left.rowsPerBlock, right.colsPerBlock)
 
 
+def _drop(blocks: BlockMatrix) -> None:
+    """Frees what ``persist`` keeps of a block matrix, for which PySpark's wrapper has no method."""
+    blocks._java_matrix_wrapper._java_model.blocks().unpersist(False)
+
+
 def _rows(blocks: BlockMatrix) -> DataFrame:
     """The rows of a block matrix: ``at`` and ``whitened``, an array."""
     rows = callMLlibFunc("getIndexedRows", blocks.toIndexedRowMatrix()._java_matrix_wrapper._java_model)

@@ -49,6 +49,20 @@ def test_whitening_equals_numpy(embeddings, monkeypatch):
     assert found[0].n == n and found[0].identity_error < 1e-9
 
 
+def test_whitening_makes_its_blocks_once(embeddings, monkeypatch):
+    multiply, kept = whitening._product, []
+
+    def product(left, right, runs=1):
+        kept.append([m._java_matrix_wrapper._java_model.blocks().getStorageLevel().useDisk() for m in (left, right)])
+        return multiply(left, right, runs)
+
+    monkeypatch.setattr(whitening, "_product", product)
+    assert whitening.whiten(embeddings, components=3).count()
+    assert kept == [[False, True], [True, False]]  # a transposed matrix reads the blocks that are kept
+    left = embeddings.sparkSession.sparkContext._jsc.getPersistentRDDs().values()
+    assert not any(rdd.getStorageLevel().useDisk() for rdd in left)
+
+
 def test_whitening_without_variance(spark):
     table = lambda rows: spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     assert whitening.whiten(table([])).count() == whitening.whiten(table([(1, None)])).count() == whitening.whiten(table([(1, [])])).count() == 0
